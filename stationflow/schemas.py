@@ -83,10 +83,9 @@ LOCATION_FIELDS = [
     ("address", T.StringType()), ("city", T.StringType()),
 ]
 
-#: Each array is parsed element by element so one bad slot only nulls itself.
 SEARCH_REPLY = T.StructType([
     T.StructField("location", T.StructType([
-        T.StructField(name, T.ArrayType(T.StringType())) for name, _ in LOCATION_FIELDS
+        T.StructField(name, T.ArrayType(dtype)) for name, dtype in LOCATION_FIELDS
     ])),
     T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
