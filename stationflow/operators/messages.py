@@ -154,3 +154,70 @@ def encode_messages(expanded: DataFrame) -> DataFrame:
     text = F.to_json(body, {"ignoreNullFields": "false"})
     return expanded.select(*[c for c in expanded.columns if c not in ("observations", "city")],
                            text.alias(TEXT))
+
+
+def _is_object(text: Column, message: Column) -> Column:
+    """True when the text is one complete JSON object.
+
+    The message parse flags both malformed text and mistyped fields; only
+    for flagged rows is the text parsed again with a schema of plain text
+    fields, which only malformed text can fail.
+    """
+    from stationflow.functions.json import is_json_object, object_probe_schema
+
+    probe = is_json_object(text, parse_json(text, object_probe_schema("observations", "city")))
+    clean = message.isNotNull() & message.getField("_corrupt_record").isNull()
+    return F.when(clean, F.lit(True)).otherwise(probe)
+
+
+def message_checks(records: DataFrame) -> DataFrame:
+    """Per record: empty, object, corrupt and observation-shape flags, with
+    the identity, broker time, value bytes and the key fields."""
+    parsed = with_message(records, keep_value=True)
+    text, msg = F.col(TEXT), F.col(MESSAGE)
+    obs = msg.getField("observations")
+    n_obs = F.when(obs.isNotNull(), F.size(obs))
+    first = F.get(obs, 0)
+    empty = F.col("value").isNull() | (F.length(F.col("value")) == 0)
+    return parsed.select(
+        *RECORD_ID, "timestamp", "value",
+        empty.alias("is_empty"),
+        (~empty & _is_object(text, msg)).alias("is_object"),
+        is_malformed(text, msg).alias("is_corrupt"),
+        n_obs.alias("n_observations"),
+        first.isNull().alias("no_observation"),
+        first.getField("stationID").alias("station_id"),
+        first.getField("epoch").alias("epoch"))
+
+
+def message_outcome_counts(records: DataFrame) -> DataFrame:
+    """Per topic: records, empty, corrupt, non-object, without observation,
+    with extra observations, and distinct payloads."""
+    checks = message_checks(records)
+    c = F.col
+    return checks.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count(F.when(c("is_empty"), 1)).alias("n_empty"),
+        F.count(F.when(c("is_corrupt"), 1)).alias("n_corrupt"),
+        F.count(F.when(~c("is_empty") & ~c("is_object"), 1)).alias("n_not_object"),
+        F.count(F.when(c("is_object") & c("no_observation"), 1)).alias("n_without_observation"),
+        F.count(F.when(c("n_observations") > 1, 1)).alias("n_multi_observation"),
+        F.countDistinct("value").alias("n_distinct_values"))
+
+
+def quarantine_reason(checks: DataFrame) -> Column:
+    """The first reason a record cannot be used, NULL for usable records."""
+    c = F.col
+    return (F.when(c("is_empty"), F.lit("empty"))
+            .when(~c("is_object"), F.lit("not_object"))
+            .when(c("is_corrupt"), F.lit("malformed"))
+            .when(c("no_observation"), F.lit("no_observation"))
+            .when(c("station_id").isNull(), F.lit("no_station"))
+            .when(c("epoch").isNull(), F.lit("no_time")))
+
+
+def quarantine(records: DataFrame) -> DataFrame:
+    """Records that cannot be used as observations, with the reason."""
+    checks = message_checks(records)
+    rows = checks.select(*RECORD_ID, "timestamp", quarantine_reason(checks).alias("reason"), "value")
+    return rows.where(F.col("reason").isNotNull())

@@ -34,14 +34,26 @@ def gap_segments(rows: DataFrame, gap_s: int, key: str = "station_id", ts: str =
     pts = pts.withColumn("cut", F.when(prev.isNull() | (F.col("t") - prev > gap_s), 1).otherwise(0))
     pts = pts.withColumn("seg", F.sum("cut").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     local = pts.groupBy("k", "b", "seg").agg(
-        F.min("t").alias("s"), F.max("t").alias("e"), F.count(F.lit(1)).alias("n"))
-    w2 = Window.partitionBy("k").orderBy("s")
-    prev_end = F.lag("e").over(w2)
-    local = local.withColumn("new", F.when(prev_end.isNull() | (F.col("s") - prev_end > gap_s), 1).otherwise(0))
-    local = local.withColumn("run", F.sum("new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = local.groupBy("k", "run").agg(
-        F.min("s").alias("run_start"), F.max("e").alias("run_end"), F.sum("n").alias("n_obs"))
-    return runs.select(F.col("k").alias(key), "run_start", "run_end", F.col("n_obs").cast("long"))
+        F.min("t").alias("run_start"), F.max("t").alias("run_end"), F.count(F.lit(1)).alias("n_obs"))
+    runs = stitch_runs(local.select(F.col("k").alias(key), "run_start", "run_end", "n_obs"), gap_s, key)
+    return runs
+
+
+def stitch_runs(runs: DataFrame, gap_s: int, key: str = "station_id") -> DataFrame:
+    """Merge runs of one key whose silence in between is at most ``gap_s``.
+
+    Input and output are ``key, run_start, run_end, n_obs``.  Runs may
+    overlap (a run absorbing a late point); ordering by start and keeping a
+    running maximum of ends joins every run that touches the one before.
+    """
+    w = Window.partitionBy(key).orderBy("run_start", F.col("run_end").desc())
+    reach = F.max("run_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.withColumn("new", F.when(reach.isNull() | (F.col("run_start") - reach > gap_s), 1).otherwise(0))
+    runs = runs.withColumn("run", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = runs.groupBy(key, "run").agg(
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
+        F.sum("n_obs").alias("n_obs"))
+    return merged.select(key, "run_start", "run_end", F.col("n_obs").cast("long"))
 
 
 def station_sessions(obs: DataFrame, gap_s: int = 1800) -> DataFrame:

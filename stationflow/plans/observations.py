@@ -155,3 +155,26 @@ def late_observations(spark: SparkSession, data_dir: str, lateness_s: int = 3600
 
 def reporting_gaps(spark: SparkSession, data_dir: str, gap_s: int = 3600) -> DataFrame:
     return timeline.reporting_gaps(_dedupe(spark, data_dir), gap_s)
+
+
+def message_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic counts of empty, corrupt, non-object and odd-shaped records."""
+    return M.message_outcome_counts(_records(spark, data_dir))
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, quarantine_path: str | None = None,
+                            clean_path: str | None = None) -> DataFrame:
+    """Split records into a quarantine table (with reasons) and a clean table
+    holding the flat rows of every other record; returns the quarantine as
+    written.
+    """
+    from stationflow.session import new_work_dir
+
+    records = _records(spark, data_dir)
+    bad = M.quarantine(records)
+    quarantine_path = quarantine_path or new_work_dir(spark, "quarantine")
+    clean_path = clean_path or new_work_dir(spark, "clean-observations")
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    usable = records.join(bad.select(*ID), ID, "left_anti")
+    M.flat_observations(usable).write.mode("overwrite").parquet(clean_path)
+    return spark.read.parquet(quarantine_path)

@@ -93,3 +93,17 @@ def country_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog country: stations listed, stations reporting, observations."""
     obs = dedupe_observations(read_records(spark, data_dir))
     return coverage.country_station_coverage(obs, _catalog(spark, data_dir))
+
+
+def fetch_observations_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call the observation service once per catalog row, across the cluster.
+
+    The endpoint and key come from the session settings
+    ``stationflow.observations.url`` and ``stationflow.observations.key``;
+    without an endpoint every row records that no call was made.
+    """
+    from stationflow.sources.services import fetch_observations
+
+    url = spark.conf.get("stationflow.observations.url", None)
+    key = spark.conf.get("stationflow.observations.key", None)
+    return fetch_observations(_catalog(spark, data_dir), url, key)

@@ -96,3 +96,18 @@ CALL_RESULT = T.StructType([
     T.StructField("body", T.StringType()),
     T.StructField("error", T.StringType()),
 ])
+
+
+def wide_schema() -> T.StructType:
+    """Types of the 26 wide columns, in wide order."""
+    types = {
+        "obs_time_utc": T.DateType(), "lon": T.FloatType(), "epoch": T.LongType(),
+        "lat": T.FloatType(), "windir": T.FloatType(), "humidity": T.FloatType(),
+        "qc_status": T.IntegerType(), "temp": T.FloatType(), "heat_index": T.FloatType(),
+        "dewpt": T.FloatType(), "wind_chill": T.FloatType(), "wind_speed": T.FloatType(),
+        "wind_gust": T.FloatType(), "pressure": T.FloatType(), "precip_rate": T.FloatType(),
+        "precip_total": T.FloatType(), "elev": T.FloatType(),
+    }
+    from stationflow.operators.messages import WIDE_COLUMNS
+
+    return T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in WIDE_COLUMNS])

@@ -1,0 +1,54 @@
+"""A keyed table kept as numbered Parquet snapshots, merged batch by batch.
+
+Each micro-batch writes the merged table as snapshot ``v=<batch id>``
+with overwrite, so a batch that is run again after a failure rewrites the
+same snapshot from the same predecessor and leaves the table unchanged.
+Readers take the newest snapshot.  A table format with ``MERGE`` support
+would rewrite only touched files; this keeps to plain Parquet.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION = "v"
+
+
+class SnapshotTable:
+    def __init__(self, path: str):
+        self.path = path
+
+    def _versions(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def _latest_before(self, spark: SparkSession, batch_id: int | None) -> tuple[DataFrame | None, int | None]:
+        all_rows = self._versions(spark)
+        if all_rows is None:
+            return None, None
+        versions = all_rows.select(VERSION).distinct()
+        if batch_id is not None:
+            versions = versions.where(F.col(VERSION) < batch_id)
+        latest = versions.agg(F.max(VERSION)).first()[0]
+        if latest is None:
+            return None, None
+        return all_rows.where(F.col(VERSION) == latest).drop(VERSION), latest
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        """The newest snapshot, or None before the first batch."""
+        return self._latest_before(spark, None)[0]
+
+    def merge(self, batch: DataFrame, batch_id: int,
+              resolve: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Write ``resolve(previous snapshot, batch)`` as snapshot ``batch_id``."""
+        spark = batch.sparkSession
+        previous, _ = self._latest_before(spark, batch_id)
+        merged = resolve(previous, batch)
+        merged.write.mode("overwrite").parquet(os.path.join(self.path, f"{VERSION}={batch_id}"))

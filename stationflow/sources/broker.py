@@ -45,6 +45,17 @@ def read_topic_batch(spark: SparkSession, servers: str, topics: list[str] | str,
     return reader.load()
 
 
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts for a table file or folder.
+
+    The file stream source needs a folder or a glob; turning the last
+    character into a one-letter class makes a glob that matches exactly the
+    given file or folder.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_recorded_stream(spark: SparkSession, path: str, topics: list[str] | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """A recorded topic table (Parquet) replayed as a stream.
@@ -55,7 +66,7 @@ def read_recorded_stream(spark: SparkSession, path: str, topics: list[str] | Non
     reader = spark.readStream.schema(BROKER_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(path)
+    df = reader.parquet(stream_path(path))
     if topics:
         df = df.where(F.col("topic").isin(*topics))
     return df
