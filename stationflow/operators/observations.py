@@ -41,7 +41,9 @@ def dedupe_observations(records: DataFrame) -> DataFrame:
     result is the same whatever records are repeated or copied.
     """
     flat = keyed_observations(records)
-    earliest = F.min(F.struct(*[F.col(c) for c in DEDUPE_COLUMNS])).alias("first")
+    arrival = ["timestamp", "topic", "partition", "offset"]
+    ordered = arrival + [c for c in DEDUPE_COLUMNS if c not in arrival]
+    earliest = F.min(F.struct(*[F.col(c) for c in ordered])).alias("first")
     grouped = flat.groupBy("station_id", "epoch").agg(earliest, F.count(F.lit(1)).alias("n_copies"))
     return grouped.select("station_id", "epoch",
                           *[F.col(f"first.{c}").alias(c) for c in DEDUPE_COLUMNS], "n_copies")
