@@ -4,3 +4,19 @@
 stream or write keep their checkpoints and outputs under the session's
 shared work folder (``spark.checkpoint.dir``).
 """
+
+import os
+
+_HERE = os.path.dirname(os.path.abspath(__file__))
+
+
+def reference_sql() -> dict[str, str]:
+    """SQL statements (DuckDB dialect, over views named after the recorded
+    tables) that state what some jobs return; the ``<job>.sql`` files sit
+    beside the jobs and serve as independent checks."""
+    out = {}
+    for name in sorted(os.listdir(_HERE)):
+        if name.endswith(".sql"):
+            with open(os.path.join(_HERE, name), encoding="utf-8") as fh:
+                out[name[:-4]] = fh.read()
+    return out
