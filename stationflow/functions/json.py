@@ -36,18 +36,10 @@ def is_malformed(text: Column, parsed: Column) -> Column:
     return F.when(empty, F.lit(False)).otherwise(bad)
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is one complete JSON object.
+def is_json_object(text: Column) -> Column:
+    """True when the text is one complete JSON object (never NULL).
 
-    ``parsed`` must come from ``parse_json`` with a schema whose fields are
-    all strings, so that no field can fail on its kind and only a malformed
-    document sets the corrupt-record column.
+    Listing the top-level keys walks the document without building values;
+    it gives NULL for malformed text and for any value that is not an object.
     """
-    return (text.isNotNull() & parsed.isNotNull()
-            & parsed.getField(CORRUPT_COLUMN).isNull())
-
-
-def object_probe_schema(*fields: str) -> T.StructType:
-    """A schema that accepts any member values: used to test object shape."""
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))

@@ -159,15 +159,13 @@ def encode_messages(expanded: DataFrame) -> DataFrame:
 def _is_object(text: Column, message: Column) -> Column:
     """True when the text is one complete JSON object.
 
-    The message parse flags both malformed text and mistyped fields; only
-    for flagged rows is the text parsed again with a schema of plain text
-    fields, which only malformed text can fail.
+    A cleanly parsed message is one; only records the parse flagged (bad
+    text or a mistyped field) need the separate object test.
     """
-    from stationflow.functions.json import is_json_object, object_probe_schema
+    from stationflow.functions.json import is_json_object
 
-    probe = is_json_object(text, parse_json(text, object_probe_schema("observations", "city")))
     clean = message.isNotNull() & message.getField("_corrupt_record").isNull()
-    return F.when(clean, F.lit(True)).otherwise(probe)
+    return F.when(clean, F.lit(True)).otherwise(is_json_object(text))
 
 
 def message_checks(records: DataFrame) -> DataFrame:

@@ -10,14 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.json import is_json_object, object_probe_schema, parse_json
+from stationflow.functions.json import is_json_object, parse_json
 from stationflow.schemas import CORRUPT_COLUMN, LOCATION_FIELDS, MESSAGE_WITH_CORRUPT, SEARCH_REPLY
 
 DATA, NO_CONTENT, FAILURE, TRANSPORT_ERROR = "data", "no_content", "failure", "transport_error"
 
-_OBJECT_PROBE = object_probe_schema("observations")
-
-
 def outcome(status: Column) -> Column:
     """data (200), no_content (204), failure (other status) or transport_error."""
     return (F.when(status.isNull(), F.lit(TRANSPORT_ERROR))
@@ -28,7 +25,7 @@ def outcome(status: Column) -> Column:
 
 def body_is_object(body: Column) -> Column:
     """True when the body is one complete JSON object."""
-    return is_json_object(body, parse_json(body, _OBJECT_PROBE))
+    return is_json_object(body)
 
 
 def classify_responses(replies: DataFrame, keys: tuple[str, ...] = ("request_id", "station_id")) -> DataFrame:

@@ -103,3 +103,66 @@ def runs(times: list[int], gap: int) -> list[tuple[int, int, int]]:
         else:
             out.append((t, t, 1))
     return out
+
+
+_TEXT = {"stationID", "obsTimeUtc", "obsTimeLocal", "neighborhood", "softwareType", "country",
+         "solarRadiation", "realtimeFrequency", "uv"}
+_FLOAT = {"lon", "lat", "windir", "winddir", "humidity"}
+_INT = {"epoch", "qcStatus"}
+_SPECIAL = {"NaN", "Infinity", "-Infinity"}
+
+
+def _bad_number(v, integral=False):
+    if v is None:
+        return False
+    if isinstance(v, bool) or isinstance(v, (dict, list)):
+        return True
+    if isinstance(v, str):
+        return integral or v not in _SPECIAL
+    if integral:
+        return not isinstance(v, int)
+    return False
+
+
+def message_shape(value: bytes | None) -> dict:
+    """is_empty, is_object, is_corrupt, n_observations, first observation."""
+    out = {"is_empty": value is None or len(value) == 0, "is_object": False, "is_corrupt": False,
+           "n_observations": None, "first": None}
+    if out["is_empty"]:
+        return out
+    try:
+        d = json.loads(value.decode("utf-8", "replace"))
+    except ValueError:
+        out["is_corrupt"] = True
+        return out
+    if not isinstance(d, dict):
+        out["is_corrupt"] = True
+        return out
+    out["is_object"] = True
+    bad = isinstance(d.get("city"), (dict, list))
+    obs = d.get("observations")
+    if obs is not None and not isinstance(obs, list):
+        bad = True
+    if isinstance(obs, list):
+        out["n_observations"] = len(obs)
+        out["first"] = obs[0] if obs and isinstance(obs[0], dict) else None
+        for o in obs:
+            if o is None:
+                continue
+            if not isinstance(o, dict):
+                bad = True
+                continue
+            for k, v in o.items():
+                if k in _TEXT and isinstance(v, (dict, list)):
+                    bad = True
+                elif k in _FLOAT and _bad_number(v):
+                    bad = True
+                elif k in _INT and _bad_number(v, integral=True):
+                    bad = True
+                elif k == "imperial" and v is not None:
+                    if not isinstance(v, dict):
+                        bad = True
+                    else:
+                        bad = bad or any(_bad_number(x) for x in v.values())
+    out["is_corrupt"] = bad
+    return out

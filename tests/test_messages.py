@@ -130,3 +130,37 @@ def test_parse_happens_once_in_the_plan(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_outcome_counts_and_quarantine_match_plain_checks(spark, odd_dir):
+    from collections import Counter
+
+    from tests.reference import message_shape
+
+    rows = pq.read_table(os.path.join(odd_dir, "weather_messages.parquet")).to_pylist()
+    counts = {}
+    reasons = {}
+    for r in rows:
+        s = message_shape(r["value"])
+        c = counts.setdefault(r["topic"], Counter())
+        c["n_records"] += 1
+        c["n_empty"] += s["is_empty"]
+        c["n_corrupt"] += s["is_corrupt"]
+        c["n_not_object"] += (not s["is_empty"]) and not s["is_object"]
+        c["n_without_observation"] += s["is_object"] and s["first"] is None
+        c["n_multi_observation"] += (s["n_observations"] or 0) > 1
+        f = s["first"] or {}
+        reason = ("empty" if s["is_empty"] else "not_object" if not s["is_object"]
+                  else "malformed" if s["is_corrupt"] else "no_observation" if s["first"] is None
+                  else "no_station" if not isinstance(f.get("stationID"), str)
+                  else "no_time" if not isinstance(f.get("epoch"), int) else None)
+        if reason:
+            reasons[(r["topic"], r["partition"], r["offset"])] = reason
+    got = {r.topic: r for r in P.message_outcome_counts(spark, odd_dir).collect()}
+    for topic, c in counts.items():
+        for k, v in c.items():
+            assert got[topic][k] == v, (topic, k)
+        distinct = {r["value"] for r in rows if r["topic"] == topic and r["value"] is not None}
+        assert got[topic].n_distinct_values == len(distinct)
+    q = {(r.topic, r.partition, r.offset): r.reason for r in P.quarantine_bad_messages(spark, odd_dir).collect()}
+    assert q == reasons
