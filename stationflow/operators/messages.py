@@ -59,8 +59,8 @@ def first_observation(message: str = MESSAGE) -> Column:
 def flat_columns(message: str = MESSAGE, compat: bool = False) -> list[Column]:
     """The 26 wide columns, in wide order, read from a parsed message.
 
-    ``compat`` reproduces the original consumers, which copied the
-    temperature into heat index and dew point.
+    ``compat`` reproduces the legacy tables, in which heat index and dew
+    point are copies of the temperature.
     """
     o = first_observation(message)
     imp = o.getField("imperial")
@@ -156,7 +156,7 @@ def encode_messages(expanded: DataFrame) -> DataFrame:
                            text.alias(TEXT))
 
 
-def _is_object(text: Column, message: Column) -> Column:
+def is_object(text: Column, message: Column) -> Column:
     """True when the text is one complete JSON object.
 
     A cleanly parsed message is one; only records the parse flagged (bad
@@ -180,7 +180,7 @@ def message_checks(records: DataFrame) -> DataFrame:
     return parsed.select(
         *RECORD_ID, "timestamp", "value",
         empty.alias("is_empty"),
-        (~empty & _is_object(text, msg)).alias("is_object"),
+        (~empty & is_object(text, msg)).alias("is_object"),
         is_malformed(text, msg).alias("is_corrupt"),
         n_obs.alias("n_observations"),
         first.isNull().alias("no_observation"),

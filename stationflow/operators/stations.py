@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.convert import city_name
 from stationflow.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 
+
 def poll_targets(catalog: DataFrame) -> DataFrame:
     """Id and address of every catalog row: one poll per row."""
     return catalog.select(F.col("pwsId").alias("station_id"), "address")

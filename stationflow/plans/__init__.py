@@ -10,7 +10,7 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """SQL statements (DuckDB dialect, over views named after the recorded
     tables) that state what some jobs return; the ``<job>.sql`` files sit
     beside the jobs and serve as independent checks."""

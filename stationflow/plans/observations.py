@@ -40,7 +40,7 @@ def flat_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_observations_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat rows with heat index and dew point copying the temperature, as
-    tables filled by the original consumers have them."""
+    legacy tables have them."""
     return M.flat_observations(_records(spark, data_dir), compat=True)
 
 
@@ -83,8 +83,7 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature-topic messages re-serialised to JSON with nulls kept."""
     records = _records(spark, data_dir, ["temperature"])
     parsed = M.with_message(records)
-    objects = parsed.where(F.col(M.MESSAGE).isNotNull()
-                           & F.col(f"{M.MESSAGE}._corrupt_record").isNull())
+    objects = parsed.where(M.is_object(F.col(M.TEXT), F.col(M.MESSAGE)))
     expanded = objects.select("partition", "offset",
                               F.col(f"{M.MESSAGE}.observations").alias("observations"),
                               F.col(f"{M.MESSAGE}.city").alias("city"))

@@ -62,7 +62,7 @@ def load_stations(spark: SparkSession, data_dir: str, sink: TableSink | None = N
 
 
 def load_stations_compat(spark: SparkSession, data_dir: str, sink: TableSink | None = None) -> DataFrame:
-    """Load the catalog CSV as the original job did: eight text columns,
+    """Load the catalog CSV in the legacy layout: eight text columns,
     the header line kept as a data row."""
     path = new_work_dir(spark, "station-catalog-csv")
     write_stations(_catalog(spark, data_dir), path)

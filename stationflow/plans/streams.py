@@ -74,7 +74,7 @@ def ingest_temperature_celsius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_temperature_celsius_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """temperature_sample as the original job filled it."""
+    """temperature_sample in its legacy layout: only temp converted."""
     return _ingest(spark, data_dir, "temperature", "temperature_sample", compat=True)
 
 

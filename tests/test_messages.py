@@ -11,7 +11,7 @@ from stationflow.operators import messages as M
 from stationflow.operators.subjects import temperature_sample
 from stationflow.plans import observations as P
 from tests.conftest import records_frame
-from tests.reference import WIDE, flat_row, same
+from tests.plain import WIDE, flat_row, same
 
 
 def _check_flat(spark, data_dir, compat):
@@ -135,7 +135,7 @@ def test_parse_happens_once_in_the_plan(spark, small_dir):
 def test_outcome_counts_and_quarantine_match_plain_checks(spark, odd_dir):
     from collections import Counter
 
-    from tests.reference import message_shape
+    from tests.plain import message_shape
 
     rows = pq.read_table(os.path.join(odd_dir, "weather_messages.parquet")).to_pylist()
     counts = {}

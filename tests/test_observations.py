@@ -9,7 +9,7 @@ from stationflow.operators import timeline
 from stationflow.plans import observations as P
 from stationflow.plans import streams
 from stationflow.sources.tables import read_records
-from tests.reference import flat_row, runs
+from tests.plain import flat_row, runs
 
 
 def _dedupe_expected(data_dir):

@@ -2,7 +2,6 @@ import math
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from stationflow.functions.geo import EARTH_RADIUS_KM
 from stationflow.plans import stations as P
