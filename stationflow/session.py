@@ -51,16 +51,19 @@ def work_root(spark: SparkSession) -> str:
     executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir() if hasattr(
-            spark.sparkContext, "getCheckpointDir") else None
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder for checkpoints")
         root = tempfile.mkdtemp(prefix="stationflow-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.conf.set(CHECKPOINT_CONF, root)
+        except Exception:
+            # Some sessions refuse core settings at run time; later calls
+            # then make their own folder, which is still private and local.
+            pass
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
