@@ -9,6 +9,7 @@ again, so persist or write the result once before using it twice.
 
 from __future__ import annotations
 
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,3 +116,8 @@ def search_locations(names: DataFrame, url: str | None, api_key: str | None = No
         return p
 
     return _call_all(rows, url, params, transport or HttpTransport(), partitions, ["line_no", "query"])
+
+
+# Tasks receive this module's helpers by value, so executors can run them
+# without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
