@@ -96,63 +96,78 @@ def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_temperature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and local day: lowest and highest temperature and when the highest was seen."""
     return O.daily_temperature_extremes(_dedupe(spark, data_dir))
 
 
 def daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and local day: the day's precipitation total from the running totals."""
     return O.daily_precipitation(_dedupe(spark, data_dir))
 
 
 def daily_wind_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC day: strongest gust and highest sustained speed."""
     return O.daily_wind_peaks(_dedupe(spark, data_dir))
 
 
 def country_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations and mean temperature by country and UTC hour, with subtotals and a total."""
     return O.country_hourly_rollup(_dedupe(spark, data_dir))
 
 
 def approx_distinct_stations_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of reporting stations per UTC hour (HyperLogLog)."""
     return O.approx_distinct_stations_hourly(O.keyed_observations(_records(spark, data_dir)))
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile temperature per country."""
     return O.approx_temperature_quantiles(_dedupe(spark, data_dir))
 
 
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations far (over 4 deviations) from their station's usual temperature."""
     return O.temperature_outliers(_dedupe(spark, data_dir))
 
 
 def top_gusty_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stations with the strongest gust in each country."""
     return O.top_gusty_stations(_dedupe(spark, data_dir))
 
 
 def qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: counts of each quality-control status and the failing share."""
     return O.qc_summary(_dedupe(spark, data_dir))
 
 
 def dewpoint_above_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Physically inconsistent observations: dew point above air temperature."""
     return O.dewpoint_above_temperature(_dedupe(spark, data_dir))
 
 
 def station_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC day: raw records and distinct observations (load and re-sending)."""
     return O.station_daily_counts(O.keyed_observations(_records(spark, data_dir)))
 
 
 def repeated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations received more than once: how often, on which topics, over what time."""
     return O.repeated_observations(O.keyed_observations(_records(spark, data_dir), keep_value=True))
 
 
 def arrival_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC day: broker arrival delays, late and ahead-of-time counts."""
     return O.arrival_delay_stats(_dedupe(spark, data_dir))
 
 
 def late_observations(spark: SparkSession, data_dir: str, lateness_s: int = 3600) -> DataFrame:
+    """Records that reached the broker more than ``lateness_s`` after observation."""
     flat = M.flatten_records(_records(spark, data_dir))
     return O.late_observations(flat, lateness_s)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str, gap_s: int = 3600) -> DataFrame:
+    """Outages: silences longer than ``gap_s`` between consecutive observations of a station."""
     return timeline.reporting_gaps(_dedupe(spark, data_dir), gap_s)
 
 
