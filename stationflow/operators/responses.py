@@ -98,9 +98,20 @@ def search_candidates(searches: DataFrame) -> DataFrame:
                       *[F.col(f"c.{name}").alias(name) for name, _ in LOCATION_FIELDS])
 
 
+def match_city(candidates: DataFrame) -> DataFrame:
+    """Candidates whose city equals the searched name exactly: same code
+    points, so case, accents, white space and Unicode form all count."""
+    return candidates.where(F.col("city") == F.col("query"))
+
+
+def with_station_id(candidates: DataFrame) -> DataFrame:
+    """Candidates that carry a station id; no deduplication."""
+    return candidates.where(F.col("pwsId").isNotNull())
+
+
 def exact_city_matches(candidates: DataFrame) -> DataFrame:
     """Candidates whose city equals the query exactly and that carry an id."""
-    return candidates.where((F.col("city") == F.col("query")) & F.col("pwsId").isNotNull())
+    return with_station_id(match_city(candidates))
 
 
 def failed_lookups(searches: DataFrame) -> DataFrame:
