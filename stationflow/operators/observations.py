@@ -203,3 +203,37 @@ def late_observations(flat: DataFrame, lateness_s: int = 3600) -> DataFrame:
         "topic", "partition", "offset", "station_id", "epoch", "timestamp",
         seconds_between(F.col("timestamp"), F.col("epoch")).alias("delay_s"))
     return rows.where(F.col("delay_s") > lateness_s)
+
+
+def topic_offset_gaps(records: DataFrame) -> DataFrame:
+    """Per topic partition: records held and offsets missing between the
+    first and last one, a measure of records lost between broker and store.
+
+    Offsets are counted once however often a record was stored.
+    """
+    out = records.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.countDistinct("offset").alias("n_offsets"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"))
+    span = F.col("last_offset") - F.col("first_offset") + F.lit(1)
+    return out.withColumn("n_missing", span - F.col("n_offsets"))
+
+
+def station_daily_summary(obs: DataFrame) -> DataFrame:
+    """Per station and UTC day: one row with the day's weather at a glance.
+
+    Temperature range and mean, mean humidity, strongest gust, the day's
+    greatest running precipitation total and the share of observations
+    that failed quality control.  NULL and NaN values are skipped.
+    """
+    rows = obs.withColumn("obs_date", utc_date(F.col("epoch")))
+    return rows.groupBy("station_id", "obs_date").agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        F.min(valued("temp")).alias("min_temp"),
+        F.max(valued("temp")).alias("max_temp"),
+        F.avg(valued("temp").cast("double")).alias("avg_temp"),
+        F.avg(valued("humidity").cast("double")).alias("avg_humidity"),
+        F.max(valued("wind_gust")).alias("max_gust"),
+        F.max(valued("precip_total")).alias("max_precip_total"),
+        (F.count(F.when(F.col("qc_status") == -1, 1)) / F.count(F.lit(1))).alias("fail_share"))

@@ -192,3 +192,13 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, quarantine_path:
     usable = records.join(bad.select(*ID), ID, "left_anti")
     M.flat_observations(usable).write.mode("overwrite").parquet(clean_path)
     return spark.read.parquet(quarantine_path)
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: records held and offsets missing in the recording."""
+    return O.topic_offset_gaps(_records(spark, data_dir))
+
+
+def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC day: temperature, humidity, gust, precipitation and QC at a glance."""
+    return O.station_daily_summary(_dedupe(spark, data_dir))

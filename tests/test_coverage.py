@@ -74,3 +74,25 @@ def test_repeated_observations_and_delays(spark, odd_dir):
         if epoch is not None and math.floor(r["timestamp"].timestamp() - epoch) > 3600:
             late.add((r["topic"], r["partition"], r["offset"]))
     assert {(r.topic, r.partition, r.offset) for r in OP.late_observations(spark, odd_dir).collect()} == late
+
+
+def test_station_daily_summary(spark, odd_dir):
+    import datetime
+
+    best, _ = _dedupe_expected(odd_dir)
+    days = defaultdict(list)
+    for (s, e), (_, f) in best.items():
+        days[(s, datetime.date(1970, 1, 1) + datetime.timedelta(days=e // 86400))].append(f)
+
+    def clean(vals):
+        return [v for v in vals if v is not None and not math.isnan(v)]
+
+    got = {(r.station_id, r.obs_date): r for r in OP.station_daily_summary(spark, odd_dir).collect()}
+    assert set(got) == set(days)
+    for k, fs in days.items():
+        g = got[k]
+        temps = clean([f["temp"] for f in fs])
+        assert g.n_obs == len(fs)
+        assert g.min_temp == (min(temps) if temps else None)
+        assert g.max_gust == (max(clean([f["wind_gust"] for f in fs])) if clean([f["wind_gust"] for f in fs]) else None)
+        assert abs(g.fail_share - sum(1 for f in fs if f["qc_status"] == -1) / len(fs)) < 1e-12
