@@ -36,8 +36,7 @@ def _run(query) -> None:
 
 def _ingest(spark: SparkSession, data_dir: str, topic: str, subject: str, compat: bool = False) -> DataFrame:
     work = new_work_dir(spark, f"ingest-{subject}")
-    table = subject.replace("wide", "observations")
-    sink = TableSink(table, path=os.path.join(work, table))
+    sink = TableSink(subject, path=os.path.join(work, subject))
     _run(ingest.ingest_subject(_stream(spark, data_dir, [topic]), subject, sink,
                                os.path.join(work, "checkpoint"), DRAIN, compat))
     return ingest.read_sink(spark, sink)
