@@ -10,36 +10,36 @@ would rewrite only touched files; this keeps to plain Parquet.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION = "v"
+_VERSION_DIR = re.compile(rf"/{VERSION}=(\d+)/")
 
 
 class SnapshotTable:
     def __init__(self, path: str):
         self.path = path
 
-    def _versions(self, spark: SparkSession) -> DataFrame | None:
+    def _versions(self, spark: SparkSession) -> list[int]:
+        """Snapshot numbers present, from the file listing alone (no data read)."""
         try:
-            return spark.read.parquet(self.path)
+            files = spark.read.parquet(self.path).inputFiles()
         except AnalysisException:
-            return None
+            return []
+        found = {int(m.group(1)) for f in files for m in [_VERSION_DIR.search(f)] if m}
+        return sorted(found)
 
     def _latest_before(self, spark: SparkSession, batch_id: int | None) -> tuple[DataFrame | None, int | None]:
-        all_rows = self._versions(spark)
-        if all_rows is None:
+        versions = [v for v in self._versions(spark) if batch_id is None or v < batch_id]
+        if not versions:
             return None, None
-        versions = all_rows.select(VERSION).distinct()
-        if batch_id is not None:
-            versions = versions.where(F.col(VERSION) < batch_id)
-        latest = versions.agg(F.max(VERSION)).first()[0]
-        if latest is None:
-            return None, None
-        return all_rows.where(F.col(VERSION) == latest).drop(VERSION), latest
+        latest = versions[-1]
+        path = os.path.join(self.path, f"{VERSION}={latest}")
+        return spark.read.parquet(path), latest
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         """The newest snapshot, or None before the first batch."""

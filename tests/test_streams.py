@@ -70,3 +70,38 @@ def test_restart_neither_skips_nor_repeats(spark, small_dir, tmp_path):
 def test_poll_stream_equals_attach_address(spark, small_dir):
     from stationflow.plans import replies
     assert _same_multiset(S.poll_stream(spark, small_dir), replies.attach_address(spark, small_dir))
+
+
+def test_keyed_tables_agree_with_batch_across_interleaved_batches(spark, small_dir, tmp_path):
+    """Two micro-batches whose observations interleave in time: later batches
+    must extend and join sessions, replace hourly windows and keep the newest
+    observation per station."""
+    from stationflow.operators import timeline
+    from stationflow.sinks.snapshots import SnapshotTable
+    from stationflow.streaming import upsert, windows
+
+    table = pq.read_table(os.path.join(small_dir, "weather_messages.parquet"))
+    src = tmp_path / "records"
+    src.mkdir()
+    idx = list(range(table.num_rows))
+    pq.write_table(table.take(idx[0::2]), str(src / "a.parquet"))
+    pq.write_table(table.take(idx[1::2]), str(src / "b.parquet"))
+
+    def stream():
+        return read_recorded_stream(spark, str(src), max_files_per_trigger=1)
+
+    drain = {"availableNow": True}
+    sessions = SnapshotTable(str(tmp_path / "sessions"))
+    windows.station_sessions(stream(), sessions, str(tmp_path / "c1"), trigger=drain).awaitTermination()
+    hourly = SnapshotTable(str(tmp_path / "hourly"))
+    windows.hourly_station_weather(stream(), hourly, str(tmp_path / "c2"), trigger=drain).awaitTermination()
+    latest = SnapshotTable(str(tmp_path / "latest"))
+    upsert.latest_conditions(stream(), latest, str(tmp_path / "c3"), trigger=drain).awaitTermination()
+
+    obs = P.dedupe_observations(spark, small_dir)
+    assert _same_multiset(sessions.current(spark), timeline.station_sessions(obs))
+    counts = obs.groupBy("station_id", F.timestamp_seconds(F.col("epoch") - F.pmod("epoch", F.lit(3600))).alias("hour_start")).count()
+    got = hourly.current(spark).select("station_id", "hour_start", F.col("n_obs").alias("count"))
+    assert _same_multiset(got, counts)
+    top = obs.groupBy("station_id").agg(F.max("epoch").alias("epoch"))
+    assert _same_multiset(latest.current(spark).select("station_id", "epoch"), top)
