@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from stationflow.functions.convert import date_prefix
 from stationflow.functions.json import is_malformed, parse_json, utf8_text
-from stationflow.schemas import MESSAGE_WITH_CORRUPT, RECORD_ID
+from stationflow.schemas import CORRUPT_COLUMN, IMPERIAL, MESSAGE_WITH_CORRUPT, OBSERVATION, RECORD_ID
 
 TEXT = "value_text"
 MESSAGE = "message"
@@ -31,24 +33,71 @@ WIDE_COLUMNS = [
 ]
 
 
+#: The message fields each wide column reads ("imperial." marks a member
+#: of the imperial block, "city" the message's own member).
+SOURCE_FIELDS = {
+    "station_id": ["stationID"], "obs_time_utc": ["obsTimeUtc"], "obs_time_local": ["obsTimeLocal"],
+    "neighborhood": ["neighborhood"], "software_type": ["softwareType"],
+    "solar_radiation": ["solarRadiation"], "lon": ["lon"], "realtime_frequency": ["realtimeFrequency"],
+    "epoch": ["epoch"], "lat": ["lat"], "uv": ["uv"], "windir": ["windir", "winddir"],
+    "humidity": ["humidity"], "qc_status": ["qcStatus"], "temp": ["imperial.temp"],
+    "heat_index": ["imperial.heatIndex"], "city": ["city"], "dewpt": ["imperial.dewpt"],
+    "wind_chill": ["imperial.windChill"], "wind_speed": ["imperial.windSpeed"],
+    "wind_gust": ["imperial.windGust"], "pressure": ["imperial.pressure"],
+    "precip_rate": ["imperial.precipRate"], "precip_total": ["imperial.precipTotal"],
+    "elev": ["imperial.elev"], "country": ["country"],
+}
+
+
+def message_schema(columns: list[str], compat: bool = False,
+                   extra_fields: tuple[str, ...] = ()) -> T.StructType:
+    """The part of the message schema that ``columns`` read.
+
+    The JSON reader skips members outside the schema without converting
+    them, so a job parsing only what it uses spends markedly less time in
+    the parse, which dominates the cost of every observation job.  Values
+    of the fields kept are the same as under the full schema.
+    """
+    wanted = set(extra_fields)
+    for c in columns:
+        wanted.update(SOURCE_FIELDS[c])
+        if compat and c in ("heat_index", "dewpt"):
+            wanted.add("imperial.temp")
+    imperial = [f for f in IMPERIAL.fields if f"imperial.{f.name}" in wanted]
+    obs = [f for f in OBSERVATION.fields if f.name in wanted and f.name != "imperial"]
+    if imperial:
+        obs.append(T.StructField("imperial", T.StructType(imperial)))
+    fields = []
+    if obs:
+        fields.append(T.StructField("observations", T.ArrayType(T.StructType(obs))))
+    if "city" in wanted or not fields:
+        fields.append(T.StructField("city", T.StringType()))
+    return T.StructType(fields)
+
+
 def decode_messages(records: DataFrame) -> DataFrame:
     """Record bytes to UTF-8 text with the broker time; other columns dropped
     except the record identity (topic, partition, offset)."""
     return records.select(*RECORD_ID, utf8_text(F.col("value")).alias(TEXT), "timestamp")
 
 
-def with_message(records: DataFrame, keep_value: bool = False) -> DataFrame:
+def with_message(records: DataFrame, keep_value: bool = False,
+                 schema: T.StructType = MESSAGE_WITH_CORRUPT) -> DataFrame:
     """Add the decoded text and the parsed message struct to each record.
 
-    The struct holds ``observations``, ``city`` and the corrupt-record text.
+    By default the struct holds ``observations``, ``city`` and the
+    corrupt-record text; a narrower ``schema`` parses only what a job reads.
     Columns other than ``key`` and (unless asked) ``value`` are kept.
     """
     cols = [c for c in records.columns if c not in ("key", "value", TEXT, MESSAGE)]
     if keep_value:
         cols.append("value")
     decoded = records.select(*cols, utf8_text(F.col("value")).alias(TEXT))
-    parsed = F.explode(F.array(parse_json(F.col(TEXT), MESSAGE_WITH_CORRUPT)))
-    return decoded.select("*", parsed.alias(MESSAGE))
+    if CORRUPT_COLUMN in schema.fieldNames():
+        struct = parse_json(F.col(TEXT), schema)
+    else:
+        struct = F.from_json(F.col(TEXT), schema)
+    return decoded.select("*", F.explode(F.array(struct)).alias(MESSAGE))
 
 
 def first_observation(message: str = MESSAGE) -> Column:
@@ -56,12 +105,15 @@ def first_observation(message: str = MESSAGE) -> Column:
     return F.get(F.col(f"{message}.observations"), 0)
 
 
-def flat_columns(message: str = MESSAGE, compat: bool = False) -> list[Column]:
-    """The 26 wide columns, in wide order, read from a parsed message.
+def flat_columns(message: str = MESSAGE, compat: bool = False,
+                 columns: list[str] | None = None) -> list[Column]:
+    """Wide columns (all 26 unless ``columns`` names some), in wide order,
+    read from a parsed message.
 
     ``compat`` reproduces the legacy tables, in which heat index and dew
     point are copies of the temperature.
     """
+    names = [c for c in WIDE_COLUMNS if columns is None or c in columns]
     o = first_observation(message)
     imp = o.getField("imperial")
     temp = imp.getField("temp")
@@ -93,21 +145,26 @@ def flat_columns(message: str = MESSAGE, compat: bool = False) -> list[Column]:
         "elev": imp.getField("elev"),
         "country": o.getField("country"),
     }
-    return [exprs[name].alias(name) for name in WIDE_COLUMNS]
+    return [exprs[name].alias(name) for name in names]
 
 
 def flatten_records(records: DataFrame, compat: bool = False,
                     keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp"),
-                    extra: dict[str, Column] | None = None) -> DataFrame:
-    """Records to flat observation rows: ``keep`` columns, then the wide columns.
-
-    ``extra`` adds named expressions over the parsed frame (which also has
-    ``value_text`` and ``message``), e.g. the raw UTC time text.
+                    extra: dict[str, Column] | None = None,
+                    columns: list[str] | None = None,
+                    extra_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Records to flat observation rows: ``keep`` columns, then wide columns.
+
+    ``columns`` limits the wide columns (and so the fields parsed); ``extra``
+    adds named expressions over the parsed message, whose message fields
+    must be listed in ``extra_fields`` (e.g. ``obsTimeUtc`` for the raw UTC
+    time text).
     """
-    parsed = with_message(records, keep_value="value" in keep)
+    names = [c for c in WIDE_COLUMNS if columns is None or c in columns]
+    schema = message_schema(names, compat, extra_fields)
+    parsed = with_message(records, keep_value="value" in keep, schema=schema)
     extras = [e.alias(n) for n, e in (extra or {}).items()]
-    flat = parsed.select(*keep, *flat_columns(MESSAGE, compat), *extras)
-    return flat
+    return parsed.select(*keep, *flat_columns(MESSAGE, compat, names), *extras)
 
 
 def flat_observations(records: DataFrame, compat: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.convert import event_date, seconds_between, utc_date, utc_hour
-from stationflow.operators.messages import flatten_records
+from stationflow.operators.messages import WIDE_COLUMNS, flatten_records
 
 #: Columns a deduplicated observation carries, after its key.
 DEDUPE_COLUMNS = ["topic", "partition", "offset", "timestamp", "obs_time_local", "country",
@@ -26,10 +26,12 @@ def valued(c: str):
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
 
-def keyed_observations(records: DataFrame, keep_value: bool = False) -> DataFrame:
-    """Flat rows of all topics that carry a station id and an epoch."""
+def keyed_observations(records: DataFrame, keep_value: bool = False,
+                       columns: tuple[str, ...] = ()) -> DataFrame:
+    """Flat rows of all topics that carry a station id and an epoch, with
+    the record identity, broker time and the wide ``columns`` asked for."""
     keep = ("topic", "partition", "offset", "timestamp") + (("value",) if keep_value else ())
-    flat = flatten_records(records, keep=keep)
+    flat = flatten_records(records, keep=keep, columns=["station_id", "epoch", *columns])
     return flat.where(F.col("station_id").isNotNull() & F.col("epoch").isNotNull())
 
 
@@ -40,7 +42,7 @@ def dedupe_observations(records: DataFrame) -> DataFrame:
     columns are kept and ``n_copies`` counts the records with that key.  The
     result is the same whatever records are repeated or copied.
     """
-    flat = keyed_observations(records)
+    flat = keyed_observations(records, columns=tuple(c for c in DEDUPE_COLUMNS if c in WIDE_COLUMNS))
     arrival = ["timestamp", "topic", "partition", "offset"]
     ordered = arrival + [c for c in DEDUPE_COLUMNS if c not in arrival]
     earliest = F.min(F.struct(*[F.col(c) for c in ordered])).alias("first")

@@ -58,19 +58,19 @@ def observations_wide_timestamped(spark: SparkSession, data_dir: str) -> DataFra
 
 def to_celsius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and heat index of every record in whole degrees Celsius."""
-    flat = M.flatten_records(_records(spark, data_dir), keep=tuple(ID))
+    flat = M.flatten_records(_records(spark, data_dir), keep=tuple(ID), columns=["temp", "heat_index"])
     return S.to_celsius(flat)
 
 
 def city_name_from_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short city name before the first ", " of each message's address."""
-    flat = M.flatten_records(_records(spark, data_dir), keep=tuple(ID))
+    flat = M.flatten_records(_records(spark, data_dir), keep=tuple(ID), columns=["city"])
     return flat.select(*ID, "city", city_name(F.col("city")).alias("city_name"))
 
 
 def event_date_from_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local date text before the first space of the local time."""
-    flat = M.flatten_records(_records(spark, data_dir), keep=tuple(ID))
+    flat = M.flatten_records(_records(spark, data_dir), keep=tuple(ID), columns=["obs_time_local"])
     return flat.select(*ID, "obs_time_local", event_date(F.col("obs_time_local")).alias("event_date"))
 
 
@@ -162,7 +162,7 @@ def arrival_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_observations(spark: SparkSession, data_dir: str, lateness_s: int = 3600) -> DataFrame:
     """Records that reached the broker more than ``lateness_s`` after observation."""
-    flat = M.flatten_records(_records(spark, data_dir))
+    flat = M.flatten_records(_records(spark, data_dir), columns=["station_id", "epoch"])
     return O.late_observations(flat, lateness_s)
 
 

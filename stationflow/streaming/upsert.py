@@ -40,7 +40,8 @@ def latest_conditions(records: DataFrame, table: SnapshotTable, checkpoint: str,
     """Merge each micro-batch into the per-station table; an older
     observation never replaces a newer one and re-running a batch leaves
     the table unchanged."""
-    flat = flatten_records(records, keep=tuple(_ARRIVAL))
+    flat = flatten_records(records, keep=tuple(_ARRIVAL),
+                           columns=[c for c in LATEST_COLUMNS if c != "timestamp"])
     rows = flat.where(F.col("station_id").isNotNull() & F.col("epoch").isNotNull())
     writer = (rows.writeStream.foreachBatch(lambda df, bid: table.merge(df, bid, _merge_latest))
               .option("checkpointLocation", checkpoint).queryName("latest_conditions"))
