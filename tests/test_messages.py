@@ -164,3 +164,47 @@ def test_outcome_counts_and_quarantine_match_plain_checks(spark, odd_dir):
         assert got[topic].n_distinct_values == len(distinct)
     q = {(r.topic, r.partition, r.offset): r.reason for r in P.quarantine_bad_messages(spark, odd_dir).collect()}
     assert q == reasons
+
+
+PLAN_JOBS = ["decode_messages", "parse_messages", "flat_observations", "flat_observations_compat",
+             "observations_wide", "observations_wide_timestamped", "to_celsius", "drop_incomplete",
+             "city_name_from_address", "event_date_from_local_time"]
+
+
+@pytest.mark.parametrize("name", PLAN_JOBS)
+def test_record_jobs_are_one_narrow_stage(spark, small_dir, name):
+    plan = getattr(P, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == (0 if name == "decode_messages" else 1)
+    assert "Exchange" not in plan
+    assert "EvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_topic_filter_reaches_the_scan(spark, small_dir):
+    plan = P.observations_wide(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(topic), In(topic, [temperature])]" in plan or \
+        "EqualTo(topic,temperature)" in plan or "In(topic" in plan
+
+
+def test_city_and_date_helpers_keep_null(spark):
+    from stationflow.functions.convert import city_name, event_date
+
+    df = spark.createDataFrame([("A, B, C", "2024-01-01 10:00:00"), ("A,B", "2024-01-01"), (None, None)],
+                               "city string, local string")
+    got = [(r.c, r.d) for r in df.select(city_name(F.col("city")).alias("c"),
+                                         event_date(F.col("local")).alias("d")).collect()]
+    assert got == [("A", "2024-01-01"), ("A,B", "2024-01-01"), (None, None)]
+
+
+def test_id_polled_under_two_addresses_gives_two_messages(spark):
+    import datetime
+
+    from stationflow.operators.responses import attach_address, successful_responses
+    # Made-up poll log: one station id listed under two catalog addresses.
+    body = '{"observations": [{"stationID": "S1", "epoch": 1}]}'
+    ts = datetime.datetime(2024, 1, 1)
+    polls = spark.createDataFrame(
+        [(1, "S1", "North A, X, Y", ts, 200, None, body), (2, "S1", "A, X, Y", ts, 200, None, body),
+         (3, "S2", None, ts, 200, None, body), (4, "S3", "B, X, Y", ts, 204, None, None)],
+        "request_id long, station_id string, address string, requested_at timestamp, status int, error string, body string")
+    out = {r.request_id: json.loads(r.message)["city"] for r in attach_address(successful_responses(polls)).collect()}
+    assert out == {1: "North A, X, Y", 2: "A, X, Y", 3: None}
