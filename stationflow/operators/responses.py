@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.json import is_json_object, parse_json
-from stationflow.schemas import CORRUPT_COLUMN, LOCATION_FIELDS, MESSAGE_WITH_CORRUPT, SEARCH_REPLY
+from stationflow.schemas import CORRUPT_COLUMN, LOCATION_FIELDS, SEARCH_REPLY
 
 DATA, NO_CONTENT, FAILURE, TRANSPORT_ERROR = "data", "no_content", "failure", "transport_error"
 
+
 def outcome(status: Column) -> Column:
     """data (200), no_content (204), failure (other status) or transport_error."""
     return (F.when(status.isNull(), F.lit(TRANSPORT_ERROR))
@@ -45,6 +46,8 @@ def attach_address(successful: DataFrame) -> DataFrame:
     observation schema survive; ``city`` is added or replaced (JSON null
     for a NULL address).  Polls are tagged row by row, never by a join on
     station id, so an id polled under two addresses gives two messages.
+    A body that repeats a member name fails under Spark's default
+    ``spark.sql.mapKeyDedupPolicy``; set it to ``LAST_WIN`` to keep the last.
     """
     members = F.from_json(F.col("body"), "map<string,variant>")
     city = F.from_json(F.to_json(F.create_map(F.lit("city"), F.col("address"))),
@@ -61,8 +64,10 @@ def latest_reports(successful: DataFrame) -> DataFrame:
     built-in aggregate, so a station polled very often is reduced in each
     task before the shuffle.
     """
-    msg = parse_json(F.col("body"), MESSAGE_WITH_CORRUPT)
-    o = F.get(msg.getField("observations"), 0)
+    from stationflow.operators.messages import message_schema
+
+    schema = message_schema(["temp", "humidity", "wind_speed"], extra_fields=("obsTimeUtc",))
+    o = F.get(F.from_json(F.col("body"), schema).getField("observations"), 0)
     rows = successful.select(
         "station_id", "requested_at", "request_id",
         F.explode(F.array(o)).alias("o"))

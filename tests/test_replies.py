@@ -109,3 +109,30 @@ def test_city_names_trailing_white_space(spark):
     from stationflow.operators.names import clean_names
     got = [r.name for r in clean_names(lines).orderBy("line_no").collect()]
     assert got == ["Oslo", " Lund", "", "A b"]
+
+
+def test_current_conditions_take_latest_report(spark, odd_dir):
+    from tests.plain import as_float, as_text
+
+    best = {}
+    for r in _rows(odd_dir, "poll_responses"):
+        if r["status"] != 200 or not _is_object(r["body"]):
+            continue
+        obs = json.loads(r["body"]).get("observations")
+        first = obs[0] if isinstance(obs, list) and obs else None
+        if not isinstance(first, dict):
+            continue
+        key = (r["requested_at"], r["request_id"])
+        if r["station_id"] not in best or key > best[r["station_id"]][0]:
+            imp = first.get("imperial") if isinstance(first.get("imperial"), dict) else {}
+            best[r["station_id"]] = (key, (as_text(first.get("obsTimeUtc")), as_float(imp.get("temp")),
+                                           as_float(first.get("humidity")), as_float(imp.get("windSpeed"))))
+    got = P.current_conditions(spark, odd_dir).collect()
+    assert len(got) == P.exact_city_matches(spark, odd_dir).count()
+    for g in got:
+        if g.pwsId in best:
+            (ts, rid), vals = best[g.pwsId]
+            assert g.requested_at == ts.replace(tzinfo=None)
+            assert (g.obs_time_utc, g.temp, g.humidity, g.wind_speed) == vals
+        else:
+            assert g.requested_at is None and g.temp is None
