@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.session import new_work_dir
-from stationflow.sinks.snapshots import SnapshotTable
 from stationflow.sinks.tables import TableSink
 from stationflow.sources.broker import read_recorded_stream, stream_path
 from stationflow.sources.tables import read_table, table_path
@@ -102,7 +101,7 @@ def fan_out_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_station_weather(spark: SparkSession, data_dir: str, lateness: str = windows.DEFAULT_LATENESS) -> DataFrame:
     """Windowed hourly summaries of every station."""
     work = new_work_dir(spark, "hourly")
-    table = SnapshotTable(os.path.join(work, "hourly_station_weather"))
+    table = windows.hourly_table(os.path.join(work, "hourly_station_weather"))
     _run(windows.hourly_station_weather(_stream(spark, data_dir, None), table,
                                         os.path.join(work, "checkpoint"), lateness, DRAIN))
     return table.current(spark)
@@ -111,7 +110,7 @@ def hourly_station_weather(spark: SparkSession, data_dir: str, lateness: str = w
 def station_sessions(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> DataFrame:
     """Sessions of continuous reporting per station."""
     work = new_work_dir(spark, "sessions")
-    table = SnapshotTable(os.path.join(work, "station_sessions"))
+    table = windows.sessions_table(os.path.join(work, "station_sessions"))
     _run(windows.station_sessions(_stream(spark, data_dir, None), table,
                                   os.path.join(work, "checkpoint"), gap_s, trigger=DRAIN))
     return table.current(spark)
@@ -120,10 +119,10 @@ def station_sessions(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> D
 def latest_conditions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-station current-conditions table after the whole topic."""
     work = new_work_dir(spark, "latest")
-    table = SnapshotTable(os.path.join(work, "latest_conditions"))
+    table = upsert.latest_table(os.path.join(work, "latest_conditions"))
     _run(upsert.latest_conditions(_stream(spark, data_dir, None), table,
                                   os.path.join(work, "checkpoint"), DRAIN))
-    return table.current(spark).select(*upsert.LATEST_COLUMNS)
+    return upsert.current_conditions(spark, table)
 
 
 def poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,70 @@
+"""A keyed table kept as an append-only log of per-batch changes.
+
+Each micro-batch appends the rows it changed, and tombstones for keys it
+removed, under ``batch_id=<n>`` with overwrite, so a retried batch replaces
+its first attempt and the table stays unchanged.  Writing costs only the
+batch, however large the table grows.  Readers fold the log: for each key
+the row that orders last wins (by default the one from the latest batch)
+and tombstoned keys drop out.  The fold is a grouped aggregate that
+combines partially before its shuffle.  When the log grows long,
+``compact`` writes the folded table to a new folder to start a fresh log.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH = "batch_id"
+DELETED = "_deleted"
+
+
+class ChangeLogTable:
+    def __init__(self, path: str, key: list[str]):
+        self.path = path
+        self.key = list(key)
+
+    def append(self, rows: DataFrame, batch_id: int, deleted_keys: DataFrame | None = None) -> None:
+        """Log a batch's changed rows and, optionally, keys it deletes."""
+        out = rows.withColumn(DELETED, F.lit(False))
+        if deleted_keys is not None:
+            gone = deleted_keys.select(*self.key).withColumn(DELETED, F.lit(True))
+            out = out.unionByName(gone, allowMissingColumns=True)
+        out.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))
+
+    def log(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        try:
+            df = spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        return df if before is None else df.where(F.col(BATCH) < before)
+
+    def current(self, spark: SparkSession, before: int | None = None,
+                order: list[Column] | None = None) -> DataFrame | None:
+        """The table folded from the log (only batches before ``before``).
+
+        ``order`` ranks rows of one key, the greatest winning; by default
+        the latest batch wins, and within a batch a row beats a tombstone.
+        """
+        log = self.log(spark, before)
+        if log is None:
+            return None
+        value_cols = [c for c in log.columns if c not in self.key + [BATCH, DELETED]]
+        rank = order or [F.col(BATCH)]
+        rank = rank + [~F.col(DELETED)]
+        ranked = F.struct(*[r.alias(f"_r{i}") for i, r in enumerate(rank)],
+                          F.col(DELETED), *[F.col(c) for c in value_cols])
+        folded = log.groupBy(*self.key).agg(F.max(ranked).alias("w"))
+        live = folded.where(~F.col(f"w.{DELETED}"))
+        return live.select(*self.key, *[F.col(f"w.{c}").alias(c) for c in value_cols])
+
+    def compact(self, spark: SparkSession, path: str, order: list[Column] | None = None) -> "ChangeLogTable":
+        """Write the folded table as batch 0 of a new log at ``path``."""
+        table = ChangeLogTable(path, self.key)
+        current = self.current(spark, order=order)
+        if current is not None:
+            table.append(current, 0)
+        return table

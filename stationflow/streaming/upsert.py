@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.operators.messages import flatten_records
-from stationflow.sinks.snapshots import SnapshotTable
+from stationflow.sinks.changelog import BATCH, ChangeLogTable
 
 LATEST_COLUMNS = ["station_id", "epoch", "timestamp", "country", "city", "temp", "humidity",
                   "pressure", "wind_speed", "wind_gust", "precip_total"]
@@ -24,25 +24,34 @@ def newest_per_station(rows: DataFrame) -> DataFrame:
     return best.select("station_id", "b.epoch", *[F.col(f"b.r.{c}").alias(c) for c in rest])
 
 
-def _merge_latest(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    newest = newest_per_station(batch)
-    if previous is None:
-        return newest
-    # On equal epochs the stored row stays: it arrived in an earlier batch.
-    both = previous.withColumn("rank", F.lit(0)).unionByName(newest.withColumn("rank", F.lit(-1)))
-    rest = [c for c in LATEST_COLUMNS if c != "station_id"]
-    best = both.groupBy("station_id").agg(F.max(F.struct("epoch", "rank", *rest[1:])).alias("b"))
-    return best.select("station_id", *[F.col(f"b.{c}").alias(c) for c in rest])
+def latest_order() -> list:
+    """Newest observation first; between copies of one observation, the one
+    logged in the earlier batch (the earlier arrival)."""
+    return [F.col("epoch"), -F.col(BATCH)]
 
 
-def latest_conditions(records: DataFrame, table: SnapshotTable, checkpoint: str,
+def latest_table(path: str) -> ChangeLogTable:
+    return ChangeLogTable(path, ["station_id"])
+
+
+def current_conditions(spark, table: ChangeLogTable) -> DataFrame | None:
+    """The per-station table: for each station its greatest-epoch row."""
+    current = table.current(spark, order=latest_order())
+    return None if current is None else current.select(*LATEST_COLUMNS)
+
+
+def latest_conditions(records: DataFrame, table: ChangeLogTable, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Merge each micro-batch into the per-station table; an older
-    observation never replaces a newer one and re-running a batch leaves
-    the table unchanged."""
+    """Keep one row per station, the newest observation winning.
+
+    Each micro-batch logs its newest row per station; reading the table
+    keeps, per station, the greatest epoch, so an older observation arriving
+    later never replaces a newer one, and re-running a batch rewrites the
+    same log entry.
+    """
     flat = flatten_records(records, keep=tuple(_ARRIVAL),
                            columns=[c for c in LATEST_COLUMNS if c != "timestamp"])
     rows = flat.where(F.col("station_id").isNotNull() & F.col("epoch").isNotNull())
-    writer = (rows.writeStream.foreachBatch(lambda df, bid: table.merge(df, bid, _merge_latest))
+    writer = (rows.writeStream.foreachBatch(lambda df, bid: table.append(newest_per_station(df), bid))
               .option("checkpointLocation", checkpoint).queryName("latest_conditions"))
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()

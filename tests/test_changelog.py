@@ -1,0 +1,37 @@
+from pyspark.sql import functions as F
+
+from stationflow.sinks.changelog import BATCH, ChangeLogTable
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_latest_batch_wins_tombstones_drop_and_retries_replace(spark, tmp_path):
+    t = ChangeLogTable(str(tmp_path / "t"), ["k"])
+    schema = "k string, v long"
+    assert t.current(spark) is None
+    t.append(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    t.append(spark.createDataFrame([("a", 2)], schema), 1,
+             deleted_keys=spark.createDataFrame([("b",)], "k string"))
+    assert _rows(t.current(spark)) == [("a", 2)]
+    assert _rows(t.current(spark, before=1)) == [("a", 1), ("b", 1)]
+    # A retried batch overwrites its own entry.
+    t.append(spark.createDataFrame([("a", 3)], schema), 1)
+    assert _rows(t.current(spark)) == [("a", 3), ("b", 1)]
+    # A row beats a tombstone of the same key in the same batch.
+    t.append(spark.createDataFrame([("c", 5)], schema), 2,
+             deleted_keys=spark.createDataFrame([("c",)], "k string"))
+    assert ("c", 5) in _rows(t.current(spark))
+    fresh = t.compact(spark, str(tmp_path / "u"))
+    assert _rows(fresh.current(spark)) == _rows(t.current(spark))
+
+
+def test_custom_order_keeps_greatest_value(spark, tmp_path):
+    t = ChangeLogTable(str(tmp_path / "t"), ["k"])
+    schema = "k string, epoch long"
+    t.append(spark.createDataFrame([("a", 10)], schema), 0)
+    t.append(spark.createDataFrame([("a", 5)], schema), 1)
+    order = [F.col("epoch"), -F.col(BATCH)]
+    assert _rows(t.current(spark, order=order)) == [("a", 10)]
+    assert _rows(t.current(spark)) == [("a", 5)]

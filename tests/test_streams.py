@@ -77,7 +77,6 @@ def test_keyed_tables_agree_with_batch_across_interleaved_batches(spark, small_d
     must extend and join sessions, replace hourly windows and keep the newest
     observation per station."""
     from stationflow.operators import timeline
-    from stationflow.sinks.snapshots import SnapshotTable
     from stationflow.streaming import upsert, windows
 
     table = pq.read_table(os.path.join(small_dir, "weather_messages.parquet"))
@@ -91,11 +90,11 @@ def test_keyed_tables_agree_with_batch_across_interleaved_batches(spark, small_d
         return read_recorded_stream(spark, str(src), max_files_per_trigger=1)
 
     drain = {"availableNow": True}
-    sessions = SnapshotTable(str(tmp_path / "sessions"))
+    sessions = windows.sessions_table(str(tmp_path / "sessions"))
     windows.station_sessions(stream(), sessions, str(tmp_path / "c1"), trigger=drain).awaitTermination()
-    hourly = SnapshotTable(str(tmp_path / "hourly"))
+    hourly = windows.hourly_table(str(tmp_path / "hourly"))
     windows.hourly_station_weather(stream(), hourly, str(tmp_path / "c2"), trigger=drain).awaitTermination()
-    latest = SnapshotTable(str(tmp_path / "latest"))
+    latest = upsert.latest_table(str(tmp_path / "latest"))
     upsert.latest_conditions(stream(), latest, str(tmp_path / "c3"), trigger=drain).awaitTermination()
 
     obs = P.dedupe_observations(spark, small_dir)
@@ -104,4 +103,4 @@ def test_keyed_tables_agree_with_batch_across_interleaved_batches(spark, small_d
     got = hourly.current(spark).select("station_id", "hour_start", F.col("n_obs").alias("count"))
     assert _same_multiset(got, counts)
     top = obs.groupBy("station_id").agg(F.max("epoch").alias("epoch"))
-    assert _same_multiset(latest.current(spark).select("station_id", "epoch"), top)
+    assert _same_multiset(upsert.current_conditions(spark, latest).select("station_id", "epoch"), top)
