@@ -225,17 +225,19 @@ def is_object(text: Column, message: Column) -> Column:
     return F.when(clean, F.lit(True)).otherwise(is_json_object(text))
 
 
-def message_checks(records: DataFrame) -> DataFrame:
+def message_checks(records: DataFrame, with_flat: bool = False) -> DataFrame:
     """Per record: empty, object, corrupt and observation-shape flags, with
-    the identity, broker time, value bytes and the key fields."""
+    the identity, broker time, value bytes and the key fields; with
+    ``with_flat`` also the 26 wide columns, from the same parse."""
     parsed = with_message(records, keep_value=True)
     text, msg = F.col(TEXT), F.col(MESSAGE)
     obs = msg.getField("observations")
     n_obs = F.when(obs.isNotNull(), F.size(obs))
     first = F.get(obs, 0)
     empty = F.col("value").isNull() | (F.length(F.col("value")) == 0)
+    flat = [c.alias(f"flat_{n}") for c, n in zip(flat_columns(MESSAGE), WIDE_COLUMNS)] if with_flat else []
     return parsed.select(
-        *RECORD_ID, "timestamp", "value",
+        *RECORD_ID, "timestamp", "value", *flat,
         empty.alias("is_empty"),
         (~empty & is_object(text, msg)).alias("is_object"),
         is_malformed(text, msg).alias("is_corrupt"),
@@ -276,3 +278,23 @@ def quarantine(records: DataFrame) -> DataFrame:
     checks = message_checks(records)
     rows = checks.select(*RECORD_ID, "timestamp", quarantine_reason(checks).alias("reason"), "value")
     return rows.where(F.col("reason").isNotNull())
+
+
+QUARANTINE, CLEAN = "quarantine", "clean"
+
+
+def split_records(records: DataFrame) -> DataFrame:
+    """Every record once, marked ``kind`` quarantine (with its reason and
+    bytes) or clean (with its flat observation columns), from one parse.
+
+    Written with ``partitionBy("kind")`` this fills both tables in one pass;
+    each reads back by pruning to its partition.
+    """
+    checks = message_checks(records, with_flat=True)
+    reason = quarantine_reason(checks)
+    bad = reason.isNotNull()
+    return checks.select(
+        F.when(bad, F.lit(QUARANTINE)).otherwise(F.lit(CLEAN)).alias("kind"),
+        *RECORD_ID, "timestamp", reason.alias("reason"),
+        F.when(bad, F.col("value")).alias("value"),
+        *[F.when(~bad, F.col(f"flat_{c}")).alias(c) for c in WIDE_COLUMNS])

@@ -176,22 +176,27 @@ def message_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.message_outcome_counts(_records(spark, data_dir))
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str, quarantine_path: str | None = None,
-                            clean_path: str | None = None) -> DataFrame:
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Split records into a quarantine table (with reasons) and a clean table
     holding the flat rows of every other record; returns the quarantine as
     written.
+
+    Both tables are partitions (``kind=quarantine``, ``kind=clean``) of one
+    output written in a single pass, so every record is parsed once;
+    ``clean_observations`` reads the other partition.
     """
     from stationflow.session import new_work_dir
 
-    records = _records(spark, data_dir)
-    bad = M.quarantine(records)
-    quarantine_path = quarantine_path or new_work_dir(spark, "quarantine")
-    clean_path = clean_path or new_work_dir(spark, "clean-observations")
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    usable = records.join(bad.select(*ID), ID, "left_anti")
-    M.flat_observations(usable).write.mode("overwrite").parquet(clean_path)
-    return spark.read.parquet(quarantine_path)
+    path = path or new_work_dir(spark, "checked-records")
+    M.split_records(_records(spark, data_dir)).write.mode("overwrite").partitionBy("kind").parquet(path)
+    written = spark.read.parquet(path)
+    return written.where(F.col("kind") == M.QUARANTINE).select(*ID, "timestamp", "reason", "value")
+
+
+def clean_observations(spark: SparkSession, path: str) -> DataFrame:
+    """The clean partition written by ``quarantine_bad_messages``: flat rows."""
+    written = spark.read.parquet(path)
+    return written.where(F.col("kind") == M.CLEAN).select(*ID, "timestamp", *M.WIDE_COLUMNS)
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -208,3 +208,16 @@ def test_id_polled_under_two_addresses_gives_two_messages(spark):
         "request_id long, station_id string, address string, requested_at timestamp, status int, error string, body string")
     out = {r.request_id: json.loads(r.message)["city"] for r in attach_address(successful_responses(polls)).collect()}
     assert out == {1: "North A, X, Y", 2: "A, X, Y", 3: None}
+
+
+def test_split_records_fills_both_tables_from_one_parse(spark, odd_dir, tmp_path):
+    path = str(tmp_path / "checked")
+    bad = P.quarantine_bad_messages(spark, odd_dir, path)
+    clean = P.clean_observations(spark, path)
+    recs = P._records(spark, odd_dir)
+    assert bad.count() + clean.count() == recs.count()
+    flat = P.flat_observations(spark, odd_dir).join(bad.select("topic", "partition", "offset"),
+                                                    ["topic", "partition", "offset"], "left_anti")
+    assert flat.exceptAll(clean).count() == 0 and clean.exceptAll(flat).count() == 0
+    plan = M.split_records(recs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
