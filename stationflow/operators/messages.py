@@ -105,6 +105,70 @@ def first_observation(message: str = MESSAGE) -> Column:
     return F.get(F.col(f"{message}.observations"), 0)
 
 
+#: Text fields of an observation.  The JSON reader stores an object or
+#: array found in a text field as its JSON text instead of failing it.
+TEXT_FIELDS = ["stationID", "obsTimeUtc", "obsTimeLocal", "neighborhood", "softwareType",
+               "country", "solarRadiation", "realtimeFrequency", "uv"]
+
+
+def _may_hold_container(text: Column) -> Column:
+    return F.startswith(text, F.lit("{")) | F.startswith(text, F.lit("["))
+
+
+def _is_container(value) -> Column:
+    kind = F.schema_of_variant(value)
+    return F.startswith(kind, F.lit("OBJECT")) | F.startswith(kind, F.lit("ARRAY"))
+
+
+def _container_at(path: str) -> Column:
+    """True when the record text holds an object or array at ``path``.
+
+    Only evaluated for the rare rows whose parsed text looks like one, so
+    the second parse costs nothing on ordinary records.
+    """
+    return F.coalesce(_is_container(F.try_variant_get(F.try_parse_json(F.col(TEXT)), path, "variant")),
+                      F.lit(False))
+
+
+def text_member(value: Column, path: str) -> Column:
+    """A parsed text field, NULL when the JSON held an object or array there."""
+    # The second parse sits in a branch value, never in a condition, so it
+    # is neither run nor hoisted out as a common expression for other rows.
+    checked = F.when(_container_at(path), F.lit(None).cast("string")).otherwise(value)
+    return F.when(F.coalesce(_may_hold_container(value), F.lit(False)), checked).otherwise(value)
+
+
+def holds_container_text(message: Column) -> Column:
+    """True when an observation's text field or the city holds an object or
+    array, a wrong kind of value the JSON reader does not flag itself."""
+    obs = message.getField("observations")
+    suspicious = F.coalesce(F.exists(obs, lambda o: _any_may_hold(o)), F.lit(False)) | \
+        F.coalesce(_may_hold_container(message.getField("city")), F.lit(False))
+
+    def precise() -> Column:
+        v = F.try_parse_json(F.col(TEXT))
+        arr = F.try_variant_get(v, "$.observations", "array<variant>")
+        in_obs = F.exists(arr, lambda e: _any_container(e))
+        in_city = _is_container(F.try_variant_get(v, "$.city", "variant"))
+        return F.coalesce(in_obs, F.lit(False)) | F.coalesce(in_city, F.lit(False))
+
+    return F.when(suspicious, precise()).otherwise(F.lit(False))
+
+
+def _any_may_hold(o: Column) -> Column:
+    cond = F.lit(False)
+    for f in TEXT_FIELDS:
+        cond = cond | F.coalesce(_may_hold_container(o.getField(f)), F.lit(False))
+    return cond
+
+
+def _any_container(e: Column) -> Column:
+    cond = F.lit(False)
+    for f in TEXT_FIELDS:
+        cond = cond | F.coalesce(_is_container(F.try_variant_get(e, f"$.{f}", "variant")), F.lit(False))
+    return cond
+
+
 def flat_columns(message: str = MESSAGE, compat: bool = False,
                  columns: list[str] | None = None) -> list[Column]:
     """Wide columns (all 26 unless ``columns`` names some), in wide order,
@@ -118,23 +182,23 @@ def flat_columns(message: str = MESSAGE, compat: bool = False,
     imp = o.getField("imperial")
     temp = imp.getField("temp")
     exprs = {
-        "station_id": o.getField("stationID"),
-        "obs_time_utc": date_prefix(o.getField("obsTimeUtc")),
-        "obs_time_local": o.getField("obsTimeLocal"),
-        "neighborhood": o.getField("neighborhood"),
-        "software_type": o.getField("softwareType"),
-        "solar_radiation": o.getField("solarRadiation"),
+        "station_id": text_member(o.getField("stationID"), "$.observations[0].stationID"),
+        "obs_time_utc": date_prefix(text_member(o.getField("obsTimeUtc"), "$.observations[0].obsTimeUtc")),
+        "obs_time_local": text_member(o.getField("obsTimeLocal"), "$.observations[0].obsTimeLocal"),
+        "neighborhood": text_member(o.getField("neighborhood"), "$.observations[0].neighborhood"),
+        "software_type": text_member(o.getField("softwareType"), "$.observations[0].softwareType"),
+        "solar_radiation": text_member(o.getField("solarRadiation"), "$.observations[0].solarRadiation"),
         "lon": o.getField("lon"),
-        "realtime_frequency": o.getField("realtimeFrequency"),
+        "realtime_frequency": text_member(o.getField("realtimeFrequency"), "$.observations[0].realtimeFrequency"),
         "epoch": o.getField("epoch"),
         "lat": o.getField("lat"),
-        "uv": o.getField("uv"),
+        "uv": text_member(o.getField("uv"), "$.observations[0].uv"),
         "windir": F.coalesce(o.getField("windir"), o.getField("winddir")),
         "humidity": o.getField("humidity"),
         "qc_status": o.getField("qcStatus"),
         "temp": temp,
         "heat_index": temp if compat else imp.getField("heatIndex"),
-        "city": F.col(f"{message}.city"),
+        "city": text_member(F.col(f"{message}.city"), "$.city"),
         "dewpt": temp if compat else imp.getField("dewpt"),
         "wind_chill": imp.getField("windChill"),
         "wind_speed": imp.getField("windSpeed"),
@@ -143,7 +207,7 @@ def flat_columns(message: str = MESSAGE, compat: bool = False,
         "precip_rate": imp.getField("precipRate"),
         "precip_total": imp.getField("precipTotal"),
         "elev": imp.getField("elev"),
-        "country": o.getField("country"),
+        "country": text_member(o.getField("country"), "$.observations[0].country"),
     }
     return [exprs[name].alias(name) for name in names]
 
@@ -174,6 +238,13 @@ def flat_observations(records: DataFrame, compat: bool = False) -> DataFrame:
     return flat.select(*cols[:4], *[c for c in WIDE_COLUMNS])
 
 
+def is_corrupt(text: Column, message: Column) -> Column:
+    """Non-empty text that is not a JSON object, or that holds a value of the
+    wrong kind for the schema (including an object or array in a text field)."""
+    return is_malformed(text, message) | (
+        text.isNotNull() & (text != F.lit("")) & holds_container_text(message))
+
+
 def parse_messages(records: DataFrame) -> DataFrame:
     """Flag malformed records and describe the parsed message shape.
 
@@ -186,7 +257,7 @@ def parse_messages(records: DataFrame) -> DataFrame:
     n_obs = F.when(F.col(f"{MESSAGE}.observations").isNotNull(), n_obs)
     return parsed.select(
         *RECORD_ID, "timestamp",
-        is_malformed(F.col(TEXT), F.col(MESSAGE)).alias("is_corrupt"),
+        is_corrupt(F.col(TEXT), F.col(MESSAGE)).alias("is_corrupt"),
         n_obs.alias("n_observations"),
         (n_obs > 1).alias("has_second_observation"),
         F.col(f"{MESSAGE}.city").alias("city"),
@@ -240,7 +311,7 @@ def message_checks(records: DataFrame, with_flat: bool = False) -> DataFrame:
         *RECORD_ID, "timestamp", "value", *flat,
         empty.alias("is_empty"),
         (~empty & is_object(text, msg)).alias("is_object"),
-        is_malformed(text, msg).alias("is_corrupt"),
+        is_corrupt(text, msg).alias("is_corrupt"),
         n_obs.alias("n_observations"),
         first.isNull().alias("no_observation"),
         first.getField("stationID").alias("station_id"),

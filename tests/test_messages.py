@@ -221,3 +221,19 @@ def test_split_records_fills_both_tables_from_one_parse(spark, odd_dir, tmp_path
     assert flat.exceptAll(clean).count() == 0 and clean.exceptAll(flat).count() == 0
     plan = M.split_records(recs)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_objects_in_text_fields_are_wrong_kind(spark):
+    # Made-up payloads: containers where text belongs, and text that only looks like one.
+    values = [b'{"observations": [{"stationID": {"id": 1}, "epoch": 5, "uv": [1]}], "city": "C"}',
+              b'{"observations": [{"stationID": "{not json", "epoch": 6}], "city": ["x"]}',
+              b'{"observations": [{"stationID": "S"}, {"country": {"c": 1}}], "city": "{\\"a\\": 1}"}']
+    recs = records_frame(spark, values)
+    flat = {r.offset: r for r in M.flat_observations(recs).collect()}
+    assert flat[0].station_id is None and flat[0].uv is None and flat[0].epoch == 5 and flat[0].city == "C"
+    assert flat[1].station_id == "{not json" and flat[1].city is None
+    assert flat[2].station_id == "S" and flat[2].city == '{"a": 1}'
+    corrupt = {r.offset: r.is_corrupt for r in M.parse_messages(recs).collect()}
+    assert corrupt == {0: True, 1: True, 2: True}
+    plain = records_frame(spark, [b'{"observations": [{"stationID": "{x"}], "city": "[y"}'])
+    assert M.parse_messages(plain).first().is_corrupt is False
