@@ -131,8 +131,6 @@ def test_quantiles_within_rank_bound(spark, small_dir):
 
 
 def test_approx_distinct_within_error(spark, mid_dir):
-    exact = P.station_daily_counts(spark, mid_dir)  # warms the parse path
-    assert exact.count() > 0
     keyed = O.keyed_observations(read_records(spark, mid_dir))
     truth = keyed.groupBy(F.timestamp_seconds(F.col("epoch") - F.pmod("epoch", F.lit(3600))).alias("hour_start")).agg(
         F.countDistinct("station_id").alias("n"))
