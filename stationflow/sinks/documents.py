@@ -12,18 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 DOCUMENT_FORMAT = "mongodb"
 
 
-def write_documents(df: DataFrame, mode: str = "append", **options: str) -> None:
-    """Write rows as documents; nested structs and arrays stay nested."""
-    df.write.format(DOCUMENT_FORMAT).mode(mode).options(**options).save()
+def write_documents(df: DataFrame, mode: str = "append", fmt: str = DOCUMENT_FORMAT,
+                    **options: str) -> None:
+    """Write rows as documents; nested structs and arrays stay nested.
+
+    ``fmt`` names the data source; any source that keeps nesting (JSON
+    files, for one) can stand in for the document store.
+    """
+    df.write.format(fmt).mode(mode).options(**options).save()
 
 
 def stream_to_documents(df: DataFrame, checkpoint: str, trigger: dict | None = None,
-                        **options: str) -> StreamingQuery:
+                        fmt: str = DOCUMENT_FORMAT, **options: str) -> StreamingQuery:
     """Append each micro-batch to a collection through ``foreachBatch``.
 
     A retried batch may be written twice (at-least-once).
     """
-    writer = (df.writeStream.foreachBatch(lambda batch, _: write_documents(batch, **options))
+    writer = (df.writeStream.foreachBatch(lambda batch, _: write_documents(batch, fmt=fmt, **options))
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
