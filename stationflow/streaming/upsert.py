@@ -52,6 +52,10 @@ def latest_conditions(records: DataFrame, table: ChangeLogTable, checkpoint: str
     flat = flatten_records(records, keep=tuple(_ARRIVAL),
                            columns=[c for c in LATEST_COLUMNS if c != "timestamp"])
     rows = flat.where(F.col("station_id").isNotNull() & F.col("epoch").isNotNull())
-    writer = (rows.writeStream.foreachBatch(lambda df, bid: table.append(newest_per_station(df), bid))
+    def handle(df: DataFrame, batch_id: int) -> None:
+        if not df.isEmpty():
+            table.append(newest_per_station(df), batch_id)
+
+    writer = (rows.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint).queryName("latest_conditions"))
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
