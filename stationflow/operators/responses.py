@@ -42,19 +42,31 @@ def successful_responses(replies: DataFrame) -> DataFrame:
 def attach_address(successful: DataFrame) -> DataFrame:
     """The reply body with member ``city`` set to the polled address.
 
-    The body's members are read generically, so members outside the
-    observation schema survive; ``city`` is added or replaced (JSON null
-    for a NULL address).  Polls are tagged row by row, never by a join on
-    station id, so an id polled under two addresses gives two messages.
-    A body that repeats a member name fails under Spark's default
-    ``spark.sql.mapKeyDedupPolicy``; set it to ``LAST_WIN`` to keep the last.
+    Polls are tagged row by row, never by a join on station id, so an id
+    polled under two addresses gives two messages.  A body without a
+    ``city`` member (the usual case) gets one spliced in before its closing
+    brace, so every other member keeps its exact text.  A body that has one
+    is rebuilt with its members read generically and ``city`` replaced; if
+    its member names repeat, the new ``city`` is appended last, which JSON
+    readers take as the member's value.  A NULL address gives JSON null.
     """
-    members = F.from_json(F.col("body"), "map<string,variant>")
-    city = F.from_json(F.to_json(F.create_map(F.lit("city"), F.col("address"))),
-                       "map<string,variant>")
-    merged = F.map_concat(F.map_filter(members, lambda k, v: k != F.lit("city")), city)
+    body = F.col("body")
+    keys = F.json_object_keys(body)
+    city_json = F.to_json(F.array(F.col("address")))
+    value = F.substring(city_json, F.lit(2), F.length(city_json) - F.lit(2))
+    # JSON white space after the closing brace.
+    trimmed = F.rtrim(body, F.lit(" \t\r\n"))
+    head = F.substring(trimmed, F.lit(1), F.length(trimmed) - F.lit(1))
+    member = F.concat(F.lit('"city": '), value)
+    spliced = F.when(F.size(keys) == 0, F.concat(F.lit("{"), member, F.lit("}"))).otherwise(
+        F.concat(head, F.lit(", "), member, F.lit("}")))
+    repeated = F.size(keys) != F.size(F.array_distinct(keys))
+    members = F.from_json(body, "map<string,variant>")
+    city = F.from_json(F.to_json(F.create_map(F.lit("city"), F.col("address"))), "map<string,variant>")
+    rebuilt = F.to_json(F.map_concat(F.map_filter(members, lambda k, v: k != F.lit("city")), city))
+    message = F.when(F.array_contains(keys, "city") & ~repeated, rebuilt).otherwise(spliced)
     return successful.select("request_id", "station_id", F.col("address").alias("city"),
-                             F.to_json(merged).alias("message"))
+                             message.alias("message"))
 
 
 def latest_reports(successful: DataFrame) -> DataFrame:
