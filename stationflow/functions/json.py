@@ -36,10 +36,24 @@ def is_malformed(text: Column, parsed: Column) -> Column:
     return F.when(empty, F.lit(False)).otherwise(bad)
 
 
+#: White space JSON allows between tokens.
+JSON_WHITE = " \t\r\n"
+
+
+def ends_like_object(text: Column) -> Column:
+    """True when the text's last non-blank character closes an object.
+
+    Spark's JSON reader stops after the first value, so text such as
+    ``{...} trailing`` would otherwise pass for an object; this cheap test
+    rejects it (a second object glued on, ``{...}{...}``, still passes).
+    """
+    return F.endswith(F.rtrim(text, F.lit(JSON_WHITE)), F.lit("}"))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object (never NULL).
 
     Listing the top-level keys walks the document without building values;
     it gives NULL for malformed text and for any value that is not an object.
     """
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & ends_like_object(text), F.lit(False))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationflow.functions.convert import date_prefix
-from stationflow.functions.json import is_malformed, parse_json, utf8_text
+from stationflow.functions.json import ends_like_object, is_malformed, parse_json, utf8_text
 from stationflow.schemas import CORRUPT_COLUMN, IMPERIAL, MESSAGE_WITH_CORRUPT, OBSERVATION, RECORD_ID
 
 TEXT = "value_text"
@@ -97,6 +97,9 @@ def with_message(records: DataFrame, keep_value: bool = False,
         struct = parse_json(F.col(TEXT), schema)
     else:
         struct = F.from_json(F.col(TEXT), schema)
+    # Text with more after its first object is no message; the reader would
+    # otherwise return that first object.
+    struct = F.when(ends_like_object(F.col(TEXT)), struct)
     return decoded.select("*", F.explode(F.array(struct)).alias(MESSAGE))
 
 

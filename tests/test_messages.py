@@ -237,3 +237,12 @@ def test_objects_in_text_fields_are_wrong_kind(spark):
     assert corrupt == {0: True, 1: True, 2: True}
     plain = records_frame(spark, [b'{"observations": [{"stationID": "{x"}], "city": "[y"}'])
     assert M.parse_messages(plain).first().is_corrupt is False
+
+
+def test_text_after_an_object_is_not_a_message(spark):
+    # Made-up payloads with trailing text.
+    recs = records_frame(spark, [b'{"observations": [{"stationID": "S"}]} tail',
+                                 b'{"observations": [{"stationID": "S"}]}\r\n  '])
+    flags = {r.offset: r.is_corrupt for r in M.parse_messages(recs).collect()}
+    flat = {r.offset: r.station_id for r in M.flat_observations(recs).collect()}
+    assert flags == {0: True, 1: False} and flat == {0: None, 1: "S"}
