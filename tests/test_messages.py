@@ -246,3 +246,11 @@ def test_text_after_an_object_is_not_a_message(spark):
     flags = {r.offset: r.is_corrupt for r in M.parse_messages(recs).collect()}
     flat = {r.offset: r.station_id for r in M.flat_observations(recs).collect()}
     assert flags == {0: True, 1: False} and flat == {0: None, 1: "S"}
+
+
+def test_decode_replaces_invalid_utf8_like_a_plain_decode(spark, odd_dir):
+    rows = pq.read_table(os.path.join(odd_dir, "weather_messages.parquet")).to_pylist()
+    expected = {(r["topic"], r["partition"], r["offset"]):
+                (None if r["value"] is None else r["value"].decode("utf-8", "replace")) for r in rows}
+    got = {(r.topic, r.partition, r.offset): r.value_text for r in P.decode_messages(spark, odd_dir).collect()}
+    assert got == expected
