@@ -56,3 +56,26 @@ def country_station_coverage(obs: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_catalog"),
         F.count("n").alias("n_reporting"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_obs"))
+
+
+def neighbor_temperature_disagreement(obs: DataFrame, neighbors: DataFrame,
+                                      max_diff_f: float = 10.0) -> DataFrame:
+    """Neighbouring stations whose mean temperatures in the same UTC hour
+    differ by more than ``max_diff_f`` degrees Fahrenheit.
+
+    Stations a few kilometres apart should read alike; a large gap in the
+    same hour points at a miscalibrated or misplaced station.  Each station
+    is first reduced to one row per hour, so the pair joins grow with pairs
+    times hours, not with observations.
+    """
+    from stationflow.functions.convert import utc_hour
+
+    valid = obs.where(F.col("temp").isNotNull() & ~F.isnan("temp"))
+    hourly = valid.groupBy("station_id", utc_hour(F.col("epoch")).alias("hour_start")).agg(
+        F.avg(F.col("temp").cast("double")).alias("mean_temp"))
+    a = hourly.select(F.col("station_id").alias("station_a"), "hour_start", F.col("mean_temp").alias("temp_a"))
+    b = hourly.select(F.col("station_id").alias("station_b"), "hour_start", F.col("mean_temp").alias("temp_b"))
+    joined = neighbors.join(a, "station_a").join(b, ["station_b", "hour_start"])
+    out = joined.withColumn("diff", F.abs(F.col("temp_a") - F.col("temp_b")))
+    return out.where(F.col("diff") > max_diff_f).select(
+        "station_a", "station_b", "distance_km", "hour_start", "temp_a", "temp_b", "diff")

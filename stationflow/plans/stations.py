@@ -107,3 +107,12 @@ def fetch_observations_live(spark: SparkSession, data_dir: str) -> DataFrame:
     url = spark.conf.get("stationflow.observations.url", None)
     key = spark.conf.get("stationflow.observations.key", None)
     return fetch_observations(_catalog(spark, data_dir), url, key)
+
+
+def neighbor_temperature_disagreement(spark: SparkSession, data_dir: str,
+                                      max_diff_f: float = 10.0) -> DataFrame:
+    """Neighbouring stations (within 5 km) whose same-hour mean temperatures
+    differ by more than ``max_diff_f`` °F."""
+    catalog = _catalog(spark, data_dir)
+    obs = dedupe_observations(read_records(spark, data_dir))
+    return coverage.neighbor_temperature_disagreement(obs, ST.station_neighbors(catalog), max_diff_f)

@@ -96,3 +96,16 @@ def test_station_daily_summary(spark, odd_dir):
         assert g.min_temp == (min(temps) if temps else None)
         assert g.max_gust == (max(clean([f["wind_gust"] for f in fs])) if clean([f["wind_gust"] for f in fs]) else None)
         assert abs(g.fail_share - sum(1 for f in fs if f["qc_status"] == -1) / len(fs)) < 1e-12
+
+
+def test_neighbor_disagreement_on_made_up_hours(spark):
+    from stationflow.operators.coverage import neighbor_temperature_disagreement
+    # Made-up observations: A and B are neighbours; C has no neighbour.
+    obs = spark.createDataFrame(
+        [("A", 3600, 50.0), ("A", 3700, 52.0), ("B", 3650, 70.0), ("A", 7200, 60.0), ("B", 7300, 62.0),
+         ("C", 3600, 99.0), ("B", 10800, float("nan"))],
+        "station_id string, epoch long, temp float")
+    pairs = spark.createDataFrame([("A", "B", 1.2)], "station_a string, station_b string, distance_km double")
+    got = [(r.station_a, r.station_b, r.hour_start.hour, r.temp_a, r.temp_b, r.diff)
+           for r in neighbor_temperature_disagreement(obs, pairs).collect()]
+    assert got == [("A", "B", 1, 51.0, 70.0, 19.0)]
