@@ -104,3 +104,18 @@ def test_keyed_tables_agree_with_batch_across_interleaved_batches(spark, small_d
     assert _same_multiset(got, counts)
     top = obs.groupBy("station_id").agg(F.max("epoch").alias("epoch"))
     assert _same_multiset(upsert.current_conditions(spark, latest).select("station_id", "epoch"), top)
+
+
+def test_run_stream_drains_and_resumes(spark, small_dir, tmp_path):
+    from stationflow.streaming.runner import run_stream
+
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def writer():
+        records = read_recorded_stream(spark, os.path.join(small_dir, "weather_messages.parquet"), ["wind"])
+        return records.select("topic", "partition", "offset").writeStream.format("parquet")
+
+    run_stream(writer(), ckpt, {"availableNow": True}, path=out)
+    run_stream(writer(), ckpt, {"availableNow": True}, path=out)
+    n = spark.read.parquet(os.path.join(small_dir, "weather_messages.parquet")).where("topic = 'wind'").count()
+    assert spark.read.parquet(out).count() == n
