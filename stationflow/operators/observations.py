@@ -84,16 +84,25 @@ def daily_wind_peaks(obs: DataFrame) -> DataFrame:
 
 def country_hourly_rollup(obs: DataFrame) -> DataFrame:
     """Counts and mean temperature by (country, UTC hour), by country and
-    overall; ``level`` is 2, 1 or 0 for the three groupings."""
+    overall; ``level`` is 2, 1 or 0 for the three groupings.
+
+    Rows are first reduced to one per (country, hour, station), so the
+    grouping-set expansion and the distinct station count work on that
+    much smaller frame instead of on every observation.
+    """
     rows = obs.select("country", utc_hour(F.col("epoch")).alias("hour_start"),
-                      "station_id", valued("temp").alias("temp"))
-    out = rows.rollup("country", "hour_start").agg(
+                      "station_id", valued("temp").cast("double").alias("temp"))
+    per_station = rows.groupBy("country", "hour_start", "station_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("temp").alias("t_sum"), F.count("temp").alias("t_n"))
+    out = per_station.rollup("country", "hour_start").agg(
         F.grouping_id().alias("gid"),
-        F.count(F.lit(1)).alias("n_obs"),
+        F.sum("n").alias("n_obs"),
         F.countDistinct("station_id").alias("n_stations"),
-        F.avg(F.col("temp").cast("double")).alias("avg_temp"))
+        F.sum("t_sum").alias("t_sum"), F.sum("t_n").alias("t_n"))
     level = (F.lit(2) - F.col("gid").bitwiseAND(1) - F.shiftright(F.col("gid"), 1)).cast("int")
-    return out.select(level.alias("level"), "country", "hour_start", "n_obs", "n_stations", "avg_temp")
+    avg_temp = F.when(F.col("t_n") > 0, F.col("t_sum") / F.col("t_n"))
+    return out.select(level.alias("level"), "country", "hour_start", F.col("n_obs").cast("long"),
+                      "n_stations", avg_temp.alias("avg_temp"))
 
 
 def approx_distinct_stations_hourly(keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
