@@ -1,8 +1,9 @@
 """End-to-end jobs against the live services.
 
 Service calls are side effects: each job writes the raw replies once to
-``work_path`` and derives everything else from that written table, so a
-recomputation or a task retry downstream never calls the service again.
+``work_path`` (a new folder for each run) and derives everything else from
+that written table, so a recomputation or a task retry downstream never
+calls the service again.
 The recorded-reply jobs in ``stationflow.plans`` run the same operators
 over recordings of these replies.
 """
@@ -24,22 +25,25 @@ from stationflow.sources.services import HttpTransport, fetch_observations, sear
 def _materialise(spark: SparkSession, replies: DataFrame, path: str, salt: str = "") -> DataFrame:
     """Write replies once with a request id and read them back."""
     rid = F.xxhash64(F.lit(salt), *[F.col(c) for c in replies.columns])
-    replies.withColumn("request_id", rid).write.mode("overwrite").parquet(path)
+    replies.withColumn("request_id", rid).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def discover_stations(spark: SparkSession, names: DataFrame, url: str, catalog_path: str,
                       failure_log: str, work_path: str, api_key: str | None = None,
-                      transport: HttpTransport | None = None) -> DataFrame:
+                      transport: HttpTransport | None = None,
+                      catalog_mode: str = "errorifexists") -> DataFrame:
     """Place names ``(line_no, name)`` to a station catalog of exact matches.
 
-    The catalog CSV is overwritten; names whose search raised are appended
-    to the failure log for a later retry.  Returns the catalog as written.
+    The catalog CSV is written to ``catalog_path`` (pass
+    ``catalog_mode="overwrite"`` to replace an earlier catalog there); names
+    whose search raised are appended to the failure log for a later retry.
+    Returns the catalog as written.
     """
     searches = _materialise(spark, search_locations(names, url, api_key, transport),
                             os.path.join(work_path, "search_replies"))
     catalog = R.exact_city_matches(R.search_candidates(searches)).select(*CATALOG_COLUMNS)
-    write_stations(catalog, catalog_path)
+    write_stations(catalog, catalog_path, catalog_mode)
     append_lines(R.failed_lookups(searches), "name", failure_log)
     return read_stations(spark, catalog_path)
 

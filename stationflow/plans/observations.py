@@ -188,7 +188,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, path: str | None
     from stationflow.session import new_work_dir
 
     path = path or new_work_dir(spark, "checked-records")
-    M.split_records(_records(spark, data_dir)).write.mode("overwrite").partitionBy("kind").parquet(path)
+    M.split_records(_records(spark, data_dir)).write.partitionBy("kind").parquet(path)
     written = spark.read.parquet(path)
     return written.where(F.col("kind") == M.QUARANTINE).select(*ID, "timestamp", "reason", "value")
 
