@@ -19,6 +19,7 @@ from stationflow.operators import responses as R
 from stationflow.schemas import CATALOG_COLUMNS
 from stationflow.sinks.files import append_archive, append_lines, write_stations
 from stationflow.sources.files import read_stations
+from stationflow.sinks.tables import TableSink
 from stationflow.sources.services import HttpTransport, fetch_observations, search_locations
 
 
@@ -77,3 +78,32 @@ def current_conditions(spark: SparkSession, names: DataFrame, search_url: str, o
     out = matches.join(latest, "pwsId", "left")
     return out.select("request_id", "position", "query", "pwsId", "address", "requested_at",
                       "obs_time_utc", "temp", "humidity", "wind_speed")
+
+
+def load_stations(spark: SparkSession, csv_path: str, sink: TableSink, compat: bool = False) -> DataFrame:
+    """Load a catalog CSV into the station table.
+
+    Typed by default; ``compat`` loads the legacy way, eight text columns
+    with the header line kept as a data row.  Returns the rows loaded.
+    """
+    from stationflow.sources.files import read_csv_raw
+
+    rows = read_csv_raw(spark, csv_path) if compat else read_stations(spark, csv_path)
+    sink.write(rows)
+    return rows
+
+
+def backfill(spark: SparkSession, archive_path: str, topics: list[str], servers: str | None = None) -> DataFrame:
+    """Every message archived under ``archive_path`` as one unkeyed record per
+    topic; published in bulk when ``servers`` names a broker."""
+    from stationflow.operators.archive import archived_messages
+    from stationflow.sources.files import read_archive_files
+
+    messages = archived_messages(read_archive_files(spark, archive_path))
+    records = messages.select(F.explode(F.array(*[F.lit(t) for t in topics])).alias("topic"),
+                              F.col("value_text").alias("value"))
+    if servers:
+        from stationflow.sinks.broker import publish
+
+        publish(records, servers)
+    return records

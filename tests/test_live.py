@@ -95,3 +95,27 @@ def _object(text):
         return isinstance(json.loads(text), dict)
     except (TypeError, ValueError):
         return False
+
+
+def test_load_and_backfill_jobs(spark, small_dir, tmp_path):
+    from stationflow.operators.archive import split_json_values
+    from stationflow.sinks.files import write_stations
+    from stationflow.sinks.tables import TableSink
+
+    catalog = spark.read.parquet(os.path.join(small_dir, "station_catalog.parquet"))
+    write_stations(catalog, str(tmp_path / "csv"))
+    sink = TableSink("station_sample", path=str(tmp_path / "table"))
+    jobs.load_stations(spark, str(tmp_path / "csv"), sink)
+    assert sink.read(spark).count() == catalog.count()
+    raw = TableSink("station_sample", path=str(tmp_path / "raw"))
+    jobs.load_stations(spark, str(tmp_path / "csv"), raw, compat=True)
+    assert raw.read(spark).count() == catalog.count() + 1
+
+    archive = tmp_path / "archive"
+    archive.mkdir()
+    files = pq.read_table(os.path.join(small_dir, "archive_files.parquet")).to_pylist()
+    for i, f in enumerate(files):
+        (archive / f"part-{i}.json").write_text(f["content"], encoding="utf-8")
+    records = jobs.backfill(spark, str(archive), ["temperature", "wind"])
+    objects = sum(1 for f in files for _, t in split_json_values(f["content"]) if t and t.startswith("{"))
+    assert records.count() == 2 * objects
