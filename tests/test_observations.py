@@ -137,3 +137,18 @@ def test_approx_distinct_within_error(spark, mid_dir):
     est = P.approx_distinct_stations_hourly(spark, mid_dir)
     rows = truth.join(est, "hour_start", "full").collect()
     assert all(abs(r.n_stations - r.n) <= 0.05 * r.n + 1 for r in rows)
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, small_dir, tmp_path):
+    jobs = ["country_hourly_rollup", "daily_wind_peaks", "station_daily_counts", "arrival_delay_stats",
+            "flat_observations"]
+    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    try:
+        for name in jobs:
+            getattr(P, name)(spark, small_dir).write.parquet(str(tmp_path / name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name in jobs:
+        other = spark.read.parquet(str(tmp_path / name))
+        here = getattr(P, name)(spark, small_dir)
+        assert here.exceptAll(other).count() == 0 and other.exceptAll(here).count() == 0, name
