@@ -1,0 +1,48 @@
+import json
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from stationflow.operators.archive import split_json_values
+
+scalars = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6),
+                    st.floats(allow_nan=False, allow_infinity=False), st.text(max_size=8))
+values = st.recursive(scalars, lambda inner: st.one_of(
+    st.lists(inner, max_size=3), st.dictionaries(st.text(max_size=5), inner, max_size=3)), max_leaves=8)
+white = st.sampled_from(["", " ", "\n", "\r\n", "\t", "  \n"])
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(values, max_size=6), st.lists(white, min_size=7, max_size=7), st.integers(0, 4))
+def test_sequences_split_into_their_values(items, gaps, indent):
+    texts = [json.dumps(v, indent=indent or None) for v in items]
+    joined = gaps[0] + "".join(t + g for t, g in zip(texts, gaps[1:]))
+    out = split_json_values(joined)
+    # Text opening with "[" is read as one array, not a sequence; and
+    # back-to-back scalars can fuse (1 then 2 reads as 12), so compare only
+    # when every value is delimited by itself or by white space.
+    if texts and texts[0].startswith("["):
+        return
+    if all(t[:1] in "{[\"" or g for t, g in zip(texts, gaps[1:])):
+        assert [json.loads(t) for _, t in out] == items
+        assert [p for p, _ in out] == list(range(len(items)))
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(values, max_size=6), st.integers(0, 4))
+def test_arrays_split_into_elements(items, indent):
+    text = json.dumps(items, indent=indent or None)
+    out = split_json_values(text)
+    assert [json.loads(t) for _, t in out] == items
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.dictionaries(st.text(max_size=4), scalars, min_size=1, max_size=3), min_size=1, max_size=4),
+       st.integers(1, 5))
+def test_truncated_tail_gives_one_empty_row(items, cut):
+    text = "\n".join(json.dumps(v) for v in items)
+    truncated = text[:-cut] if len(json.dumps(items[-1])) > cut else text
+    out = split_json_values(truncated)
+    complete = [p for p, t in out if t is not None]
+    assert complete == list(range(len(complete)))
+    assert all(t is not None for _, t in out[:-1])
