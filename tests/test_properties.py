@@ -46,3 +46,19 @@ def test_truncated_tail_gives_one_empty_row(items, cut):
     complete = [p for p, t in out if t is not None]
     assert complete == list(range(len(complete)))
     assert all(t is not None for _, t in out[:-1])
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 20_000)), min_size=1, max_size=40),
+       st.sampled_from([50, 300, 1000]), st.sampled_from([97, 1000, 86_400]))
+def test_two_level_runs_match_a_sequential_scan(spark, rows, gap, bucket):
+    from stationflow.operators.timeline import gap_segments
+    from tests.plain import runs
+
+    distinct = sorted(set(rows))
+    df = spark.createDataFrame(distinct, "station_id string, epoch long")
+    got = sorted((r.station_id, r.run_start, r.run_end, r.n_obs)
+                 for r in gap_segments(df, gap, bucket_s=bucket).collect())
+    expected = sorted((k, *run) for k in {k for k, _ in distinct}
+                      for run in runs([t for s, t in distinct if s == k], gap))
+    assert got == expected
