@@ -62,3 +62,20 @@ def test_two_level_runs_match_a_sequential_scan(spark, rows, gap, bucket):
     expected = sorted((k, *run) for k in {k for k, _ in distinct}
                       for run in runs([t for s, t in distinct if s == k], gap))
     assert got == expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.floats(width=32, min_value=-150, max_value=250), min_size=1, max_size=60))
+def test_celsius_rounds_like_decimal_half_up(spark, temps):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pyspark.sql import functions as F
+
+    from stationflow.functions.convert import fahrenheit_to_celsius
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(temps)], "i int, t float")
+    got = {r.i: r.c for r in df.select("i", fahrenheit_to_celsius(F.col("t")).alias("c")).collect()}
+    for i, t in enumerate(temps):
+        c = (float(t) - 32.0) * 5.0 / 9.0
+        expected = float(Decimal(repr(c)).quantize(Decimal(1), rounding=ROUND_HALF_UP)) + 0.0
+        assert got[i] == expected, (t, got[i], expected)
