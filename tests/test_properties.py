@@ -79,3 +79,34 @@ def test_celsius_rounds_like_decimal_half_up(spark, temps):
         c = (float(t) - 32.0) * 5.0 / 9.0
         expected = float(Decimal(repr(c)).quantize(Decimal(1), rounding=ROUND_HALF_UP)) + 0.0
         assert got[i] == expected, (t, got[i], expected)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.floats(-89.9, 89.9), st.floats(-179.9, 179.9)), min_size=1, max_size=4),
+       st.lists(st.tuples(st.integers(0, 3), st.floats(-0.06, 0.06), st.floats(-0.06, 0.06)),
+                min_size=2, max_size=25))
+def test_neighbors_match_all_pairs(spark, centres, offsets):
+    import math
+
+    from stationflow.operators.stations import station_neighbors
+
+    # Made-up stations scattered around a few centres, some across the date line.
+    pts = []
+    for i, (c, dlat, dlon) in enumerate(offsets):
+        lat, lon = centres[c % len(centres)]
+        lon = ((lon + dlon + 180.0) % 360.0) - 180.0
+        pts.append((f"S{i:02d}", lon, max(-90.0, min(90.0, lat + dlat))))
+    cat = spark.createDataFrame([(p, lo, la, None, None, None, None, None) for p, lo, la in pts],
+                                "pwsId string, longitude double, latitude double, countryCode string, "
+                                "country string, locId string, address string, city string")
+
+    def dist(a, b):
+        p1, p2 = math.radians(a[2]), math.radians(b[2])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(min(1.0, h)))
+
+    expected = {(a[0], b[0]) for a in pts for b in pts if a[0] < b[0] and dist(a, b) <= 5.0}
+    got = {(r.station_a, r.station_b) for r in station_neighbors(cat).collect()}
+    # Pairs within a hair of the limit may fall either way in floating point.
+    edge = {(a[0], b[0]) for a in pts for b in pts if a[0] < b[0] and abs(dist(a, b) - 5.0) < 1e-9}
+    assert got - edge == expected - edge
