@@ -110,3 +110,42 @@ def test_neighbors_match_all_pairs(spark, centres, offsets):
     # Pairs within a hair of the limit may fall either way in floating point.
     edge = {(a[0], b[0]) for a in pts for b in pts if a[0] < b[0] and abs(dist(a, b) - 5.0) < 1e-9}
     assert got - edge == expected - edge
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 14), st.one_of(st.none(), st.integers(0, 6)),
+                          st.one_of(st.none(), st.integers(0, 6))), min_size=1, max_size=30))
+def test_identity_groups_match_union_find(spark, rows):
+    from stationflow.operators.stations import station_identity_groups
+
+    # Made-up catalog rows: (id, address number, location number).
+    data = [(f"S{i:02d}", None, None, None, None, None if l is None else f"L{l}",
+             None if a is None else f"A{a}", None) for i, a, l in rows]
+    cat = spark.createDataFrame(data, "pwsId string, longitude double, latitude double, countryCode string, "
+                                      "country string, locId string, address string, city string")
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for key in (6, 5):
+        first = {}
+        for r in data:
+            find(r[0])
+            v = r[key]
+            if v is None:
+                continue
+            if v in first:
+                a, b = find(first[v]), find(r[0])
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                first[v] = r[0]
+    groups = {}
+    for x in parent:
+        groups.setdefault(find(x), []).append(x)
+    expected = {x: (min(g), len(g)) for g in groups.values() for x in g}
+    got = {r.pwsId: (r.group_id, r.group_size) for r in station_identity_groups(spark, cat).collect()}
+    assert got == expected
