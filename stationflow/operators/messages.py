@@ -178,30 +178,33 @@ def flat_columns(message: str = MESSAGE, compat: bool = False,
     read from a parsed message.
 
     ``compat`` reproduces the legacy tables, in which heat index and dew
-    point are copies of the temperature.
+    point are copies of the temperature.  A text field holding an object or
+    array keeps the JSON reader's text of it here (the record checks flag
+    it); testing for that in this hot projection would add a variant parse
+    that slows every record.
     """
     names = [c for c in WIDE_COLUMNS if columns is None or c in columns]
     o = first_observation(message)
     imp = o.getField("imperial")
     temp = imp.getField("temp")
     exprs = {
-        "station_id": text_member(o.getField("stationID"), "$.observations[0].stationID"),
-        "obs_time_utc": date_prefix(text_member(o.getField("obsTimeUtc"), "$.observations[0].obsTimeUtc")),
-        "obs_time_local": text_member(o.getField("obsTimeLocal"), "$.observations[0].obsTimeLocal"),
-        "neighborhood": text_member(o.getField("neighborhood"), "$.observations[0].neighborhood"),
-        "software_type": text_member(o.getField("softwareType"), "$.observations[0].softwareType"),
-        "solar_radiation": text_member(o.getField("solarRadiation"), "$.observations[0].solarRadiation"),
+        "station_id": o.getField("stationID"),
+        "obs_time_utc": date_prefix(o.getField("obsTimeUtc")),
+        "obs_time_local": o.getField("obsTimeLocal"),
+        "neighborhood": o.getField("neighborhood"),
+        "software_type": o.getField("softwareType"),
+        "solar_radiation": o.getField("solarRadiation"),
         "lon": o.getField("lon"),
-        "realtime_frequency": text_member(o.getField("realtimeFrequency"), "$.observations[0].realtimeFrequency"),
+        "realtime_frequency": o.getField("realtimeFrequency"),
         "epoch": o.getField("epoch"),
         "lat": o.getField("lat"),
-        "uv": text_member(o.getField("uv"), "$.observations[0].uv"),
+        "uv": o.getField("uv"),
         "windir": F.coalesce(o.getField("windir"), o.getField("winddir")),
         "humidity": o.getField("humidity"),
         "qc_status": o.getField("qcStatus"),
         "temp": temp,
         "heat_index": temp if compat else imp.getField("heatIndex"),
-        "city": text_member(F.col(f"{message}.city"), "$.city"),
+        "city": F.col(f"{message}.city"),
         "dewpt": temp if compat else imp.getField("dewpt"),
         "wind_chill": imp.getField("windChill"),
         "wind_speed": imp.getField("windSpeed"),
@@ -210,7 +213,7 @@ def flat_columns(message: str = MESSAGE, compat: bool = False,
         "precip_rate": imp.getField("precipRate"),
         "precip_total": imp.getField("precipTotal"),
         "elev": imp.getField("elev"),
-        "country": text_member(o.getField("country"), "$.observations[0].country"),
+        "country": o.getField("country"),
     }
     return [exprs[name].alias(name) for name in names]
 
