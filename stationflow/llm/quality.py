@@ -30,7 +30,7 @@ class Rule:
 
 #: Lenient bounds: they catch broken text, not unusual text.
 RULES = (
-    Rule("symbols", lambda c: c("n_symbols") * 10 > c("word_chars")),
+    Rule("symbols", lambda c: c("n_symbols") * 20 > c("word_chars")),
     Rule("repeated_lines", lambda c: c("n_dup_lines") * 2 > F.size(F.split(c("text"), "\n"))),
     Rule("long_words", lambda c: c("word_chars") > 25 * c("n_words")),
     Rule("few_letters", lambda c: 2 * F.length(F.regexp_replace(c("text"), r"[^\p{L}\p{M}]+", "")) < c("word_chars")),
