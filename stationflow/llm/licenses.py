@@ -37,7 +37,7 @@ STATEMENTS = {
 #: Only lines with one of these say anything about a licence.
 ANCHOR = r"(?i)licen[cs]|spdx|permission is hereby"
 _TERM = "[a-z0-9][a-z0-9.+-]*[a-z0-9]|[a-z0-9]"
-LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
+LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.-][a-z0-9]+)*$"
 
 
 def _terms(text: Column) -> Column:
