@@ -179,7 +179,9 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", rows: int =
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [r for t in batch["text"] for r in labelled_runs(t)]
-            yield pd.DataFrame({"x": [x.ravel().tolist() for x, _ in found], "y": [y.tolist() for _, y in found]})
+            # The type matters when a batch has no runs.
+            yield pd.DataFrame({"x": [x.ravel().tolist() for x, _ in found], "y": [y.tolist() for _, y in found]},
+                               dtype=object)
 
     got = sample.mapInPandas(find, "x array<double>, y array<long>").orderBy(F.xxhash64("x", "y")).limit(runs).collect()
     if not got:
