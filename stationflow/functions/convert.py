@@ -29,12 +29,23 @@ def event_date(local_time: Column) -> Column:
 
 
 def date_prefix(text: Column) -> Column:
-    """The calendar date in the first ten characters, NULL when not a date."""
-    return F.substring(text, 1, 10).try_cast("date")
+    """The calendar date in the first ten characters, NULL when not a date.
+
+    The characters must read YYYY-MM-DD; a cast alone takes "2024" too.
+    """
+    day = F.substring(text, 1, 10)
+    return F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), day.try_cast("date"))
+
+
+#: Unix times of the years 1 to 9999, which timestamps and dates can hold.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def _floor_multiple(seconds: Column, step: int) -> Column:
-    return seconds - F.pmod(seconds, F.lit(step))
+    """``seconds`` rounded down; NULL for times, such as ones in microseconds,
+    that no date can hold."""
+    known = F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds)
+    return known - F.pmod(known, F.lit(step))
 
 
 def utc_hour(epoch: Column) -> Column:
@@ -49,5 +60,4 @@ def utc_date(epoch: Column) -> Column:
 
 def seconds_between(later: Column, epoch: Column) -> Column:
     """Whole seconds from a unix time to a timestamp, rounded down."""
-    micros = F.unix_micros(later) - epoch * F.lit(1_000_000)
-    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
+    return F.try_subtract(F.unix_seconds(later), epoch)

@@ -44,16 +44,37 @@ def ends_like_object(text: Column) -> Column:
     """True when the text's last non-blank character closes an object.
 
     Spark's JSON reader stops after the first value, so text such as
-    ``{...} trailing`` would otherwise pass for an object; this cheap test
-    rejects it (a second object glued on, ``{...}{...}``, still passes).
+    ``{...} trailing`` would otherwise pass for an object.
     """
     return F.endswith(F.rtrim(text, F.lit(JSON_WHITE)), F.lit("}"))
 
 
+def is_one_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value, with nothing behind it.
+
+    As an array's only element it gives length one, and as a member's value
+    it leaves the object around it well formed; glued values and stray
+    closing brackets fail at least one of the two.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole = F.json_object_keys(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(alone & whole, F.lit(False))
+
+
+def is_unglued(text: Column) -> Column:
+    """``ends_like_object`` and no second object or brace behind the first.
+
+    The strict look at the whole text runs only where a closing brace is
+    followed by an opening one, or two braces end the text.
+    """
+    suspicious = text.rlike(r"\}\s*(\{|\}\s*$)")
+    return F.when(~ends_like_object(text), F.lit(False)).when(suspicious, is_one_value(text)).otherwise(F.lit(True))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object (never NULL).
 
     Listing the top-level keys walks the document without building values;
     it gives NULL for malformed text and for any value that is not an object.
     """
-    return F.coalesce(F.json_object_keys(text).isNotNull() & ends_like_object(text), F.lit(False))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & ends_like_object(text) & is_one_value(text), F.lit(False))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationflow.functions.convert import date_prefix
-from stationflow.functions.json import ends_like_object, is_malformed, parse_json, utf8_text
+from stationflow.functions.json import is_unglued, is_malformed, parse_json, utf8_text
 from stationflow.schemas import CORRUPT_COLUMN, IMPERIAL, MESSAGE_WITH_CORRUPT, OBSERVATION, RECORD_ID
 
 TEXT = "value_text"
@@ -99,7 +99,7 @@ def with_message(records: DataFrame, keep_value: bool = False,
         struct = F.from_json(F.col(TEXT), schema)
     # Text with more after its first object is no message; the reader would
     # otherwise return that first object.
-    struct = F.when(ends_like_object(F.col(TEXT)), struct)
+    struct = F.when(is_unglued(F.col(TEXT)), struct)
     return decoded.select("*", F.explode(F.array(struct)).alias(MESSAGE))
 
 
@@ -118,6 +118,12 @@ def _may_hold_container(text: Column) -> Column:
     return F.startswith(text, F.lit("{")) | F.startswith(text, F.lit("["))
 
 
+def _no_container(text: Column) -> Column:
+    """The text, or NULL if it is a whole JSON object or array."""
+    holds = F.json_object_keys(text).isNotNull() | F.json_array_length(text).isNotNull()
+    return F.when(_may_hold_container(text), F.when(~holds, text)).otherwise(text)
+
+
 def _is_container(value) -> Column:
     kind = F.schema_of_variant(value)
     return F.startswith(kind, F.lit("OBJECT")) | F.startswith(kind, F.lit("ARRAY"))
@@ -178,17 +184,17 @@ def flat_columns(message: str = MESSAGE, compat: bool = False,
     read from a parsed message.
 
     ``compat`` reproduces the legacy tables, in which heat index and dew
-    point are copies of the temperature.  A text field holding an object or
-    array keeps the JSON reader's text of it here (the record checks flag
-    it); testing for that in this hot projection would add a variant parse
-    that slows every record.
+    point are copies of the temperature.  The JSON reader stores an object
+    or array found in a text field as its text; station id, country and city
+    are NULL then.  The check looks at that text alone, because a second
+    parse in this hot projection would slow every record.
     """
     names = [c for c in WIDE_COLUMNS if columns is None or c in columns]
     o = first_observation(message)
     imp = o.getField("imperial")
     temp = imp.getField("temp")
     exprs = {
-        "station_id": o.getField("stationID"),
+        "station_id": _no_container(o.getField("stationID")),
         "obs_time_utc": date_prefix(o.getField("obsTimeUtc")),
         "obs_time_local": o.getField("obsTimeLocal"),
         "neighborhood": o.getField("neighborhood"),
@@ -204,7 +210,7 @@ def flat_columns(message: str = MESSAGE, compat: bool = False,
         "qc_status": o.getField("qcStatus"),
         "temp": temp,
         "heat_index": temp if compat else imp.getField("heatIndex"),
-        "city": F.col(f"{message}.city"),
+        "city": _no_container(F.col(f"{message}.city")),
         "dewpt": temp if compat else imp.getField("dewpt"),
         "wind_chill": imp.getField("windChill"),
         "wind_speed": imp.getField("windSpeed"),
@@ -213,7 +219,7 @@ def flat_columns(message: str = MESSAGE, compat: bool = False,
         "precip_rate": imp.getField("precipRate"),
         "precip_total": imp.getField("precipTotal"),
         "elev": imp.getField("elev"),
-        "country": o.getField("country"),
+        "country": _no_container(o.getField("country")),
     }
     return [exprs[name].alias(name) for name in names]
 
@@ -266,7 +272,7 @@ def parse_messages(records: DataFrame) -> DataFrame:
         is_corrupt(F.col(TEXT), F.col(MESSAGE)).alias("is_corrupt"),
         n_obs.alias("n_observations"),
         (n_obs > 1).alias("has_second_observation"),
-        F.col(f"{MESSAGE}.city").alias("city"),
+        text_member(F.col(f"{MESSAGE}.city"), "$.city").alias("city"),
     )
 
 
@@ -336,7 +342,8 @@ def message_outcome_counts(records: DataFrame) -> DataFrame:
         F.count(F.when(~c("is_empty") & ~c("is_object"), 1)).alias("n_not_object"),
         F.count(F.when(c("is_object") & c("no_observation"), 1)).alias("n_without_observation"),
         F.count(F.when(c("n_observations") > 1, 1)).alias("n_multi_observation"),
-        F.countDistinct("value").alias("n_distinct_values"))
+        # Digests stand for the payloads, which would otherwise cross the shuffle.
+        F.countDistinct(F.sha2("value", 256)).alias("n_distinct_values"))
 
 
 def quarantine_reason(checks: DataFrame) -> Column:

@@ -187,10 +187,12 @@ def station_daily_counts(keyed: DataFrame) -> DataFrame:
 def repeated_observations(keyed_with_value: DataFrame) -> DataFrame:
     """Observations received more than once: how often, on how many topics,
     in how many payload variants and over what broker time span."""
-    out = keyed_with_value.groupBy("station_id", "epoch").agg(
+    # Digests stand for the payloads, which would otherwise cross the shuffle.
+    rows = keyed_with_value.select("station_id", "epoch", "topic", "timestamp", F.sha2("value", 256).alias("payload"))
+    out = rows.groupBy("station_id", "epoch").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.countDistinct("topic").alias("n_topics"),
-        F.countDistinct("value").alias("n_distinct_values"),
+        F.countDistinct("payload").alias("n_distinct_values"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"))
     return out.where(F.col("n_records") >= 2)
@@ -209,11 +211,16 @@ def arrival_delay_stats(obs: DataFrame, late_s: int = 3600) -> DataFrame:
 
 
 def late_observations(flat: DataFrame, lateness_s: int = 3600) -> DataFrame:
-    """Records that reached the broker more than ``lateness_s`` after observation."""
+    """Records that reached the broker more than ``lateness_s`` after observation.
+
+    ``delay_s`` is rounded down, so at the limit itself a fraction of a
+    second in the broker time decides.
+    """
     rows = flat.where(F.col("epoch").isNotNull()).select(
         "topic", "partition", "offset", "station_id", "epoch", "timestamp",
         seconds_between(F.col("timestamp"), F.col("epoch")).alias("delay_s"))
-    return rows.where(F.col("delay_s") > lateness_s)
+    fraction = F.pmod(F.unix_micros("timestamp"), F.lit(1_000_000)) > 0
+    return rows.where((F.col("delay_s") > lateness_s) | ((F.col("delay_s") == lateness_s) & fraction))
 
 
 def topic_offset_gaps(records: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ reader; nothing here leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.json import is_json_object, parse_json
-from stationflow.schemas import CORRUPT_COLUMN, LOCATION_FIELDS, SEARCH_REPLY
+from stationflow.functions.json import is_json_object
+from stationflow.schemas import LOCATION_FIELDS
 
 DATA, NO_CONTENT, FAILURE, TRANSPORT_ERROR = "data", "no_content", "failure", "transport_error"
 
@@ -93,22 +95,26 @@ def latest_reports(successful: DataFrame) -> DataFrame:
                       "r.wind_speed")
 
 
+def _reader(kind: str) -> Callable[[Column], Column]:
+    """Reads a JSON value as text or number; NULL if it is not of that kind."""
+    kinds = "^STRING" if kind == "string" else "^(BIGINT|DOUBLE|FLOAT|DECIMAL)"
+    return lambda value: F.when(F.schema_of_variant(value).rlike(kinds), F.try_variant_get(value, "$", kind))
+
+
 def search_candidates(searches: DataFrame) -> DataFrame:
     """One row per candidate of each successful search reply.
 
     The eight parallel arrays are aligned by index; a shorter or missing
-    array gives NULL in the slots it lacks.
+    array gives NULL in the slots it lacks.  Elements are read one by one,
+    so one of the wrong kind leaves only its own slot NULL.
     """
-    ok = searches.where(F.col("status") == 200)
-    reply = parse_json(F.col("body"), SEARCH_REPLY)
-    parsed = ok.select("request_id", "query", "body", F.explode(F.array(reply)).alias("r"))
-    # A typed array fails as a whole on one mistyped element; only then does
-    # the reply need a second look to tell a bad slot from a bad document.
-    whole = (F.col("r").isNotNull()
-             & (F.col(f"r.{CORRUPT_COLUMN}").isNull() | body_is_object(F.col("body"))))
-    parsed = parsed.where(whole & F.col("r.location").isNotNull())
-    arrays = [F.coalesce(F.col(f"r.location.{name}"), F.array().cast(f"array<{dtype.simpleString()}>"))
-              .alias(name) for name, dtype in LOCATION_FIELDS]
+    ok = successful_responses(searches)
+    members = ", ".join(f"{name}: variant" for name, _ in LOCATION_FIELDS)
+    reply = F.from_json(F.col("body"), f"location struct<{members}>")
+    parsed = ok.select("request_id", "query", F.explode(F.array(reply)).alias("r")).where("r.location is not null")
+    arrays = [F.coalesce(F.transform(F.try_variant_get(F.col(f"r.location.{name}"), "$", "array<variant>"),
+                                     _reader(dtype.simpleString())),
+                         F.array().cast(f"array<{dtype.simpleString()}>")).alias(name) for name, dtype in LOCATION_FIELDS]
     zipped = F.arrays_zip(*arrays)
     out = parsed.select("request_id", "query", F.posexplode(zipped).alias("position", "c"))
     return out.select("request_id", "query", F.col("position").cast("int").alias("position"),

@@ -46,7 +46,7 @@ def station_neighbors(spark: SparkSession, data_dir: str, radius_km: float = 5.0
 def station_csv_round_trip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the catalog as CSV with header, then read it back typed."""
     path = path or new_work_dir(spark, "station-catalog-csv")
-    write_stations(_catalog(spark, data_dir), path)
+    write_stations(_catalog(spark, data_dir), path, mode="overwrite")
     return read_stations(spark, path)
 
 
@@ -95,18 +95,19 @@ def country_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.country_station_coverage(obs, _catalog(spark, data_dir))
 
 
-def fetch_observations_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_observations_live(spark: SparkSession, data_dir: str, partitions: int = 64) -> DataFrame:
     """Call the observation service once per catalog row, across the cluster.
 
     The endpoint and key come from the session settings
     ``stationflow.observations.url`` and ``stationflow.observations.key``;
-    without an endpoint every row records that no call was made.
+    without an endpoint every row records that no call was made.  The calls
+    are spread over ``partitions`` tasks.
     """
     from stationflow.sources.services import fetch_observations
 
     url = spark.conf.get("stationflow.observations.url", None)
     key = spark.conf.get("stationflow.observations.key", None)
-    return fetch_observations(_catalog(spark, data_dir), url, key)
+    return fetch_observations(_catalog(spark, data_dir), url, key, partitions=partitions)
 
 
 def neighbor_temperature_disagreement(spark: SparkSession, data_dir: str,

@@ -83,13 +83,6 @@ LOCATION_FIELDS = [
     ("address", T.StringType()), ("city", T.StringType()),
 ]
 
-SEARCH_REPLY = T.StructType([
-    T.StructField("location", T.StructType([
-        T.StructField(name, T.ArrayType(dtype)) for name, dtype in LOCATION_FIELDS
-    ])),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
-])
-
 #: A recorded or live service call: what was asked and what came back.
 CALL_RESULT = T.StructType([
     T.StructField("status", T.IntegerType()),

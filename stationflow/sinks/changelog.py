@@ -23,9 +23,12 @@ DELETED = "_deleted"
 
 
 class ChangeLogTable:
-    def __init__(self, path: str, key: list[str]):
+    """``schema`` (DDL) is what an empty table has; without it, an empty table reads as None."""
+
+    def __init__(self, path: str, key: list[str], schema: str | None = None):
         self.path = path
         self.key = list(key)
+        self.schema = schema
 
     def append(self, rows: DataFrame, batch_id: int, deleted_keys: DataFrame | None = None) -> None:
         """Log a batch's changed rows and, optionally, keys it deletes."""
@@ -51,7 +54,7 @@ class ChangeLogTable:
         """
         log = self.log(spark, before)
         if log is None:
-            return None
+            return None if self.schema is None else spark.createDataFrame([], self.schema)
         value_cols = [c for c in log.columns if c not in self.key + [BATCH, DELETED]]
         rank = order or [F.col(BATCH)]
         rank = rank + [~F.col(DELETED)]

@@ -2,45 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.operators.messages import flatten_records
-from stationflow.sinks.changelog import BATCH, ChangeLogTable
+from stationflow.sinks.changelog import ChangeLogTable
 
 LATEST_COLUMNS = ["station_id", "epoch", "timestamp", "country", "city", "temp", "humidity",
                   "pressure", "wind_speed", "wind_gust", "precip_total"]
 _ARRIVAL = ["timestamp", "topic", "partition", "offset"]
+LATEST_SCHEMA = ("station_id string, epoch long, timestamp timestamp, topic string, partition int, offset long, "
+                 "country string, city string, temp float, humidity float, pressure float, wind_speed float, "
+                 "wind_gust float, precip_total float")
 
 
 def newest_per_station(rows: DataFrame) -> DataFrame:
     """Per station, the row with the greatest epoch; among copies of that
     observation the earliest arrival."""
-    rest = [c for c in LATEST_COLUMNS if c not in ("station_id", "epoch")]
+    rest = [*_ARRIVAL, *[c for c in LATEST_COLUMNS if c not in ("station_id", "epoch", *_ARRIVAL)]]
     first = rows.groupBy("station_id", "epoch").agg(
-        F.min(F.struct(*_ARRIVAL, *[c for c in rest if c not in _ARRIVAL])).alias("r"))
+        F.min(F.struct(*rest)).alias("r"))
     best = first.groupBy("station_id").agg(F.max(F.struct("epoch", "r")).alias("b"))
     return best.select("station_id", "b.epoch", *[F.col(f"b.r.{c}").alias(c) for c in rest])
 
 
-def latest_order() -> list:
-    """Newest observation first; between copies of one observation, the one
-    logged in the earlier batch (the earlier arrival)."""
-    return [F.col("epoch"), -F.col(BATCH)]
+class LatestTable(ChangeLogTable):
+    """A log of each batch's newest row per station, with its place in the topic.
+
+    Reading it picks the newest row in the same way, so the order in which
+    copies of an observation were read does not matter.
+    """
+
+    def current(self, spark: SparkSession, before: int | None = None, order: list | None = None) -> DataFrame:
+        log = self.log(spark, before)
+        return spark.createDataFrame([], LATEST_SCHEMA) if log is None else newest_per_station(log)
 
 
-def latest_table(path: str) -> ChangeLogTable:
-    return ChangeLogTable(path, ["station_id"])
+def latest_table(path: str) -> LatestTable:
+    return LatestTable(path, ["station_id"])
 
 
-def current_conditions(spark, table: ChangeLogTable) -> DataFrame | None:
+def current_conditions(spark: SparkSession, table: LatestTable) -> DataFrame:
     """The per-station table: for each station its greatest-epoch row."""
-    current = table.current(spark, order=latest_order())
-    return None if current is None else current.select(*LATEST_COLUMNS)
+    return table.current(spark).select(*LATEST_COLUMNS)
 
 
-def latest_conditions(records: DataFrame, table: ChangeLogTable, checkpoint: str,
+def latest_conditions(records: DataFrame, table: LatestTable, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep one row per station, the newest observation winning.
 
@@ -53,8 +61,7 @@ def latest_conditions(records: DataFrame, table: ChangeLogTable, checkpoint: str
                            columns=[c for c in LATEST_COLUMNS if c != "timestamp"])
     rows = flat.where(F.col("station_id").isNotNull() & F.col("epoch").isNotNull())
     def handle(df: DataFrame, batch_id: int) -> None:
-        if not df.isEmpty():
-            table.append(newest_per_station(df), batch_id)
+        table.append(newest_per_station(df), batch_id)
 
     writer = (rows.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint).queryName("latest_conditions"))

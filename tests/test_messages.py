@@ -230,10 +230,9 @@ def test_objects_in_text_fields_are_wrong_kind(spark):
               b'{"observations": [{"stationID": "S"}, {"country": {"c": 1}}], "city": "{\\"a\\": 1}"}']
     recs = records_frame(spark, values)
     flat = {r.offset: r for r in M.flat_observations(recs).collect()}
-    # Flat rows keep the reader's text of such values; the record checks flag them.
-    assert flat[0].station_id == '{"id":1}' and flat[0].epoch == 5 and flat[0].city == "C"
+    assert flat[0].station_id is None and flat[0].epoch == 5 and flat[0].city == "C"
     assert flat[1].station_id == "{not json"
-    assert flat[2].station_id == "S" and flat[2].city == '{"a": 1}'
+    assert flat[1].city is None and flat[2].station_id == "S"
     corrupt = {r.offset: r.is_corrupt for r in M.parse_messages(recs).collect()}
     assert corrupt == {0: True, 1: True, 2: True}
     plain = records_frame(spark, [b'{"observations": [{"stationID": "{x"}], "city": "[y"}'])

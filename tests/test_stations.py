@@ -106,7 +106,20 @@ def test_compat_load_keeps_header_row(spark, small_dir):
     out = P.load_stations_compat(spark, small_dir)
     n = spark.read.parquet(os.path.join(small_dir, "station_catalog.parquet")).count()
     assert out.count() == n + 1
-    assert out.where("_c0 = 'pwsId' and _c7 = 'city'").count() >= 1
+    assert out.where("_c0 = 'pwsId' and _c7 = 'city'").count() == 1
+
+
+def test_catalog_in_several_files_keeps_one_header_row_and_can_be_replaced(spark, tmp_path):
+    from stationflow.sinks.files import write_stations
+    from stationflow.sources.files import read_csv_raw
+
+    catalog = spark.range(0, 20, 1, 4).selectExpr(
+        "cast(id as string) pwsId", "1.5D longitude", "2.5D latitude", "'US' countryCode", "'x' country", "'l' locId",
+        "'a' address", "'c' city")
+    for _ in range(2):
+        write_stations(catalog, str(tmp_path / "catalog"), mode="overwrite")
+    rows = read_csv_raw(spark, str(tmp_path / "catalog")).collect()
+    assert len(rows) == 21 and sum(r._c0 == "pwsId" for r in rows) == 1
 
 
 def test_conflicts_and_mismatch(spark, odd_dir):
