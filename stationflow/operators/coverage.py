@@ -30,10 +30,14 @@ def silent_stations(obs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def catalog_drift(obs: DataFrame, catalog: DataFrame, tolerance_deg: float = 0.01) -> DataFrame:
     """Stations with an observation whose country or position disagrees
-    with some catalog row of the same id; ``n_obs`` counts such epochs."""
+    with some catalog row of the same id; ``n_obs`` counts such epochs.
+
+    Observations are counted by what they report before they meet the
+    catalog, so a busy station brings a few rows to the join.
+    """
     cat = catalog.select(F.col("pwsId").alias("station_id"), "countryCode", "latitude",
                          "longitude").distinct()
-    rows = obs.select("station_id", "epoch", "country", "lat", "lon").join(cat, "station_id")
+    rows = obs.groupBy("station_id", "country", "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
     country_differs = (F.col("country").isNotNull() & F.col("countryCode").isNotNull()
                        & (F.col("country") != F.col("countryCode")))
     coords = [F.col(c) for c in ("lat", "lon", "latitude", "longitude")]
@@ -43,8 +47,9 @@ def catalog_drift(obs: DataFrame, catalog: DataFrame, tolerance_deg: float = 0.0
     moved = all_coords & (
         (F.abs(F.col("lat").cast("double") - F.col("latitude")) > tolerance_deg)
         | (F.abs(F.col("lon").cast("double") - F.col("longitude")) > tolerance_deg))
-    differs = rows.where(country_differs | moved)
-    return differs.groupBy("station_id").agg(F.countDistinct("epoch").alias("n_obs"))
+    same_id = rows["station_id"] == cat["station_id"]
+    differs = rows.join(cat, same_id & (country_differs | moved), "left_semi")
+    return differs.groupBy("station_id").agg(F.sum("n").alias("n_obs"))
 
 
 def country_station_coverage(obs: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -35,20 +35,24 @@ def keyed_observations(records: DataFrame, keep_value: bool = False,
     return flat.where(F.col("station_id").isNotNull() & F.col("epoch").isNotNull())
 
 
-def dedupe_observations(records: DataFrame) -> DataFrame:
+def dedupe_observations(records: DataFrame, values: tuple[str, ...] | None = None) -> DataFrame:
     """One row per distinct (station_id, epoch): the earliest arrival.
 
     The earliest is the least (timestamp, topic, partition, offset); all its
     columns are kept and ``n_copies`` counts the records with that key.  The
     result is the same whatever records are repeated or copied.
+
+    A report that reads few columns names them as ``values``; only those are
+    parsed and shuffled.  Which record is kept does not depend on them.
     """
-    flat = keyed_observations(records, columns=tuple(c for c in DEDUPE_COLUMNS if c in WIDE_COLUMNS))
     arrival = ["timestamp", "topic", "partition", "offset"]
-    ordered = arrival + [c for c in DEDUPE_COLUMNS if c not in arrival]
+    kept = DEDUPE_COLUMNS if values is None else ["topic", "partition", "offset", "timestamp", *values]
+    flat = keyed_observations(records, columns=tuple(c for c in kept if c in WIDE_COLUMNS))
+    ordered = arrival + [c for c in kept if c not in arrival]
     earliest = F.min(F.struct(*[F.col(c) for c in ordered])).alias("first")
     grouped = flat.groupBy("station_id", "epoch").agg(earliest, F.count(F.lit(1)).alias("n_copies"))
     return grouped.select("station_id", "epoch",
-                          *[F.col(f"first.{c}").alias(c) for c in DEDUPE_COLUMNS], "n_copies")
+                          *[F.col(f"first.{c}").alias(c) for c in kept], "n_copies")
 
 
 def daily_temperature_extremes(obs: DataFrame) -> DataFrame:
@@ -255,3 +259,22 @@ def station_daily_summary(obs: DataFrame) -> DataFrame:
         F.max(valued("wind_gust")).alias("max_gust"),
         F.max(valued("precip_total")).alias("max_precip_total"),
         (F.count(F.when(F.col("qc_status") == -1, 1)) / F.count(F.lit(1))).alias("fail_share"))
+
+
+def payload_variants(records: DataFrame) -> DataFrame:
+    """Station observations that came with at least two distinct payloads.
+
+    ``differing_fields`` names the flat columns with more than one value
+    among an observation's records, NULL being a value of its own; it is
+    empty if the payloads differ in writing only.
+    """
+    fields = sorted(c for c in WIDE_COLUMNS if c not in ("station_id", "epoch"))
+    flat = keyed_observations(records, keep_value=True, columns=tuple(fields))
+    rows = flat.select("station_id", "epoch", *fields, F.sha2("value", 256).alias("payload"))
+    sides = [f(c).alias(f"{side}_{c}") for c in fields for side, f in (("least", F.min), ("most", F.max), ("n", F.count))]
+    per_key = rows.groupBy("station_id", "epoch").agg(
+        F.count(F.lit(1)).alias("n_records"), F.countDistinct("payload").alias("n_payloads"), *sides)
+    missing = lambda c: (F.col(f"n_{c}") > 0) & (F.col(f"n_{c}") < F.col("n_records"))
+    differs = [F.when(missing(c) | (F.col(f"least_{c}") != F.col(f"most_{c}")), F.lit(c)) for c in fields]
+    return per_key.where(F.col("n_payloads") >= 2).select(
+        "station_id", "epoch", "n_records", "n_payloads", F.array_compact(F.array(*differs)).alias("differing_fields"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.convert import city_name
+from stationflow.schemas import CATALOG_COLUMNS
 from stationflow.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 
 
@@ -123,3 +124,21 @@ def station_neighbors(catalog: DataFrame, radius_km: float = 5.0) -> DataFrame:
     pairs = pairs.select(F.col("pwsId").alias("station_a"), F.col("b_id").alias("station_b"),
                          dist.alias("distance_km")).where(F.col("distance_km") <= radius_km)
     return pairs.groupBy("station_a", "station_b").agg(F.min("distance_km").alias("distance_km"))
+
+
+def merge_catalog(catalog: DataFrame, found: DataFrame) -> DataFrame:
+    """Catalog rows and ``found`` candidates, one row per id and address, with a ``status``.
+
+    ``new`` entries were only found, ``kept`` ones only known, ``confirmed``
+    ones both.  The other columns come from the latest found row, or from
+    the catalog, so no entry is ever lost to a failed search.
+    """
+    rest = [c for c in CATALOG_COLUMNS if c not in ("pwsId", "address")]
+    old = catalog.select("pwsId", "address", F.struct(
+        F.lit(False).alias("found"), F.lit(0).cast("long").alias("request_id"), F.lit(0).alias("position"), *rest).alias("r"))
+    new = found.select("pwsId", "address", F.struct(F.lit(True).alias("found"), "request_id", "position", *rest).alias("r"))
+    best = old.unionByName(new).groupBy("pwsId", "address").agg(
+        F.max("r").alias("r"), F.bool_or(~F.col("r.found")).alias("known"))
+    status = F.when(~F.col("r.found"), "kept").when(F.col("known"), "confirmed").otherwise("new")
+    return best.select(*[F.col(c if c in ("pwsId", "address") else f"r.{c}").alias(c) for c in CATALOG_COLUMNS],
+                       status.alias("status"))

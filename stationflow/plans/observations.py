@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.convert import city_name, event_date
+from stationflow.operators import climate
 from stationflow.operators import messages as M
 from stationflow.operators import observations as O
 from stationflow.operators import subjects as S
@@ -19,8 +20,9 @@ def _records(spark: SparkSession, data_dir: str, topics: list[str] | None = None
     return read_records(spark, data_dir, topics)
 
 
-def _dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.dedupe_observations(_records(spark, data_dir))
+def _dedupe(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
+    """Deduplicated observations with just the ``values`` a report reads."""
+    return O.dedupe_observations(_records(spark, data_dir), values)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,27 +94,27 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct station observation, earliest arrival kept."""
-    return _dedupe(spark, data_dir)
+    return O.dedupe_observations(_records(spark, data_dir))
 
 
 def daily_temperature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and local day: lowest and highest temperature and when the highest was seen."""
-    return O.daily_temperature_extremes(_dedupe(spark, data_dir))
+    return O.daily_temperature_extremes(_dedupe(spark, data_dir, "obs_time_local", "temp"))
 
 
 def daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and local day: the day's precipitation total from the running totals."""
-    return O.daily_precipitation(_dedupe(spark, data_dir))
+    return O.daily_precipitation(_dedupe(spark, data_dir, "obs_time_local", "precip_total"))
 
 
 def daily_wind_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and UTC day: strongest gust and highest sustained speed."""
-    return O.daily_wind_peaks(_dedupe(spark, data_dir))
+    return O.daily_wind_peaks(_dedupe(spark, data_dir, "wind_gust", "wind_speed"))
 
 
 def country_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations and mean temperature by country and UTC hour, with subtotals and a total."""
-    return O.country_hourly_rollup(_dedupe(spark, data_dir))
+    return O.country_hourly_rollup(_dedupe(spark, data_dir, "country", "temp"))
 
 
 def approx_distinct_stations_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,27 +124,27 @@ def approx_distinct_stations_hourly(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and 90th percentile temperature per country."""
-    return O.approx_temperature_quantiles(_dedupe(spark, data_dir))
+    return O.approx_temperature_quantiles(_dedupe(spark, data_dir, "country", "temp"))
 
 
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations far (over 4 deviations) from their station's usual temperature."""
-    return O.temperature_outliers(_dedupe(spark, data_dir))
+    return O.temperature_outliers(_dedupe(spark, data_dir, "temp"))
 
 
 def top_gusty_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stations with the strongest gust in each country."""
-    return O.top_gusty_stations(_dedupe(spark, data_dir))
+    return O.top_gusty_stations(_dedupe(spark, data_dir, "country", "wind_gust"))
 
 
 def qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: counts of each quality-control status and the failing share."""
-    return O.qc_summary(_dedupe(spark, data_dir))
+    return O.qc_summary(_dedupe(spark, data_dir, "qc_status"))
 
 
 def dewpoint_above_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physically inconsistent observations: dew point above air temperature."""
-    return O.dewpoint_above_temperature(_dedupe(spark, data_dir))
+    return O.dewpoint_above_temperature(_dedupe(spark, data_dir, "temp", "dewpt"))
 
 
 def station_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,4 +208,25 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and UTC day: temperature, humidity, gust, precipitation and QC at a glance."""
-    return O.station_daily_summary(_dedupe(spark, data_dir))
+    return O.station_daily_summary(_dedupe(spark, data_dir, "temp", "humidity", "wind_gust", "precip_total", "qc_status"))
+
+
+def station_pressure_tendency(spark: SparkSession, data_dir: str, tolerance_s: int = 1800) -> DataFrame:
+    """Pressure change over three hours at each station observation."""
+    return climate.pressure_tendency(_dedupe(spark, data_dir, "pressure"), tolerance_s)
+
+
+def monthly_climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month: temperatures, frost and degree days, precipitation."""
+    return climate.monthly_report(daily_temperature_extremes(spark, data_dir), daily_precipitation(spark, data_dir))
+
+
+def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and wind direction: how often and how strongly it blows."""
+    return climate.wind_rose(_dedupe(spark, data_dir, "windir", "wind_speed", "wind_gust"))
+
+
+def duplicate_payload_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations received with different payloads, with the fields that differ."""
+    records = _records(spark, data_dir).unionByName(read_records(spark, data_dir, table="revised_messages"))
+    return O.payload_variants(records)

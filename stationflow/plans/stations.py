@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationflow.operators import stations as ST
 from stationflow.operators.observations import dedupe_observations
 from stationflow.operators import coverage
+from stationflow.operators.responses import exact_city_matches, search_candidates
 from stationflow.session import new_work_dir
 from stationflow.sinks.files import write_stations
 from stationflow.sinks.tables import TableSink
@@ -71,27 +72,40 @@ def load_stations_compat(spark: SparkSession, data_dir: str, sink: TableSink | N
     return sink.read(spark)
 
 
+def merge_station_catalog(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The catalog with newly found stations merged in, also written as CSV.
+
+    An existing file is replaced only after the merge is complete.
+    """
+    found = exact_city_matches(search_candidates(read_table(spark, data_dir, "search_responses")))
+    merged_path = new_work_dir(spark, "merged-catalog")
+    ST.merge_catalog(_catalog(spark, data_dir), found).write.parquet(merged_path)
+    merged = spark.read.parquet(merged_path)
+    write_stations(merged, path or new_work_dir(spark, "station-catalog-csv"), mode="overwrite")
+    return merged
+
+
 def unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting station ids missing from the catalog."""
-    obs = dedupe_observations(read_records(spark, data_dir))
+    obs = dedupe_observations(read_records(spark, data_dir), ())
     return coverage.unknown_stations(obs, _catalog(spark, data_dir))
 
 
 def silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog stations that never reported."""
-    obs = dedupe_observations(read_records(spark, data_dir))
+    obs = dedupe_observations(read_records(spark, data_dir), ())
     return coverage.silent_stations(obs, _catalog(spark, data_dir))
 
 
 def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations whose reported country or position disagrees with the catalog."""
-    obs = dedupe_observations(read_records(spark, data_dir))
+    obs = dedupe_observations(read_records(spark, data_dir), ("country", "lat", "lon"))
     return coverage.catalog_drift(obs, _catalog(spark, data_dir))
 
 
 def country_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog country: stations listed, stations reporting, observations."""
-    obs = dedupe_observations(read_records(spark, data_dir))
+    obs = dedupe_observations(read_records(spark, data_dir), ())
     return coverage.country_station_coverage(obs, _catalog(spark, data_dir))
 
 
@@ -115,5 +129,5 @@ def neighbor_temperature_disagreement(spark: SparkSession, data_dir: str,
     """Neighbouring stations (within 5 km) whose same-hour mean temperatures
     differ by more than ``max_diff_f`` °F."""
     catalog = _catalog(spark, data_dir)
-    obs = dedupe_observations(read_records(spark, data_dir))
+    obs = dedupe_observations(read_records(spark, data_dir), ("temp",))
     return coverage.neighbor_temperature_disagreement(obs, ST.station_neighbors(catalog), max_diff_f)

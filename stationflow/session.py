@@ -39,7 +39,8 @@ def build_session(master: str | None = None, app_name: str = "stationflow",
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    # Not local-cluster, whose executors have folders of their own.
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def work_root(spark: SparkSession) -> str:
