@@ -35,6 +35,11 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.parse_messages(_records(spark, data_dir))
 
 
+def expand_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's observations, nested as they came, and its city."""
+    return M.expand_message(_records(spark, data_dir))
+
+
 def flat_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record flattened to the city and the first observation's fields."""
     return M.flat_observations(_records(spark, data_dir))
