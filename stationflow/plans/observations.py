@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.convert import city_name, event_date
-from stationflow.operators import climate
+from stationflow.operators import climate, forecast, history
 from stationflow.operators import messages as M
 from stationflow.operators import observations as O
 from stationflow.operators import subjects as S
 from stationflow.operators import timeline
-from stationflow.sources.tables import read_records
+from stationflow.session import new_work_dir
+from stationflow.sources.tables import read_records, read_table
 
 ID = ["topic", "partition", "offset"]
 
@@ -235,3 +238,26 @@ def duplicate_payload_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations received with different payloads, with the fields that differ."""
     records = _records(spark, data_dir).unionByName(read_records(spark, data_dir, table="revised_messages"))
     return O.payload_variants(records)
+
+
+def observation_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One history from broker records, poll replies and archive files, written to ``path`` and read back.
+
+    A table already there is replaced; the same recordings give the same table.
+    """
+    path = path or os.path.join(new_work_dir(spark, "history"), "observation_history")
+    found = history.observation_history(_records(spark, data_dir), read_table(spark, data_dir, "poll_responses"),
+                                        read_table(spark, data_dir, "archive_files"))
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def temperature_forecast(spark: SparkSession, data_dir: str, split: int = 1_709_251_200) -> DataFrame:
+    """The temperature predicted for every observation from ``split`` on, by a model of those before it."""
+    work = new_work_dir(spark, "forecast")
+    seen, model = os.path.join(work, "observations"), os.path.join(work, "model")
+    _dedupe(spark, data_dir, "lon", "temp").write.parquet(seen)
+    obs = spark.read.parquet(seen)
+    if not forecast.train(obs, split, model):
+        return spark.createDataFrame([], "station_id string, epoch long, temp float, predicted_temp double")
+    return forecast.predict(spark, obs, split, model)

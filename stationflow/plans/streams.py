@@ -10,15 +10,17 @@ and a processing-time trigger instead.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.session import new_work_dir
+from stationflow.sinks.changelog import ChangeLogTable
 from stationflow.sinks.tables import TableSink
 from stationflow.sources.broker import read_recorded_stream, stream_path
 from stationflow.sources.tables import read_table, table_path
-from stationflow.streaming import ingest, poll, upsert, windows
+from stationflow.streaming import alerts, ingest, poll, upsert, windows
 
 DRAIN = {"availableNow": True}
 
@@ -98,31 +100,65 @@ def fan_out_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def hourly_station_weather(spark: SparkSession, data_dir: str, lateness: str = windows.DEFAULT_LATENESS) -> DataFrame:
-    """Windowed hourly summaries of every station."""
+def _fill_hourly(spark: SparkSession, data_dir: str, lateness: str = windows.DEFAULT_LATENESS) -> windows.HourlyTable:
     work = new_work_dir(spark, "hourly")
     table = windows.hourly_table(os.path.join(work, "hourly_station_weather"))
     _run(windows.hourly_station_weather(_stream(spark, data_dir, None), table,
                                         os.path.join(work, "checkpoint"), lateness, DRAIN))
-    return table.current(spark)
+    return table
 
 
-def station_sessions(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> DataFrame:
-    """Sessions of continuous reporting per station."""
+def _fill_sessions(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> ChangeLogTable:
     work = new_work_dir(spark, "sessions")
     table = windows.sessions_table(os.path.join(work, "station_sessions"))
     _run(windows.station_sessions(_stream(spark, data_dir, None), table,
                                   os.path.join(work, "checkpoint"), gap_s, trigger=DRAIN))
-    return table.current(spark)
+    return table
 
 
-def latest_conditions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-station current-conditions table after the whole topic."""
+def _fill_latest(spark: SparkSession, data_dir: str) -> upsert.LatestTable:
     work = new_work_dir(spark, "latest")
     table = upsert.latest_table(os.path.join(work, "latest_conditions"))
     _run(upsert.latest_conditions(_stream(spark, data_dir, None), table,
                                   os.path.join(work, "checkpoint"), DRAIN))
-    return upsert.current_conditions(spark, table)
+    return table
+
+
+def hourly_station_weather(spark: SparkSession, data_dir: str, lateness: str = windows.DEFAULT_LATENESS) -> DataFrame:
+    """Windowed hourly summaries of every station."""
+    return _fill_hourly(spark, data_dir, lateness).current(spark)
+
+
+def station_sessions(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> DataFrame:
+    """Sessions of continuous reporting per station."""
+    return _fill_sessions(spark, data_dir, gap_s).current(spark)
+
+
+def latest_conditions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-station current-conditions table after the whole topic."""
+    return upsert.current_conditions(spark, _fill_latest(spark, data_dir))
+
+
+def compact_stream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three keyed stream tables filled and compacted: rows and observations per table and station."""
+    filled = {"hourly_station_weather": _fill_hourly(spark, data_dir), "station_sessions": _fill_sessions(spark, data_dir),
+              "latest_conditions_upsert": _fill_latest(spark, data_dir)}
+    counts = []
+    for name, table in filled.items():
+        table.compact(spark)
+        rows = table.current(spark)
+        n_obs = F.sum("n_obs") if "n_obs" in rows.columns else F.count(F.lit(1))
+        counts.append(rows.groupBy(F.lit(name).alias("table_name"), "station_id").agg(
+            F.count(F.lit(1)).alias("n_rows"), n_obs.alias("n_obs")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frost, heat and gale alerts per station, kept up to date batch by batch."""
+    work = new_work_dir(spark, "alerts")
+    tables = alerts.AlertTables(os.path.join(work, "weather_alerts"))
+    _run(alerts.weather_alerts(_stream(spark, data_dir, None), tables, os.path.join(work, "checkpoint"), trigger=DRAIN))
+    return tables.alerts.current(spark)
 
 
 def poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:

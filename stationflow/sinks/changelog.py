@@ -3,16 +3,22 @@
 Each micro-batch appends the rows it changed, and tombstones for keys it
 removed, under ``batch_id=<n>`` with overwrite, so a retried batch replaces
 its first attempt and the table stays unchanged.  Writing costs only the
-batch, however large the table grows.  Readers fold the log: for each key
-the row that orders last wins (by default the one from the latest batch)
-and tombstoned keys drop out.  The fold is a grouped aggregate that
-combines partially before its shuffle.  When the log grows long,
-``compact`` writes the folded table to a new folder to start a fresh log.
+batch, however large the table grows.  Readers merge the log: for each key
+the row from the latest batch wins and tombstoned keys drop out.  The merge
+is a grouped aggregate that combines partially before its shuffle.
+
+Compaction writes the merged log, one row per key, into a new folder where
+the batches after it are logged too, and then records that folder in the
+small table ``compactions``.  Readers and the stream look there first, so a
+compaction that fails half-way changes nothing.  Folders of earlier
+compactions are never read again by later readers; they are left for the
+owner's retention policy.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,52 +28,112 @@ BATCH = "batch_id"
 DELETED = "_deleted"
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 class ChangeLogTable:
-    """``schema`` (DDL) is what an empty table has; without it, an empty table reads as None."""
+    """``schema`` (DDL) is what an empty table has; without it, an empty table reads as None.
 
-    def __init__(self, path: str, key: list[str], schema: str | None = None):
+    Every ``compact_every``-th batch compacts what came before it.  With
+    ``sorted_by`` compacted files hold ranges of that column, so a filter on
+    it skips the others.
+    """
+
+    def __init__(self, path: str, key: list[str], schema: str | None = None, compact_every: int = 100,
+                 sorted_by: str | None = None):
         self.path = path
         self.key = list(key)
         self.schema = schema
+        self.compact_every = compact_every
+        self.sorted_by = sorted_by
+
+    def _compaction(self, spark: SparkSession) -> tuple[int, str]:
+        """The last batch that the newest compaction holds (-1: none) and the folder in use."""
+        known = _read(spark, os.path.join(self.path, "compactions"))
+        last = known.orderBy(F.col("upto").desc()).first() if known is not None else None
+        return (last["upto"], last["folder"]) if last else (-1, "since-start")
 
     def append(self, rows: DataFrame, batch_id: int, deleted_keys: DataFrame | None = None) -> None:
         """Log a batch's changed rows and, optionally, keys it deletes."""
+        spark = rows.sparkSession
+        if batch_id and batch_id % self.compact_every == 0:
+            self.compact(spark, before=batch_id)
         out = rows.withColumn(DELETED, F.lit(False))
         if deleted_keys is not None:
-            gone = deleted_keys.select(*self.key).withColumn(DELETED, F.lit(True))
-            out = out.unionByName(gone, allowMissingColumns=True)
-        out.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))
+            out = out.unionByName(deleted_keys.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+        folder = os.path.join(self.path, self._compaction(spark)[1], "batches")
+        out.write.mode("overwrite").parquet(os.path.join(folder, f"{BATCH}={batch_id}"))
+
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What ``append`` logged for a batch."""
+        return spark.read.parquet(os.path.join(self.path, self._compaction(spark)[1], "batches", f"{BATCH}={batch_id}"))
 
     def log(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        try:
-            df = spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-        return df if before is None else df.where(F.col(BATCH) < before)
+        """Compacted rows and the batches since (only those before ``before``).
 
-    def current(self, spark: SparkSession, before: int | None = None,
-                order: list[Column] | None = None) -> DataFrame | None:
-        """The table folded from the log (only batches before ``before``).
+        A batch that a compaction holds is skipped if a restarted stream
+        writes it once more.
+        """
+        upto, folder = self._compaction(spark)
+        batches = _read(spark, os.path.join(self.path, folder, "batches"))
+        if batches is not None:
+            later = F.col(BATCH) > upto
+            batches = batches.where(later if before is None else later & (F.col(BATCH) < before))
+        if upto < 0:
+            return batches
+        compacted = spark.read.parquet(os.path.join(self.path, folder, "compacted")).withColumn(BATCH, F.lit(upto))
+        return compacted if batches is None else compacted.unionByName(batches)
+
+    def merged(self, log: DataFrame, order: list[Column] | None = None) -> DataFrame:
+        """One row per live key; also what a compaction stores.
 
         ``order`` ranks rows of one key, the greatest winning; by default
         the latest batch wins, and within a batch a row beats a tombstone.
         """
-        log = self.log(spark, before)
-        if log is None:
-            return None if self.schema is None else spark.createDataFrame([], self.schema)
         value_cols = [c for c in log.columns if c not in self.key + [BATCH, DELETED]]
-        rank = order or [F.col(BATCH)]
-        rank = rank + [~F.col(DELETED)]
+        rank = (order or [F.col(BATCH)]) + [~F.col(DELETED)]
         ranked = F.struct(*[r.alias(f"_r{i}") for i, r in enumerate(rank)],
                           F.col(DELETED), *[F.col(c) for c in value_cols])
-        folded = log.groupBy(*self.key).agg(F.max(ranked).alias("w"))
-        live = folded.where(~F.col(f"w.{DELETED}"))
+        live = log.groupBy(*self.key).agg(F.max(ranked).alias("w")).where(~F.col(f"w.{DELETED}"))
         return live.select(*self.key, *[F.col(f"w.{c}").alias(c) for c in value_cols])
 
-    def compact(self, spark: SparkSession, path: str, order: list[Column] | None = None) -> "ChangeLogTable":
-        """Write the folded table as batch 0 of a new log at ``path``."""
-        table = ChangeLogTable(path, self.key)
-        current = self.current(spark, order=order)
-        if current is not None:
-            table.append(current, 0)
-        return table
+    def shown(self, merged: DataFrame) -> DataFrame:
+        """What readers see of the merged rows."""
+        return merged
+
+    def current(self, spark: SparkSession, before: int | None = None, order: list[Column] | None = None,
+                where: Column | None = None) -> DataFrame | None:
+        """The table merged from the log (only batches before ``before``).
+
+        ``where`` filters log rows in the scan.  It must keep a key's latest
+        row whenever it keeps an older one.
+        """
+        log = self.log(spark, before)
+        if log is None:
+            return None if self.schema is None else spark.createDataFrame([], self.schema)
+        log = log if where is None else log.where(where)
+        return self.shown(self.merged(log) if order is None else self.merged(log, order))
+
+    def compact(self, spark: SparkSession, before: int | None = None) -> bool:
+        """Merge the log in place; False if no batch came since the last compaction.
+
+        Only the stream that writes the table may compact it while it runs,
+        which it does by itself; otherwise stop it first.  It goes on from
+        its checkpoint.
+        """
+        log = self.log(spark, before)
+        last = log.agg(F.max(BATCH)).first()[0] if log is not None else None
+        if last is None or last <= self._compaction(spark)[0]:
+            return False
+        folder = f"since-{last}-{uuid.uuid4().hex[:8]}"
+        rows = self.merged(log).withColumn(DELETED, F.lit(False))
+        if self.sorted_by:
+            rows = rows.repartitionByRange(self.sorted_by).sortWithinPartitions(self.sorted_by)
+        rows.write.parquet(os.path.join(self.path, folder, "compacted"))
+        spark.createDataFrame([(last, folder)], "upto int, folder string").coalesce(1).write.mode("append").parquet(
+            os.path.join(self.path, "compactions"))
+        return True

@@ -34,13 +34,12 @@ class LatestTable(ChangeLogTable):
     copies of an observation were read does not matter.
     """
 
-    def current(self, spark: SparkSession, before: int | None = None, order: list | None = None) -> DataFrame:
-        log = self.log(spark, before)
-        return spark.createDataFrame([], LATEST_SCHEMA) if log is None else newest_per_station(log)
+    def merged(self, log: DataFrame) -> DataFrame:
+        return newest_per_station(log)
 
 
 def latest_table(path: str) -> LatestTable:
-    return LatestTable(path, ["station_id"])
+    return LatestTable(path, ["station_id"], LATEST_SCHEMA)
 
 
 def current_conditions(spark: SparkSession, table: LatestTable) -> DataFrame:

@@ -23,8 +23,31 @@ def test_latest_batch_wins_tombstones_drop_and_retries_replace(spark, tmp_path):
     t.append(spark.createDataFrame([("c", 5)], schema), 2,
              deleted_keys=spark.createDataFrame([("c",)], "k string"))
     assert ("c", 5) in _rows(t.current(spark))
-    fresh = t.compact(spark, str(tmp_path / "u"))
-    assert _rows(fresh.current(spark)) == _rows(t.current(spark))
+
+
+def test_compaction_keeps_the_table_and_later_batches(spark, tmp_path):
+    t = ChangeLogTable(str(tmp_path / "t"), ["k"], sorted_by="v")
+    schema = "k string, v long"
+    assert not t.compact(spark)
+    t.append(spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], schema), 0)
+    t.append(spark.createDataFrame([("a", 2)], schema), 1, deleted_keys=spark.createDataFrame([("b",)], "k string"))
+    assert t.compact(spark) and not t.compact(spark)
+    assert _rows(t.current(spark)) == [("a", 2), ("c", 1)]
+    assert t.log(spark).count() == 2
+    # A batch that was compacted already is written once more after a restart.
+    t.append(spark.createDataFrame([("a", 2)], schema), 1, deleted_keys=spark.createDataFrame([("b",)], "k string"))
+    assert t.log(spark).count() == 2
+    t.append(spark.createDataFrame([("b", 7)], schema), 2, deleted_keys=spark.createDataFrame([("c",)], "k string"))
+    assert _rows(t.current(spark)) == [("a", 2), ("b", 7)]
+    assert t.compact(spark) and _rows(t.current(spark)) == [("a", 2), ("b", 7)]
+
+
+def test_a_running_stream_compacts_by_itself(spark, tmp_path):
+    t = ChangeLogTable(str(tmp_path / "t"), ["k"], compact_every=3)
+    for n in range(8):
+        t.append(spark.createDataFrame([("a", n), (str(n), n)], "k string, v long"), n)
+    assert t.log(spark).count() == 7 + 2 * 2  # batches 0 to 5 are one row a key
+    assert _rows(t.current(spark)) == sorted([("a", 7), *((str(n), n) for n in range(8))])
 
 
 def test_custom_order_keeps_greatest_value(spark, tmp_path):

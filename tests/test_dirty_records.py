@@ -40,8 +40,8 @@ def test_a_clock_far_ahead_silences_no_station(spark, tmp_path):
     windows.hourly_station_weather(stream(), hourly, str(tmp_path / "c1"), trigger=DRAIN).awaitTermination()
     rows = hourly.current(spark).where("station_id = 'B'").collect()
     assert [(r.n_obs, r.min_temp, r.max_temp, r.avg_temp) for r in rows] == [(6, 40.0, 45.0, 42.5)]
-    again = hourly.compact(spark, str(tmp_path / "compacted"))
-    assert sorted(map(repr, again.current(spark).collect())) == sorted(map(repr, hourly.current(spark).collect()))
+    before = sorted(map(repr, hourly.current(spark).collect()))
+    assert hourly.compact(spark) and sorted(map(repr, hourly.current(spark).collect())) == before
     sessions = windows.sessions_table(str(tmp_path / "sessions"))
     windows.station_sessions(stream(), sessions, str(tmp_path / "c2"), trigger=DRAIN).awaitTermination()
     rows = sessions.current(spark).where("station_id = 'B'").collect()
