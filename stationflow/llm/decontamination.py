@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 5
-#: A window needs so many words that are not placeholders.
+#: A window with fewer words that are not placeholders matches only word for word.
 _LITERALS = 2
 _EDGE = b".,;:!?\"'()[]"
 #: Units of measure and money, read as such after a number.
 UNITS = ("%", "cm", "cents", "days", "dollars", "euros", "feet", "g", "grams", "hours", "inches", "kg", "kilometers",
          "km", "liters", "m", "meters", "miles", "minutes", "mm", "months", "mph", "pounds", "seconds", "weeks", "years")
 _NUMBER, _NAME, _UNIT = (np.uint64(xxhash.xxh64_intdigest(x, 1)) for x in ("number", "name", "unit"))
+_EXACT, _STEP = np.uint64(xxhash.xxh64_intdigest("exact", 1)), np.uint64(0x9E3779B97F4A7C15)
 _SCHEMA = "array<struct<at int, window long, slots array<string>>>"
 #: Benchmark text, in characters, that one scan of the documents looks for.
 _BLOCK_CHARS = 4_000_000
@@ -36,12 +37,12 @@ def word_hashes(texts: list[bytes]) -> dict[bytes, int]:
     return {w: xxhash.xxh64_intdigest(w) | 1 for w in words}
 
 
-def template(text: bytes, known: dict[bytes, int]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The words, their hashes or placeholders (0: not ``known``), and which are placeholders."""
+def template(text: bytes, known: dict[bytes, int]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """The words, their hashes (0: not ``known``), the same with placeholders, and which are placeholders."""
     raw = text.split()
     words = [w.strip(_EDGE) for w in text.lower().split()]
     get = known.get
-    ids = np.fromiter([get(w, 0) for w in words], np.uint64, len(words))
+    plain = np.fromiter([get(w, 0) for w in words], np.uint64, len(words))
     # A word's first, second and last byte, from the words joined with two spaces.
     line = np.frombuffer(b"  ".join([*raw, b""]), np.uint8)
     ends = np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)) + 2) - 2
@@ -51,29 +52,38 @@ def template(text: bytes, known: dict[bytes, int]) -> tuple[list[bytes], np.ndar
     # Not at the start of a sentence, where any word has a capital.
     inner = np.concatenate(([False], ~np.isin(last[:-1], np.frombuffer(b".!?:", np.uint8))))
     name = inner & (first >= 65) & (first <= 90) & (second >= 97)
-    unit = np.zeros(len(ids), bool)
+    unit = np.zeros(len(plain), bool)
     for i in np.flatnonzero(number[:-1]) + 1:
         unit[i] = words[i].decode(errors="replace") in UNITS
+    ids = plain.copy()
     ids[number], ids[name], ids[unit] = _NUMBER, _NAME, _UNIT
-    return words, ids, number | name | unit
+    return words, plain, ids, number | name | unit
 
 
 def _windows(text: bytes | None, known: dict[bytes, int], wanted: np.ndarray | None) -> list[dict]:
     if not text or len(text.split(None, WINDOW - 1)) < WINDOW:
         return []
-    words, ids, slots = template(text, known)
+    words, plain, ids, slots = template(text, known)
     n = len(words) - WINDOW + 1
     code, full, free = np.zeros(n, np.uint64), np.ones(n, bool), np.zeros(n, np.int8)
     for k in range(WINDOW):
-        code = code * np.uint64(0x9E3779B97F4A7C15) + ids[k: k + n]
+        code = code * _STEP + ids[k: k + n]
         full &= ids[k: k + n] > 0
         free += slots[k: k + n]
     at = np.flatnonzero(full & (free <= WINDOW - _LITERALS))
+    code = code[at]
+    if len(dense := np.flatnonzero(free > WINDOW - _LITERALS)):
+        exact = np.full(len(dense), _EXACT)
+        for k in range(WINDOW):
+            exact = exact * _STEP + plain[dense + k]
+        told = np.all([plain[dense + k] > 0 for k in range(WINDOW)], axis=0)
+        at, code = np.concatenate([at, dense[told]]), np.concatenate([code, exact[told]])
     if wanted is not None:
-        place = np.minimum(np.searchsorted(wanted, code[at]), len(wanted) - 1)
-        at = at[wanted[place] == code[at]]
-    return [{"at": int(i), "window": int(code[i].astype(np.int64)),
-             "slots": [words[j].decode(errors="replace") for j in range(i, i + WINDOW) if slots[j]]} for i in at]
+        hit = wanted[np.minimum(np.searchsorted(wanted, code), len(wanted) - 1)] == code
+        at, code = at[hit], code[hit]
+    return [{"at": int(i), "window": int(c),
+             "slots": [words[j].decode(errors="replace") for j in range(i, i + WINDOW) if slots[j]]}
+            for i, c in zip(at, code.view(np.int64))]
 
 
 def template_windows(text: Column, known: dict[bytes, int], wanted: np.ndarray | None = None) -> Column:

@@ -29,3 +29,12 @@ def test_blocks_find_the_same(spark, make_docs, monkeypatch):
     monkeypatch.setattr("stationflow.llm.decontamination._BLOCK_CHARS", 700)
     assert found() == once
     assert benchmark_leaks(docs, bench.limit(0)).count() == 0 and benchmark_leaks(docs.limit(0), bench).count() == 0
+
+
+def test_a_copy_of_an_item_full_of_numbers_covers_it_whole(spark, make_docs):
+    # Made-up exam questions.
+    items = {1: "What is the mean of 3 5 7 9 11 13 15 17?", 2: "3 5 7 9 11 13 15"}
+    bench = spark.createDataFrame([*items.items()], "item_id long, text string")
+    docs = make_docs([*((i, PROSE + t + " " + PROSE) for i, t in items.items()), (3, "2 4 6 8 10 12 14 16 18 20")])
+    got = {(r.doc, r.item): r.similarity for r in benchmark_leaks(docs, bench).collect()}
+    assert got == {(1, 1): 1.0, (1, 2): 1.0, (2, 2): 1.0}
