@@ -21,12 +21,17 @@ WINDOW = 5
 #: A window with fewer words that are not placeholders matches only word for word.
 _LITERALS = 2
 _EDGE = b".,;:!?\"'()[]"
+#: Marks, signs and currency that may stand before a number or name, as bytes of UTF-8.
+_LEAD = _EDGE + "{<>~=#*+-$€£¥₹−–—“”„‘’«¿¡±≈".encode()
+_LEADS = np.isin(np.arange(256), np.frombuffer(_LEAD, np.uint8))
 #: Units of measure and money, read as such after a number.
 UNITS = ("%", "cm", "cents", "days", "dollars", "euros", "feet", "g", "grams", "hours", "inches", "kg", "kilometers",
          "km", "liters", "m", "meters", "miles", "minutes", "mm", "months", "mph", "pounds", "seconds", "weeks", "years")
 _NUMBER, _NAME, _UNIT = (np.uint64(xxhash.xxh64_intdigest(x, 1)) for x in ("number", "name", "unit"))
 _EXACT, _STEP = np.uint64(xxhash.xxh64_intdigest("exact", 1)), np.uint64(0x9E3779B97F4A7C15)
-_SCHEMA = "array<struct<at int, window long, slots array<string>>>"
+#: What a word at each place of a window is multiplied by.
+_PLACES = np.array([pow(int(_STEP), WINDOW - 1 - k, 1 << 64) for k in range(WINDOW)], np.uint64)
+_SCHEMA = "array<struct<at int, window long, slots array<struct<word string, opens boolean>>>>"
 #: Benchmark text, in characters, that one scan of the documents looks for.
 _BLOCK_CHARS = 4_000_000
 
@@ -37,8 +42,11 @@ def word_hashes(texts: list[bytes]) -> dict[bytes, int]:
     return {w: xxhash.xxh64_intdigest(w) | 1 for w in words}
 
 
-def template(text: bytes, known: dict[bytes, int]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """The words, their hashes (0: not ``known``), the same with placeholders, and which are placeholders."""
+def template(text: bytes, known: dict[bytes, int]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, their hashes (0: not ``known``), the same with placeholders, which are placeholders, and which may be.
+
+    What may be one is a word with a capital that opens a sentence: a name or not.
+    """
     raw = text.split()
     words = [w.strip(_EDGE) for w in text.lower().split()]
     get = known.get
@@ -47,43 +55,60 @@ def template(text: bytes, known: dict[bytes, int]) -> tuple[list[bytes], np.ndar
     line = np.frombuffer(b"  ".join([*raw, b""]), np.uint8)
     ends = np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)) + 2) - 2
     starts = np.concatenate(([0], ends[:-1] + 2))
-    first, second, last = line[starts], line[starts + 1], line[ends - 1]
+    last = line[ends - 1]
+    for i in np.flatnonzero(_LEADS[line[starts]]):
+        starts[i] += len(raw[i]) - len(raw[i].lstrip(_LEAD))
+    first, second = line[starts], line[starts + 1]
     number = (first >= 48) & (first <= 57)
-    # Not at the start of a sentence, where any word has a capital.
+    # Any word has a capital at the start of a sentence.
     inner = np.concatenate(([False], ~np.isin(last[:-1], np.frombuffer(b".!?:", np.uint8))))
-    name = inner & (first >= 65) & (first <= 90) & (second >= 97)
+    capital = (first >= 65) & (first <= 90) & (second >= 97)
+    name = inner & capital
     unit = np.zeros(len(plain), bool)
     for i in np.flatnonzero(number[:-1]) + 1:
         unit[i] = words[i].decode(errors="replace") in UNITS
     ids = plain.copy()
     ids[number], ids[name], ids[unit] = _NUMBER, _NAME, _UNIT
-    return words, plain, ids, number | name | unit
+    slots = number | name | unit
+    return words, plain, ids, slots, capital & ~slots
 
 
 def _windows(text: bytes | None, known: dict[bytes, int], wanted: np.ndarray | None) -> list[dict]:
     if not text or len(text.split(None, WINDOW - 1)) < WINDOW:
         return []
-    words, plain, ids, slots = template(text, known)
+    words, plain, ids, slots, opens = template(text, known)
     n = len(words) - WINDOW + 1
     code, full, free = np.zeros(n, np.uint64), np.ones(n, bool), np.zeros(n, np.int8)
+    usable = (ids > 0) | opens
     for k in range(WINDOW):
         code = code * _STEP + ids[k: k + n]
-        full &= ids[k: k + n] > 0
+        full &= usable[k: k + n]
         free += slots[k: k + n]
+    dense = np.flatnonzero(free > WINDOW - _LITERALS)
     at = np.flatnonzero(full & (free <= WINDOW - _LITERALS))
-    code = code[at]
-    if len(dense := np.flatnonzero(free > WINDOW - _LITERALS)):
+    code, free, named = code[at], free[at], np.zeros(len(at), np.int8)
+    # A window counts once for each way to read the words that open sentences: as they are, or as names.
+    for k in range(WINDOW):
+        also = np.flatnonzero(opens[at + k] & (free < WINDOW - _LITERALS))
+        if len(also):
+            more = at[also]
+            code = np.concatenate([code, code[also] + (_NAME - ids[more + k]) * _PLACES[k]])
+            at, free = np.concatenate([at, more]), np.concatenate([free, free[also] + 1])
+            named = np.concatenate([named, named[also] | 1 << k])
+    if len(dense):
         exact = np.full(len(dense), _EXACT)
         for k in range(WINDOW):
             exact = exact * _STEP + plain[dense + k]
         told = np.all([plain[dense + k] > 0 for k in range(WINDOW)], axis=0)
         at, code = np.concatenate([at, dense[told]]), np.concatenate([code, exact[told]])
+        named = np.concatenate([named, np.zeros(told.sum(), np.int8)])
     if wanted is not None:
         hit = wanted[np.minimum(np.searchsorted(wanted, code), len(wanted) - 1)] == code
-        at, code = at[hit], code[hit]
-    return [{"at": int(i), "window": int(c),
-             "slots": [words[j].decode(errors="replace") for j in range(i, i + WINDOW) if slots[j]]}
-            for i, c in zip(at, code.view(np.int64))]
+        at, code, named = at[hit], code[hit], named[hit]
+    return [{"at": i, "window": c, "slots": [
+        {"word": words[i + k].decode(errors="replace"), "opens": not slots[i + k]}
+        for k in range(WINDOW) if slots[i + k] or m >> k & 1]}
+        for i, c, m in zip(at.tolist(), code.view(np.int64).tolist(), named.tolist())]
 
 
 def template_windows(text: Column, known: dict[bytes, int], wanted: np.ndarray | None = None) -> Column:
@@ -96,6 +121,32 @@ def template_windows(text: Column, known: dict[bytes, int], wanted: np.ndarray |
     return F.pandas_udf(find, _SCHEMA)(F.encode(text, "UTF-8"))
 
 
+def _consistent(windows: Column) -> Column:
+    """Struct of the ``places`` of an occurrence's windows that count, and whether values ``changed``.
+
+    None counts if a value became different ones.  A word that opens a
+    sentence is no name if it became different ones, so only the windows
+    that read it as a name fall away.
+    """
+    def check(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for found in batches:
+            rows = []
+            for group in found:
+                group = [(w["item_at"], [(p["was"], p["is"], p["opens"]) for p in w["pairs"]]) for w in group]
+                sure, all_ = {}, {}
+                for was, is_, opens in (p for _, pairs in group for p in pairs):
+                    all_.setdefault(was, set()).add(is_)
+                    if not opens:
+                        sure.setdefault(was, set()).add(is_)
+                kept = [] if any(len(v) > 1 for v in sure.values()) else [
+                    (at, pairs) for at, pairs in group if not any(o and len(all_[was]) > 1 for was, _, o in pairs)]
+                rows.append((sorted({at for at, _ in kept}), any(was != is_ for _, pairs in kept for was, is_, _ in pairs)))
+            yield pd.DataFrame(rows, columns=["places", "changed"])
+
+    check.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    return F.pandas_udf(check, "places array<int>, changed boolean")(windows)
+
+
 def _block_leaks(docs: DataFrame, items: DataFrame, key: str, text: str, least: float) -> DataFrame:
     """Leaks of a block of benchmark items whose size is bounded."""
     texts = [bytes(r[0]) for r in items.select(F.encode("item_text", "UTF-8")).collect()]
@@ -107,13 +158,13 @@ def _block_leaks(docs: DataFrame, items: DataFrame, key: str, text: str, least:
         {"at": "item_at", "slots": "item_slots"})
     of_docs = docs.select(docs[key].alias("doc"), F.inline(template_windows(docs[text], known, wanted)))
     # One occurrence: windows at the same distance in both texts.
-    pairs = F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("is"))
+    pairs = F.transform(F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("is")), lambda p: F.struct(
+        p["was"]["word"].alias("was"), p["is"]["word"].alias("is"), (p["was"]["opens"] | p["is"]["opens"]).alias("opens")))
     found = of_docs.join(of_items, "window").groupBy("doc", "item", "words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-    same = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["was"])))
-    found = found.where(same).groupBy("doc", "item", "words").agg(
-        F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"),
-        F.max(F.exists("pairs", lambda p: p["was"] != p["is"])).alias("changed"))
+        F.collect_set(F.struct("item_at", pairs.alias("pairs"))).alias("windows"))
+    found = found.select("doc", "item", "words", _consistent(F.col("windows")).alias("kept")).where(
+        F.size("kept.places") > 0).groupBy("doc", "item", "words").agg(
+        F.array_distinct(F.flatten(F.collect_set("kept.places"))).alias("places"), F.max("kept.changed").alias("changed"))
     covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + WINDOW - 1)))))
     return found.select("doc", "item", (covered / F.col("words")).alias("similarity"), "changed").where(
         F.col("similarity") >= least)

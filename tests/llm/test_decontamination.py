@@ -38,3 +38,19 @@ def test_a_copy_of_an_item_full_of_numbers_covers_it_whole(spark, make_docs):
     docs = make_docs([*((i, PROSE + t + " " + PROSE) for i, t in items.items()), (3, "2 4 6 8 10 12 14 16 18 20")])
     got = {(r.doc, r.item): r.similarity for r in benchmark_leaks(docs, bench).collect()}
     assert got == {(1, 1): 1.0, (1, 2): 1.0, (2, 2): 1.0}
+
+
+def test_changed_names_that_open_sentences_and_marked_numbers(spark, make_docs):
+    # Made-up exam questions.
+    items = {1: "Tom has 12 apples. Ann has 7 pears. How many pieces of fruit do they have together?",
+             2: "The shop sells a coat for $40 and (12 of them) a hat at -3 below the usual price.",
+             3: "The boat sails at dawn. The crew sleeps below while rain falls over the wide grey harbour."}
+    bench = spark.createDataFrame([*items.items()], "item_id long, text string")
+    docs = {1: items[1].replace("Tom", "Bob").replace("Ann", "Eve"),
+            2: items[2].replace("$40", "$95").replace("(12", "(31").replace("-3", "-8"),
+            3: items[3].replace("The boat", "A boat"), 4: PROSE + "so " + items[3][0].lower() + items[3][1:],
+            5: items[1].replace("Tom", "Bob").replace("12", "€30").replace("Ann", "Eve")}
+    got = {(r.doc, r.item): r for r in benchmark_leaks(make_docs([*docs.items()]), bench).collect()}
+    assert sorted(got) == [(1, 1), (2, 2), (3, 3), (4, 3), (5, 1)]
+    assert got[1, 1].similarity == got[2, 2].similarity == got[5, 1].similarity == got[4, 3].similarity == 1
+    assert got[1, 1].changed and got[2, 2].changed and not got[3, 3].changed and not got[4, 3].changed
