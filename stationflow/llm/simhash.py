@@ -192,6 +192,16 @@ def near_links(prints: DataFrame, radius: int = 2) -> DataFrame:
         link, "a long, b long").distinct()
 
 
+def _least_of_groups(printed: DataFrame, value: Column, radius: int) -> DataFrame:
+    """Each fingerprint ``fp`` with the least ``value`` of its group as ``component_id``."""
+    nodes = printed.groupBy("fp").agg(F.min(value).alias("least"))
+    linked = components(near_links(nodes.select("fp"), radius))
+    joined = nodes.join(linked, F.col("fp") == F.col("id"), "left").select(
+        "fp", "least", F.coalesce("component", "fp").alias("root"))
+    least = joined.groupBy("root").agg(F.min("least").alias("component_id"))
+    return joined.select("fp", "root").join(least, "root").select("fp", "component_id")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3,
                     radius: int = 2) -> DataFrame:
     """Each document's ``fingerprint`` (hex) and ``component_id``.
@@ -203,12 +213,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     never names a component that has another key.
     """
     printed = settle(docs.select(F.col(key), fingerprint(F.col(text), width).alias("fp")), "fingerprints")
-    nodes = printed.groupBy("fp").agg(F.min(key).alias("least"))
-    linked = components(near_links(nodes.select("fp"), radius))
-    joined = nodes.join(linked, F.col("fp") == F.col("id"), "left").select(
-        "fp", "least", F.coalesce("component", "fp").alias("root"))
-    least = joined.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = joined.select("fp", "root").join(least, "root").select("fp", "component_id")
+    named = _least_of_groups(printed, F.col(key), radius)
     return printed.join(named, "fp").select(
         key, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -217,15 +222,13 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
                          radius: int = 2) -> DataFrame:
     """``docs`` with one document left of each group of near-duplicates: the one with the smallest key.
 
-    Rows that repeat a key and belong to one group leave one row.  Rows
-    without a key have no name to drop them by and stay.
+    Rows are told apart by their place, not by their key, so different texts
+    that share a key each stay in their own group.  A row without a key is
+    left only where no row of its group has one.
     """
-    found = settle(near_duplicates(docs, key, text, width, radius), "near_duplicates")
-    gone = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("gone")).distinct()
-    rows = docs.join(gone, docs[key] == gone["gone"], "left_anti")
-    repeats = found.where(F.col(key) == F.col("component_id")).groupBy(key).count().where("count > 1")
-    if repeats.isEmpty():
-        return rows
-    again = rows.join(repeats.select(F.col(key).alias("gone")), rows[key] == F.col("gone"), "left_semi")
-    once = rows.join(repeats.select(F.col(key).alias("gone")), rows[key] == F.col("gone"), "left_anti")
-    return once.unionByName(again.dropDuplicates([key]))
+    rows = settle(docs.withColumns({"__print": fingerprint(F.col(text), width),
+                                    "__row": F.monotonically_increasing_id()}), "fingerprints")
+    printed = rows.select(F.col("__print").alias("fp"), F.col(key).alias("key"), F.col("__row").alias("at"))
+    first = _least_of_groups(printed, F.struct(F.col("key").isNull().alias("unnamed"), "key", "at"), radius)
+    gone = printed.join(first, "fp").where(F.col("at") != F.col("component_id.at")).select("at")
+    return rows.join(gone, rows["__row"] == gone["at"], "left_anti").drop("__print", "__row")

@@ -93,3 +93,10 @@ def test_no_rows(make_docs):
     assert near_duplicates(make_docs([(1, "a")]).limit(0)).count() == 0
     got = near_duplicates(make_docs([(None, "a b"), (None, "a b"), (4, "a b")])).collect()
     assert [r.component_id for r in got] == [4, 4, 4]
+
+
+def test_different_texts_that_share_a_key_each_keep_their_group(make_docs):
+    one, two = "the mill stands by the river " * 3, "rain fell on the harbour all night " * 3
+    rows = [(1, one), (2, one), (2, two), (3, two), (3, two), (5, "some other words"), (5, "not the same text")]
+    left = sorted((r.doc_id, r.text) for r in drop_near_duplicates(make_docs(rows)).collect())
+    assert left == sorted([(1, one), (2, two), (5, "some other words"), (5, "not the same text")])
