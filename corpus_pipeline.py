@@ -17,9 +17,10 @@ from stationflow.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labels know; texts without letters or unlike all of them go."""
-    net = language.train(docs)
-    found = docs.withColumn("__language", language.identify(docs["text"], net))
-    known = (F.col("__language.lang_pred") != language.UNKNOWN) & (F.col("__language.score") >= 0.3)
+    pieces = language.labelled_pieces(docs)
+    found = docs.withColumn("__language", language.identify(docs["text"], language.learn(pieces)))
+    known = (F.col("__language.lang_pred") != language.UNKNOWN) & language.is_familiar(
+        F.col("text"), language.Familiarity(pieces))
     return found.where(known).drop("__language")
 
 

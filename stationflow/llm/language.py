@@ -110,20 +110,98 @@ class ByteConvNet:
         return self
 
 
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang", per_label: int = 600,
-          seed: int = 3) -> ByteConvNet | None:
-    """A network that knows the labels of ``docs``, or None if there are none.
+class Familiarity:
+    """How much of a text is made of the usual letter sequences of a known language.
 
-    It learns from about ``per_label`` documents of each label and from a
-    piece of each, at a place that a hash chooses; so what reaches the
-    driver is bounded at any size of ``docs``.
+    The network always picks one of its labels; this tells whether the text
+    is like any of them.  A language's usual sequences are the most frequent
+    runs of three bytes that make up 98 % of its text.
+    """
+
+    def __init__(self, pieces: list) -> None:
+        held, learned = pieces[::5], [r for i, r in enumerate(pieces) if i % 5]
+        self.usual = self._usual(learned)
+        shares = [self.share(bytes(r.piece), self.tables()) for r in held] if learned else [0.0]
+        #: Texts below this are foreign: clearly stranger than all but one in a thousand held-out labelled texts.
+        self.bound = min(0.8, float(np.quantile(shares, 0.001)) - 0.1)
+
+    def _usual(self, pieces: list) -> list[np.ndarray]:
+        out = []
+        for label in sorted({r.label for r in pieces}):
+            codes, counts = np.unique(np.concatenate([_triples(bytes(r.piece)) for r in pieces if r.label == label]),
+                                      return_counts=True)
+            order = np.argsort(-counts, kind="stable")
+            before = np.cumsum(counts[order]) - counts[order]
+            out.append(codes[order[before < 0.98 * counts.sum()]])
+        return out
+
+    def tables(self) -> list[np.ndarray]:
+        """For each language, a bit for each run of three bytes."""
+        out = []
+        for codes in self.usual:
+            table = np.zeros(1 << 21, np.uint8)
+            np.bitwise_or.at(table, codes >> 3, (1 << (codes & 7)).astype(np.uint8))
+            out.append(table)
+        return out
+
+    def share(self, text: bytes, tables: list[np.ndarray]) -> float:
+        """The share of usual runs, each stretch of 256 by the language that suits it best.
+
+        Ten usual runs are added, so a few odd words alone prove nothing.
+        """
+        codes = _triples(text)
+        if not len(codes):
+            return 1.0
+        place, bit, starts = codes >> 3, (codes & 7).astype(np.uint8), np.arange(0, len(codes), 256)
+        best = np.max([np.add.reduceat((t[place] >> bit & 1).astype(np.int64), starts) for t in tables], axis=0)
+        return float((best.sum() + 10) / (len(codes) + 10))
+
+
+#: Bytes of letters as they are, all others as a space.
+_LETTERS = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.int32)
+
+
+def _triples(text: bytes) -> np.ndarray:
+    """All runs of three bytes of lower-cased words, with one space between words."""
+    x = _LETTERS[np.frombuffer(b" " + text.lower() + b" ", np.uint8)]
+    x = x[np.concatenate(([True], (x[1:] != 32) | (x[:-1] != 32)))]
+    return x[:-2] << 16 | x[1:-1] << 8 | x[2:]
+
+
+def is_familiar(text: Column, known: Familiarity) -> Column:
+    """Whether a text is like one of the known languages, or like several in turn."""
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tables = known.tables()
+        for texts in batches:
+            yield pd.Series([known.share(t or b"", tables) >= known.bound for t in texts], dtype=bool)
+
+    judge.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    return F.pandas_udf(judge, "boolean")(F.encode(text, "UTF-8"))
+
+
+def labelled_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
+                    per_label: int = 600, seed: int = 3) -> list:
+    """Rows of ``label`` and ``piece`` to learn from.
+
+    They are pieces of about ``per_label`` documents of each label, at a
+    place that a hash chooses; so what reaches the driver is bounded at any
+    size of ``docs``.
     """
     rows = label_sample(docs.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")), key, label,
                         per_label, seed)
     length = F.greatest(F.length(text) - 500, F.lit(1))
     piece = F.substring(F.col(text), (F.pmod(F.xxhash64(key), length) + 1).cast("int"), F.lit(500))
     pieces = rows.select(F.col(label).alias("label"), F.encode(piece, "UTF-8").alias("piece")).collect()
-    pieces.sort(key=lambda r: (r.label, bytes(r.piece)))
+    return sorted(pieces, key=lambda r: (r.label, bytes(r.piece)))
+
+
+def train(docs: DataFrame, **options) -> ByteConvNet | None:
+    """A network that knows the labels of ``docs``, or None if there are none; ``options`` as for ``labelled_pieces``."""
+    return learn(labelled_pieces(docs, **options))
+
+
+def learn(pieces: list) -> ByteConvNet | None:
+    """A network that learned from ``labelled_pieces``, or None if there are none."""
     if not pieces:
         return None
     labels = sorted({r.label for r in pieces})
