@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,9 +27,9 @@ CUES = {"access", "apikey", "api_key", "auth", "authorization", "bearer", "crede
         "private", "secret", "token"}
 LEARNED = "learned"
 _DIGIT = re.compile("[0-9]")
-_LEFT, _RIGHT = re.compile(r"[A-Za-z0-9+/_-]*\Z"), re.compile(r"[A-Za-z0-9+/_-]*")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,}")
 _WORD = re.compile(r"\w+")
-_LEAST = 8
+_CUE = re.compile(rf"\b(?:{'|'.join(sorted(CUES))})\b")
 _OUT, _BEGIN, _IN = range(3)
 _SCHEMA = ("n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
@@ -44,19 +45,30 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
+def _announced(text: str) -> set[int]:
+    """Where the two words after each cue start."""
+    low = text.lower()
+    if len(low) != len(text):  # a few letters grow in lower case
+        low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    if not any(cue in low for cue in CUES):
+        return set()
+    return {w.start() for m in _CUE.finditer(low) for w in islice(_WORD.finditer(low, m.end()), 2)}
+
+
 def token_runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring tokens that may belong to a secret: eight characters or more, with a digit.
+    """Runs of neighbouring tokens that may belong to a secret.
 
-    All other tokens are outside by definition, which cuts the chain, so
-    decoding each run by itself is exact.
+    These have eight characters or more, and a digit, mixed case or one of
+    the ``CUES`` among the two words before.  All other tokens are outside
+    by definition, which cuts the chain, so decoding each run by itself is
+    exact.
     """
     run: list[tuple[int, int]] = []
-    at = 0
-    while m := _DIGIT.search(text, at):
-        low = max(at, m.start() - 200)
-        start = low + _LEFT.search(text[low: m.start()]).start()
-        end = at = _RIGHT.match(text, m.start()).end()
-        if end - start < _LEAST:
+    announced = _announced(text)
+    for m in _TOKEN.finditer(text):
+        (start, end), token = m.span(), m[0]
+        if (token[1:].islower() or token.isupper()) and not _DIGIT.search(token) and (
+                end - len(token.lstrip("+/-")) not in announced or token.lower() in CUES):
             continue
         if run and (start - run[-1][1] > 8 or _WORD.search(text, run[-1][1], start)):
             yield run
