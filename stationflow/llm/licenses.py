@@ -14,18 +14,20 @@ STATEMENTS = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License.",
+                   "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
                    "SPDX-License-Identifier: Apache-2.0"),
     "MIT": ("Released under the MIT License", "The MIT License (MIT)", "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files, to deal in the Software without restriction"),
     "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license", "SPDX-License-Identifier: BSD-3-Clause",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following license conditions are met"),
+                     "provided that the following conditions are met"),
     "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License",
-                "SPDX-License-Identifier: GPL-3.0-or-later"),
+                "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "SPDX-License-Identifier: GPL-3.0-or-later"),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "Mozilla Public License Version 2.0",
                 "SPDX-License-Identifier: MPL-2.0"),
     "CC-BY-4.0": ("Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 "
                   "International License"),
@@ -34,19 +36,77 @@ STATEMENTS = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons "
                      "Attribution-NonCommercial 4.0 International License"),
 }
-#: Only lines with one of these say anything about a licence.
-ANCHOR = r"(?i)licen[cs]|spdx|permission is hereby"
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+        "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+        "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+        "with the distribution. ")
+_BSD_NAMES = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission. ")
+_BSD_END = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+            "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+            "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+            "INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+            "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+            "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY "
+            "OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+#: Whole texts of the short licences, for whole licence files and headers.
+TEXTS = {
+    "BSD-2-Clause": _BSD + _BSD_END,
+    "BSD-3-Clause": _BSD + _BSD_NAMES + _BSD_END,
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+           "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+           "permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright "
+           "notice and this permission notice shall be included in all copies or substantial portions of the Software. THE "
+           "SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+           "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS "
+           "OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+           "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+}
+#: Every known wording has one of these, also where a comment wraps it.
+ANCHOR = r"(?i)licen[cs]|spdx|permission\W+is\W+hereby|redistribution\W+and\W+use|free\W+software"
+#: What opens a line of a comment.
+_MARK = r"[ \t]*(?:/\*+|\*+/?|//+|#+|--+|;+|%+|<!--)"
 _TERM = "[a-z0-9][a-z0-9.+-]*[a-z0-9]|[a-z0-9]"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.-][a-z0-9]+)*$"
+_NOTICE = r"(?i)(^|/)notice([.-][a-z0-9]+)*$"
 
 
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
 
 
+def _wordings() -> list[tuple[str, bool, str]]:
+    """Licence, whether the wording is the whole text, and the wording."""
+    return [(name, False, line) for name, lines in STATEMENTS.items() for line in lines] + [
+        (name, True, text) for name, text in TEXTS.items()]
+
+
+def _said(path: Column, text: Column) -> Column:
+    """What a file says, as structs of ``whole`` and ``said``.
+
+    Parts are its lines, and its sentences without line breaks and comment
+    marks.  The whole is the text of a licence file, or the comment that
+    opens any other file.
+    """
+    lines = F.split(text, "\r?\n")
+    code = F.array_position(F.transform(lines, lambda l: l.rlike(rf"^(?:{_MARK}|\s*$)")), False).cast("int")
+    header = F.when(text.rlike(r"^\s*/\*"), F.substring_index(text, "*/", 1)).when(code == 0, text).otherwise(
+        F.array_join(F.slice(lines, F.lit(1), F.greatest(code - 1, F.lit(0))), "\n"))
+    bare = F.regexp_replace(text, rf"(?m)^{_MARK}[ \t]*", "")
+    # Copyright lines have no full stop and belong to no sentence.
+    bare = F.regexp_replace(bare, r"(?im)^[ \t]*(?:copyright|\(c\)|all rights reserved).*$", "\n\n")
+    sentences = F.split(bare, r"\r?\n[ \t]*\r?\n|(?<=[.:])\s+(?=[A-Z])")
+    parts = F.array_distinct(F.concat(lines, sentences))
+    whole = F.when(F.coalesce(path.rlike(LICENSE_FILE), F.lit(False)), text).otherwise(header)
+    return F.concat(F.transform(parts, lambda s: F.struct(F.lit(False).alias("whole"), s.alias("said"))),
+                    F.array(F.struct(F.lit(True).alias("whole"), whole.alias("said"))))
+
+
 def term_weights(texts: Column, files: DataFrame) -> tuple[dict[str, float], float]:
     """Inverse document frequency of the statements' terms over all ``files``, and that of a term never seen."""
-    known = sorted({t for lines in STATEMENTS.values() for line in lines for t in re.findall(_TERM, line.lower())})
+    known = sorted({t for _, _, said in _wordings() for t in re.findall(_TERM, said.lower())})
     own = F.array_intersect(F.array_distinct(_terms(F.coalesce(texts, F.lit("")))), F.array(*map(F.lit, known)))
     counts = {r["term"]: r["count"] for r in files.select(F.explode(own).alias("term")).groupBy("term").count().collect()}
     rows = files.count()
@@ -57,35 +117,36 @@ def term_weights(texts: Column, files: DataFrame) -> tuple[dict[str, float], flo
 def stated_licenses(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
     """The licence that each file states: ``file`` (its path), ``license`` and ``score``.
 
-    Every line of every file that names a licence is compared with the known
-    statements by the cosine of their TF-IDF vectors; a file has the licence
-    of its best line, if that reaches 0.6.  Of equal scores the first name
-    wins.
+    Every line and sentence that names a licence is compared with the known
+    statements by the cosine of their TF-IDF vectors, and the whole header or
+    licence file with whole licence texts.  A file has the licence of the
+    whole text it equals to 0.8, else of its best statement, if that reaches
+    0.6.  Of equal scores the first name wins.
     """
     weights, unseen = term_weights(files[text], files)
     spark = files.sparkSession
     vectors = []
-    for name, lines in STATEMENTS.items():
-        for i, line in enumerate(lines):
-            tf = Counter(re.findall(_TERM, line.lower()))
-            norm = math.sqrt(sum((n * weights[t]) ** 2 for t, n in tf.items()))
-            vectors += [(name, i, t, weights[t], n * weights[t] / norm) for t, n in tf.items()]
+    for i, (name, whole, said) in enumerate(_wordings()):
+        tf = Counter(re.findall(_TERM, said.lower()))
+        norm = math.sqrt(sum((n * weights[t]) ** 2 for t, n in tf.items()))
+        vectors += [(name, whole, i, t, weights[t], n * weights[t] / norm) for t, n in tf.items()]
     statements = F.broadcast(spark.createDataFrame(
-        vectors, "license string, line int, term string, idf double, share double"))
+        vectors, "license string, whole boolean, line int, term string, idf double, share double"))
     lines = files.where(files[text].rlike(ANCHOR)).select(
-        files[path].alias("file"), F.explode(F.split(files[text], "\r?\n")).alias("said")).where(
+        files[path].alias("file"), F.inline(_said(files[path], files[text]))).where(
         F.col("said").rlike(ANCHOR)).distinct()
-    terms = lines.select("file", F.xxhash64("said").alias("at"), F.explode(_terms(F.col("said"))).alias("term")).groupBy(
-        "file", "at", "term").agg(F.count(F.lit(1)).alias("n"))
+    terms = lines.select("file", "whole", F.xxhash64("whole", "said").alias("at"), F.explode(_terms(F.col("said"))).alias("term")).groupBy(
+        "file", "whole", "at", "term").agg(F.count(F.lit(1)).alias("n"))
     idf = F.broadcast(statements.select("term", "idf").distinct())
     weighed = terms.join(idf, "term", "left").withColumn("w", F.col("n") * F.coalesce("idf", F.lit(unseen))).drop("idf")
     norms = weighed.groupBy("file", "at").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    dots = weighed.join(statements, "term").groupBy("file", "at", "license", "line").agg(
+    dots = weighed.join(statements.drop("idf"), ["term", "whole"]).groupBy("file", "whole", "at", "license", "line").agg(
         F.sum(F.col("w") * F.col("share")).alias("dot"))
     both = dots.join(norms.withColumnsRenamed({"file": "of", "at": "where"}),
                      F.col("file").eqNullSafe(F.col("of")) & (F.col("at") == F.col("where")))
-    scored = both.select("file", "license", F.least(F.col("dot") / F.col("norm"), F.lit(1.0)).alias("score")).where("score >= 0.6")
-    best = scored.groupBy("file").agg(F.min(F.struct((-F.round("score", 9)).alias("less"), "license")).alias("b"))
+    scored = both.select("file", "license", "whole", F.least(F.col("dot") / F.col("norm"), F.lit(1.0)).alias("score")).where(
+        F.col("score") >= F.when(F.col("whole"), 0.8).otherwise(0.6))
+    best = scored.groupBy("file").agg(F.min(F.struct((~F.col("whole")).alias("part"), (-F.round("score", 9)).alias("less"), "license")).alias("b"))
     return best.select("file", "b.license", (-F.col("b.less")).alias("score"))
 
 
@@ -100,12 +161,16 @@ def license_scan(files: DataFrame, path: str = "path", text: str = "text") -> Da
     A file's own statement counts first (``stated``).  Else it has the licence of
     the licence file in its directory or the nearest one above
     (``inherited``, with ``origin_dir``).  If a directory has several licence
-    files the best score wins.  Files with neither, or without a path, have
-    NULLs.
+    files the best score wins; if it has some and none is recognised, nothing
+    is inherited from further up, as its terms are others.  A notice file
+    without a licence does not count.  Files with neither, or without a
+    path, have NULLs.
     """
     stated = stated_licenses(files, path, text)
-    of_dir = stated.where(F.col("file").rlike(LICENSE_FILE)).groupBy(_directory(F.col("file")).alias("origin_dir")).agg(
-        F.min(F.struct((-F.col("score")).alias("less"), "license")).alias("b"))
+    own_files = files.select(files[path].alias("at")).where(F.col("at").rlike(LICENSE_FILE)).join(
+        stated, F.col("at") == F.col("file"), "left").where(F.col("license").isNotNull() | ~F.col("at").rlike(_NOTICE))
+    of_dir = own_files.groupBy(_directory(F.col("at")).alias("origin_dir")).agg(
+        F.min(F.when(F.col("license").isNotNull(), F.struct((-F.col("score")).alias("less"), "license"))).alias("b"))
     dirs = files.select(_directory(files[path]).alias("dir")).where("dir is not null").distinct()
     parts = F.split("dir", "/")
     above = dirs.select("dir", F.explode(F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(
@@ -120,4 +185,4 @@ def license_scan(files: DataFrame, path: str = "path", text: str = "text") -> Da
     return joined.select("row", F.coalesce("license", "inherited").alias("license"),
                          F.coalesce("score", "dir_score").alias("score"),
                          F.when(own, "stated").when(F.col("inherited").isNotNull(), "inherited").alias("origin"),
-                         F.when(~own, F.col("origin_dir")).alias("origin_dir"))
+                         F.when(~own & F.col("inherited").isNotNull(), F.col("origin_dir")).alias("origin_dir"))

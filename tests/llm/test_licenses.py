@@ -1,4 +1,6 @@
-from stationflow.llm.licenses import license_scan
+import textwrap
+
+from stationflow.llm.licenses import TEXTS, license_scan
 
 from .conftest import ODD_TEXTS
 
@@ -16,3 +18,20 @@ def test_own_statement_then_nearest_directory(spark):
     assert got["a/b/x.txt"] == ("GPL-3.0", "inherited", "a") and got["c/d/z.txt"] == ("MIT", "inherited", "")
     assert got["top.txt"] == ("MIT", "inherited", "") and got[None] == (None, None, None)
     assert license_scan(df.limit(0)).count() == 0
+
+
+def test_whole_texts_wrapped_statements_and_unknown_licences(spark):
+    wrap = lambda text, mark="": "\n".join(mark + line for line in textwrap.wrap(text, 70))
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+           "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.")
+    files = {"LICENSE": "The MIT License (MIT)", "b2/LICENSE": "Copyright (c) 2020, The Mill\n\n" + wrap(TEXTS["BSD-2-Clause"]),
+             "b3/LICENSE": "Copyright (c) 2020, The Mill\nAll rights reserved.\n\n" + wrap(TEXTS["BSD-3-Clause"]), "b3/x.c": "code",
+             "m/x.c": "/* Copyright 2020 The Mill\n" + wrap(mpl, " * ") + " */\nint main;", "m/y.py": wrap(mpl, "# ") + "\nimport os",
+             "h/x.py": wrap(TEXTS["BSD-2-Clause"], "# ") + "\nimport os",
+             "own/LICENSE": "You may look at this code on Sundays only.", "own/a/x.c": "code", "n/NOTICE": "Made at the mill.", "n/x.c": "code"}
+    df = spark.createDataFrame([*files.items()], "path string, text string")
+    got = {r.row.path: (r.license, r.origin, r.origin_dir) for r in license_scan(df).collect()}
+    assert got["b2/LICENSE"] == ("BSD-2-Clause", "stated", None) and got["b3/LICENSE"] == ("BSD-3-Clause", "stated", None)
+    assert got["b3/x.c"] == ("BSD-3-Clause", "inherited", "b3") and got["h/x.py"] == ("BSD-2-Clause", "stated", None)
+    assert got["m/x.c"] == got["m/y.py"] == ("MPL-2.0", "stated", None)
+    assert got["own/LICENSE"] == got["own/a/x.c"] == (None, None, None) and got["n/x.c"] == ("MIT", "inherited", "")
