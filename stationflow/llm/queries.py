@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import (chat, decontamination, language, mixing, quality, secret_scan, sharding, simhash,
-                             toxicity)
+from stationflow.llm import (chat, decontamination, language, mixing, quality, quality_model, secret_scan, sharding,
+                             simhash, toxicity)
 from stationflow.sources.tables import read_table
 
 
@@ -76,3 +76,11 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.benchmark_leaks(read_table(spark, data_dir, "documents"),
                                             read_table(spark, data_dir, "benchmark"))
     return found.withColumnsRenamed({"doc": "doc_id", "item": "item_id"})
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's learned quality; a third of the labelled documents is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    score = quality_model.train(docs, read_table(spark, data_dir, "labels").where(~_held_out(3, 1)))
+    return docs.select("doc_id", _held_out(3, 1).alias("held_out"), score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
