@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import (chat, decontamination, language, mixing, quality, quality_model, secret_scan, sharding,
-                             simhash, toxicity)
+from stationflow.llm import (chat, decontamination, language, mixing, phrases, quality, quality_model, secret_scan,
+                             sharding, simhash, toxicity)
 from stationflow.sources.tables import read_table
 
 
@@ -84,3 +84,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     score = quality_model.train(docs, read_table(spark, data_dir, "labels").where(~_held_out(3, 1)))
     return docs.select("doc_id", _held_out(3, 1).alias("held_out"), score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
