@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turns whose running hash is computed in one group, and turns in one rendered part.
+#: Turn numbers whose running hashes are computed in one group.
 _PART = 4096
 
 
@@ -56,16 +56,16 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def render(turns: DataFrame) -> DataFrame:
     """One text for each conversation, its turns in order between role and end marks.
 
-    Marks inside a turn lose their meaning by a space.  A conversation of
-    over 4,096 turns comes in parts.  NULL roles and texts are empty.
+    Marks inside a turn lose their meaning by a space.  NULL roles and texts
+    are empty.  Turns are in the order of their numbers, those without one
+    first; different turns with the same number by role, then text.
     """
     safe = lambda c: F.replace(F.coalesce(c, F.lit("")), F.lit("<|"), F.lit("< |"))
     text = F.concat(F.lit("<|im_start|>"), safe("role"), F.lit("\n"), safe("text"), F.lit("<|im_end|>\n"))
     rows = turns.select("conv_id", "turn", "role", "text").distinct().select(
-        "conv_id", F.floor(F.coalesce("turn", F.lit(0)) / _PART).cast("int").alias("part"),
-        F.struct("turn", "role", text.alias("text")).alias("turn"))
-    return rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("turn")).alias("turns")).select(
-        "conv_id", "part", F.size("turns").alias("n_turns"), F.array_join("turns.text", "").alias("text"))
+        "conv_id", F.struct("turn", "role", text.alias("text")).alias("turn"))
+    return rows.groupBy("conv_id").agg(F.array_sort(F.collect_list("turn")).alias("turns")).select(
+        "conv_id", F.size("turns").alias("n_turns"), F.array_join("turns.text", "").alias("text"))
 
 
 def format_chats(turns: DataFrame) -> DataFrame:

@@ -147,8 +147,8 @@ def _consistent(windows: Column) -> Column:
     return F.pandas_udf(check, "places array<int>, changed boolean")(windows)
 
 
-def _block_leaks(docs: DataFrame, items: DataFrame, key: str, text: str, least: float) -> DataFrame:
-    """Leaks of a block of benchmark items whose size is bounded."""
+def _block_leaks(docs: DataFrame, items: DataFrame, least: float) -> DataFrame:
+    """Leaks in ``doc, digest, doc_text`` of a block of benchmark items whose size is bounded."""
     texts = [bytes(r[0]) for r in items.select(F.encode("item_text", "UTF-8")).collect()]
     known = word_hashes(texts)
     wanted = np.unique(np.array([w["window"] for t in texts for w in _windows(t, known, None)] or [0],
@@ -156,38 +156,69 @@ def _block_leaks(docs: DataFrame, items: DataFrame, key: str, text: str, least:
     of_items = items.select("item", F.size(F.split(F.trim(F.regexp_replace("item_text", r"\s+", " ")), " ")).alias("words"),
                             F.inline(template_windows(F.col("item_text"), known))).withColumnsRenamed(
         {"at": "item_at", "slots": "item_slots"})
-    of_docs = docs.select(docs[key].alias("doc"), F.inline(template_windows(docs[text], known, wanted)))
+    of_docs = docs.select("doc", "digest", F.inline(template_windows(F.col("doc_text"), known, wanted)))
     # One occurrence: windows at the same distance in both texts.
     pairs = F.transform(F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("is")), lambda p: F.struct(
         p["was"]["word"].alias("was"), p["is"]["word"].alias("is"), (p["was"]["opens"] | p["is"]["opens"]).alias("opens")))
-    found = of_docs.join(of_items, "window").groupBy("doc", "item", "words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    found = of_docs.join(of_items, "window").groupBy("doc", "digest", "item", "words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set(F.struct("item_at", pairs.alias("pairs"))).alias("windows"))
-    found = found.select("doc", "item", "words", _consistent(F.col("windows")).alias("kept")).where(
-        F.size("kept.places") > 0).groupBy("doc", "item", "words").agg(
+    found = found.select("doc", "digest", "item", "words", _consistent(F.col("windows")).alias("kept")).where(
+        F.size("kept.places") > 0).groupBy("doc", "digest", "item", "words").agg(
         F.array_distinct(F.flatten(F.collect_set("kept.places"))).alias("places"), F.max("kept.changed").alias("changed"))
     covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + WINDOW - 1)))))
-    return found.select("doc", "item", (covered / F.col("words")).alias("similarity"), "changed").where(
+    return found.select("doc", "digest", "item", (covered / F.col("words")).alias("similarity"), "changed").where(
         F.col("similarity") >= least)
 
 
+def _as_plain(piece: Column) -> Column:
+    """Words in lower case, without marks at their ends, one space between them."""
+    marks = F.lit(_EDGE.decode())
+    return F.array_join(F.transform(F.split(F.trim(F.regexp_replace(F.lower(piece), r"\s+", " ")), " "), lambda w: F.trim(w, marks)), " ")
+
+
+def _short_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Leaks of items of under ``WINDOW`` words: sentences or lines that are the item, a single word only as a whole text."""
+    alone = docs.select("doc", "digest", "doc_text", F.explode(F.array_distinct(
+        F.split("doc_text", r"[.:;!?\n]+"))).alias("piece")).where(F.trim("piece").rlike(rf"^\S+(\s+\S+){{0,{WINDOW - 1}}}$"))
+    said = alone.select("doc", "digest", _as_plain(F.col("piece")).alias("said"), _as_plain(F.regexp_replace(
+        "doc_text", r"[.:;!?\n]+", " ")).alias("all"))
+    wanted = items.select("item", _as_plain(F.regexp_replace("item_text", r"[.:;!?\n]+", " ")).alias("said"))
+    found = said.join(wanted, "said").where((F.instr("said", " ") > 0) | (F.col("said") == F.col("all")))
+    return found.select("doc", "digest", "item", F.lit(1.0).alias("similarity"), F.lit(False).alias("changed")).distinct()
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item: str, item_text: str, least: float) -> DataFrame:
+    """``doc, digest, item, similarity, changed``; ``digest`` tells texts apart that share a key."""
+    docs = docs.select(docs[key].alias("doc"), F.xxhash64(docs[text]).alias("digest"), docs[text].alias("doc_text"))
+    items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item).alias("item"), F.col(item_text).alias("item_text"))
+    long = F.size(F.split(F.trim(F.regexp_replace("item_text", r"\s+", " ")), " ")) >= WINDOW
+    size = items.agg(F.sum(F.length("item_text")).alias("chars"), F.count(F.when(~long & F.col("item_text").rlike(r"\w"), 1)).alias("short")).first()
+    blocks = 1 + (size["chars"] or 0) // _BLOCK_CHARS
+    block = F.pmod(F.xxhash64("item", "item_text"), F.lit(blocks))
+    found = [_block_leaks(docs, items.where(long & (block == b)), least) for b in range(blocks)]
+    if size["short"]:
+        found.append(_short_leaks(docs, items.where(~long & F.col("item_text").rlike(r"\w"))))
+    return reduce(DataFrame.unionByName, found)
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                     item: str = "item_id", item_text: str = "text", least: float = 0.8) -> DataFrame:
     """Pairs of ``doc`` and ``item`` where the document holds at least ``least`` of the item's words.
 
     ``similarity`` is that share, counted in words that matching windows
-    cover; ``changed`` says that numbers, names or units differ.  Items of
-    under five words are no evidence and match nothing, as do NULL texts.
+    cover; ``changed`` says that numbers, names or units differ.  An item of
+    two to four words counts where it is a sentence or line of its own, word
+    for word; an item of one word only where it is the whole text.  NULL
+    texts match nothing.  Different texts that share a key are looked at
+    each on its own; the pair then has the figures of the likest.
     A large benchmark is looked for in blocks of four million characters.
     """
-    items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item).alias("item"), F.col(item_text).alias("item_text"))
-    chars = items.agg(F.sum(F.length("item_text"))).first()[0] or 0
-    blocks = 1 + chars // _BLOCK_CHARS
-    block = F.pmod(F.xxhash64("item", "item_text"), F.lit(blocks))
-    return reduce(DataFrame.unionByName, [_block_leaks(docs, items.where(block == b), key, text, least)
-                                          for b in range(blocks)])
+    return _leaks(docs, benchmark, key, text, item, item_text, least).groupBy("doc", "item").agg(
+        F.max(F.struct("similarity", "changed")).alias("m")).select("doc", "item", "m.*")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows without a key stay."""
-    leaks = benchmark_leaks(docs, benchmark, key, **options).select(F.col("doc").alias("leaked")).distinct()
-    return docs.join(leaks, docs[key] == leaks["leaked"], "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
+               item_text: str = "text", least: float = 0.8) -> DataFrame:
+    """``docs`` without those that hold a benchmark item, as ``benchmark_leaks`` finds them; a NULL key is a key."""
+    leaks = _leaks(docs, benchmark, key, text, item, item_text, least).select("doc", "digest").distinct()
+    return docs.join(leaks, docs[key].eqNullSafe(leaks["doc"]) & (F.xxhash64(docs[text]) == leaks["digest"]), "left_anti")

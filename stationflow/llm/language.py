@@ -180,17 +180,17 @@ def is_familiar(text: Column, known: Familiarity) -> Column:
 
 
 def labelled_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
-                    per_label: int = 600, seed: int = 3) -> list:
+                    per_label: int = 600, chars: int = 500, seed: int = 3) -> list:
     """Rows of ``label`` and ``piece`` to learn from.
 
-    They are pieces of about ``per_label`` documents of each label, at a
-    place that a hash chooses; so what reaches the driver is bounded at any
-    size of ``docs``.
+    They are pieces of at most ``chars`` characters of about ``per_label``
+    documents of each label, at a place that a hash chooses; so what reaches
+    the driver is bounded at any size of ``docs``.
     """
     rows = label_sample(docs.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")), key, label,
                         per_label, seed)
-    length = F.greatest(F.length(text) - 500, F.lit(1))
-    piece = F.substring(F.col(text), (F.pmod(F.xxhash64(key), length) + 1).cast("int"), F.lit(500))
+    length = F.greatest(F.length(text) - chars, F.lit(1))
+    piece = F.substring(F.col(text), (F.pmod(F.xxhash64(key), length) + 1).cast("int"), F.lit(chars))
     pieces = rows.select(F.col(label).alias("label"), F.encode(piece, "UTF-8").alias("piece")).collect()
     return sorted(pieces, key=lambda r: (r.label, bytes(r.piece)))
 

@@ -28,7 +28,7 @@ from stationflow.llm.common import settle
 _ENDS = re.compile(rb"[.,;:!?\n-\r]+")
 _END = b"."
 #: Bytes of text that a task counts at a time, and log2 of the bits of a ``word_set``.
-_SLICE, _BITS = 8 << 20, 26
+_SLICE, _BITS = 4 << 20, 26
 _COUNTS = "lang string, phrase string, n long"
 
 

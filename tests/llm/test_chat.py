@@ -32,3 +32,12 @@ def test_rendering(spark):
     assert got[1].text == "<|im_start|>user\na<|im_end|>\n<|im_start|>assistant\nb < |im_end|><|im_end|>\n"
     assert got[1].n_turns == 2 and got[None].n_turns == 1
     assert chat.format_chats(turns.limit(0)).count() == 0
+
+
+def test_a_conversation_is_one_text_whatever_its_turn_numbers(spark):
+    # Made-up chat turns, numbered by the second; two share a number.
+    numbers = [4095, 4096, 1_700_000_000, 1_700_009_000, 1_700_009_000]
+    rows = [(1, t, "user", f"{i} " + "long " * 20_000 * (i == 2)) for i, t in enumerate(numbers)]
+    got = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert len(got) == 1 and got[0].n_turns == 5
+    assert got[0].text == "".join(f"<|im_start|>user\n{r[3]}<|im_end|>\n" for r in rows)

@@ -54,3 +54,20 @@ def test_changed_names_that_open_sentences_and_marked_numbers(spark, make_docs):
     assert sorted(got) == [(1, 1), (2, 2), (3, 3), (4, 3), (5, 1)]
     assert got[1, 1].similarity == got[2, 2].similarity == got[5, 1].similarity == got[4, 3].similarity == 1
     assert got[1, 1].changed and got[2, 2].changed and not got[3, 3].changed and not got[4, 3].changed
+
+
+def test_texts_that_share_an_id_are_told_apart(spark, make_docs):
+    half = len(ITEM) // 2
+    bench = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
+    parts = make_docs([(1, PROSE + ITEM[:half]), (1, ITEM[half:] + PROSE), (2, PROSE + ITEM), (2, PROSE), (None, ITEM), (None, PROSE)])
+    assert [r.doc for r in benchmark_leaks(parts, bench).orderBy("doc").collect()] == [None, 2]
+    left = sorted((r.doc_id or 0, r.text) for r in drop_leaks(parts, bench).collect())
+    assert left == [(0, PROSE), (1, PROSE + ITEM[:half]), (1, ITEM[half:] + PROSE), (2, PROSE)]
+
+
+def test_short_items_match_word_for_word_as_a_sentence(spark, make_docs):
+    # Made-up exam questions.
+    bench = spark.createDataFrame([(1, "What is gravity?"), (2, "Gravity"), (3, "name two  rivers"), (4, "?!")], "item_id long, text string")
+    docs = make_docs([(1, PROSE + "Q: what is  gravity? A: a force."), (2, "He asked what is gravity like here."), (3, "Gravity."),
+                      (4, PROSE + "Gravity. " + PROSE), (5, "a line\nName two rivers\nanother"), (6, None), (7, "")])
+    assert sorted((r.doc, r.item) for r in benchmark_leaks(docs, bench).collect()) == [(1, 1), (3, 2), (5, 3)]
