@@ -45,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document with its shard of 24 and its slot there."""
-    return sharding.shard_rows(docs, "doc_id", 24).select("row.*", "shard", "slot")
+    """Each document with its shard of 24 and its slot there, in place of columns of these names."""
+    return sharding.shard_rows(docs.drop("shard", "slot"), "doc_id", 24).select("row.*", "shard", "slot")
 
 
 STAGES = [
