@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.convert import city_name, event_date
-from stationflow.operators import climate, forecast, history
+from stationflow.operators import climate, forecast, history, periods
 from stationflow.operators import messages as M
 from stationflow.operators import observations as O
 from stationflow.operators import subjects as S
@@ -261,3 +261,11 @@ def temperature_forecast(spark: SparkSession, data_dir: str, split: int = 1_709_
     if not forecast.train(obs, split, model):
         return spark.createDataFrame([], "station_id string, epoch long, temp float, predicted_temp double")
     return forecast.predict(spark, obs, split, model)
+
+
+def period_reports(spark: SparkSession, data_dir: str, periods_: list[tuple[str, str]] = periods.FIRST_QUARTER,
+                   path: str | None = None) -> DataFrame:
+    """Stations and typical temperatures per country and period, from daily summaries saved at ``path``."""
+    path = path or os.path.join(new_work_dir(spark, "periods"), "daily_summaries")
+    periods.save_daily_summaries(_dedupe(spark, data_dir, "country", "temp"), path)
+    return periods.report(spark, path, periods_)

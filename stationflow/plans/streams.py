@@ -20,7 +20,7 @@ from stationflow.sinks.changelog import ChangeLogTable
 from stationflow.sinks.tables import TableSink
 from stationflow.sources.broker import read_recorded_stream, stream_path
 from stationflow.sources.tables import read_table, table_path
-from stationflow.streaming import alerts, ingest, poll, upsert, windows
+from stationflow.streaming import alerts, ingest, poll, silence, upsert, windows
 
 DRAIN = {"availableNow": True}
 
@@ -161,6 +161,14 @@ def weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.alerts.current(spark)
 
 
+def station_silence_alarms(spark: SparkSession, data_dir: str, quiet_s: int = 86_400) -> DataFrame:
+    """Times in which a station sent nothing new for more than ``quiet_s`` seconds."""
+    work = new_work_dir(spark, "silences")
+    table = silence.SilenceTable(os.path.join(work, "silences"))
+    _run(silence.silence_alarms(_stream(spark, data_dir, None), table, os.path.join(work, "checkpoint"), quiet_s, trigger=DRAIN))
+    return table.alarms(spark, quiet_s)
+
+
 def poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poll log replayed as a stream into tagged messages."""
     work = new_work_dir(spark, "poll-stream")
