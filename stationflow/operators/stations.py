@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.operators.asof import versions_at
 from stationflow.functions.convert import city_name
 from stationflow.schemas import CATALOG_COLUMNS
 from stationflow.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
@@ -142,3 +143,16 @@ def merge_catalog(catalog: DataFrame, found: DataFrame) -> DataFrame:
     status = F.when(~F.col("r.found"), "kept").when(F.col("known"), "confirmed").otherwise("new")
     return best.select(*[F.col(c if c in ("pwsId", "address") else f"r.{c}").alias(c) for c in CATALOG_COLUMNS],
                        status.alias("status"))
+
+
+def entries_at(obs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each observation with its station's catalog entry of that time.
+
+    ``entries`` are exact matches of repeated searches with the time
+    ``found_at``; one holds until the station is found again.  Of entries
+    found at the same time the last (request, position) counts.  Without an
+    entry yet its columns are NULL.
+    """
+    joined = versions_at(obs.select("station_id", "epoch"), entries.withColumnRenamed("pwsId", "station_id"),
+                         "station_id", "epoch", "found_at", ["request_id", "position"])
+    return joined.select("station_id", "epoch", *[f"version.{c}" for c in ("found_at", "address", "latitude", "longitude")])

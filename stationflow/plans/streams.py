@@ -20,7 +20,7 @@ from stationflow.sinks.changelog import ChangeLogTable
 from stationflow.sinks.tables import TableSink
 from stationflow.sources.broker import read_recorded_stream, stream_path
 from stationflow.sources.tables import read_table, table_path
-from stationflow.streaming import alerts, ingest, poll, silence, upsert, windows
+from stationflow.streaming import alerts, delivery, ingest, poll, silence, upsert, windows
 
 DRAIN = {"availableNow": True}
 
@@ -177,3 +177,31 @@ def poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(work, "topic-temperature")
     _run(poll.poll_stream(replies, os.path.join(work, "checkpoint"), path=out, trigger=DRAIN))
     return spark.read.parquet(out).select("request_id", "station_id", "city", "message")
+
+
+def undelivered_replies(spark: SparkSession, replies_path: str, records_path: str, within_s: int = 3600) -> DataFrame:
+    """Recorded poll replies that no record delivered within ``within_s`` seconds of the request.
+
+    Both tables are replayed as streams from Parquet files.  Once they are
+    drained, the query goes on from its checkpoint with rows that end both,
+    so the last intervals are over too.
+    """
+    work = new_work_dir(spark, "undelivered")
+    out, ends = os.path.join(work, "undelivered"), {}
+
+    def stream(path: str, name: str) -> DataFrame:
+        like = spark.read.parquet(path)
+        ends[name] = os.path.join(work, f"{name}-end")
+        like.limit(0).write.parquet(ends[name])
+        read = lambda p: spark.readStream.schema(like.schema).parquet(p)
+        return read(stream_path(path)).unionByName(read(ends[name]))
+
+    replies, records = stream(replies_path, "replies"), stream(records_path, "records")
+    late = delivery.undelivered(replies, records, within_s)
+    run = lambda: _run(late.writeStream.format("parquet").option("checkpointLocation", os.path.join(work, "checkpoint"))
+                       .trigger(**DRAIN).queryName("undelivered_replies").start(out))
+    run()
+    delivery.end_of_replies(replies).write.mode("append").parquet(ends["replies"])
+    delivery.end_of_records(records).write.mode("append").parquet(ends["records"])
+    run()
+    return spark.read.schema(late.schema).parquet(out)
