@@ -62,12 +62,13 @@ def is_one_value(text: Column) -> Column:
 
 
 def is_unglued(text: Column) -> Column:
-    """``ends_like_object`` and no second object or brace behind the first.
+    """``ends_like_object`` and nothing else behind the first object.
 
     The strict look at the whole text runs only where a closing brace is
-    followed by an opening one, or two braces end the text.
+    followed by what cannot follow it within an object, or two braces end
+    the text.
     """
-    suspicious = text.rlike(r"\}\s*(\{|\}\s*$)")
+    suspicious = text.rlike(r"\}\s*([^\s,\]}]|,\s*[\]}]|\}\s*$)")
     return F.when(~ends_like_object(text), F.lit(False)).when(suspicious, is_one_value(text)).otherwise(F.lit(True))
 
 

@@ -23,11 +23,11 @@ def pressure_tendency(obs: DataFrame, tolerance_s: int = 1800) -> DataFrame:
     rows = obs.where(valued("pressure").isNotNull()).select("station_id", "epoch", "pressure")
     width = 2 * tolerance_s + 1
     slot = lambda t: F.floor(t / F.lit(width)).cast("long")
-    target = F.col("epoch") - THREE_HOURS
+    target = F.try_subtract("epoch", F.lit(THREE_HOURS))
     now = rows.withColumn("slot", F.explode(F.array_distinct(F.array(slot(target - tolerance_s), slot(target + tolerance_s)))))
     past = rows.select("station_id", slot(F.col("epoch")).alias("slot"), F.col("epoch").alias("past_epoch"),
                        F.col("pressure").alias("past_pressure"))
-    away = F.abs(F.col("past_epoch") - target)
+    away = F.abs(F.try_subtract("past_epoch", target))
     near = now.join(past, ["station_id", "slot"]).where(away <= tolerance_s)
     best = near.groupBy("station_id", "epoch", "pressure").agg(
         F.min(F.struct(away.alias("away"), "past_epoch", "past_pressure")).alias("p"))

@@ -27,7 +27,7 @@ def every_observation(messages: DataFrame, source: int, order: list[Column]) ->
     parsed = with_message(messages.select(at.alias("at"), "value"), schema=message_schema(columns))
     each = parsed.select("at", F.posexplode(f"{MESSAGE}.observations").alias("place", "element"))
     flat = each.select("at", "place", F.struct(F.array("element").alias("observations"), F.lit("").alias("city")).alias(MESSAGE))
-    return flat.select("at", "place", *flat_columns(MESSAGE, columns=columns)).where(
+    return flat.select("at", "place", *flat_columns(MESSAGE, columns=columns, held=None)).where(
         "station_id is not null and epoch is not null")
 
 

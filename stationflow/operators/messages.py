@@ -12,9 +12,10 @@ which stops it from copying the parse into every later filter.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from stationflow.functions.convert import date_prefix
@@ -23,6 +24,7 @@ from stationflow.schemas import CORRUPT_COLUMN, IMPERIAL, MESSAGE_WITH_CORRUPT,
 
 TEXT = "value_text"
 MESSAGE = "message"
+HELD = "held_fields"
 
 #: Flat observation columns in the order of the wide table.
 WIDE_COLUMNS = [
@@ -178,39 +180,62 @@ def _any_container(e: Column) -> Column:
     return cond
 
 
+def with_held(parsed: DataFrame, names: list[str], message: str = MESSAGE) -> DataFrame:
+    """``parsed`` with ``HELD``: which text fields of the first observation, or the city, hold an object or array.
+
+    It is NULL unless the text of one of the wide columns ``names`` looks
+    like one, so only then the record is parsed again.  The one-element
+    ``explode`` keeps that from being repeated for every column.
+    """
+    fields = {f: first_observation(message).getField(f) for c in names for f in SOURCE_FIELDS[c] if f in TEXT_FIELDS}
+    if "city" in names:
+        fields["city"] = F.col(f"{message}.city")
+    record = F.try_parse_json(F.col(TEXT))
+    at = lambda f: "$.city" if f == "city" else f"$.observations[0].{f}"
+    holds = [F.when(_is_container(F.try_variant_get(record, at(f), "variant")), F.lit(f)) for f in fields]
+    looks = reduce(Column.__or__, [F.coalesce(_may_hold_container(v), F.lit(False)) for v in fields.values()], F.lit(False))
+    held = F.when(looks, F.array_compact(F.array(*holds))) if fields else F.lit(None).cast("array<string>")
+    return parsed.withColumn(HELD, F.explode(F.array(held)))
+
+
 def flat_columns(message: str = MESSAGE, compat: bool = False,
-                 columns: list[str] | None = None) -> list[Column]:
+                 columns: list[str] | None = None, held: str | None = HELD) -> list[Column]:
     """Wide columns (all 26 unless ``columns`` names some), in wide order,
     read from a parsed message.
 
     ``compat`` reproduces the legacy tables, in which heat index and dew
     point are copies of the temperature.  The JSON reader stores an object
-    or array found in a text field as its text; station id, country and city
-    are NULL then.  The check looks at that text alone, because a second
-    parse in this hot projection would slow every record.
+    or array found in a text field as its text; such a field is NULL.  The
+    column ``held``, as ``with_held`` adds it, tells it from text that only
+    looks like one; without it (``held`` None) both are NULL.
     """
+    def text(field: str) -> Column:
+        value = F.col(f"{message}.city") if field == "city" else first_observation(message).getField(field)
+        return _no_container(value) if held is None else F.when(
+            F.col(held).isNull() | ~F.array_contains(held, field), value)
+
     names = [c for c in WIDE_COLUMNS if columns is None or c in columns]
     o = first_observation(message)
     imp = o.getField("imperial")
     temp = imp.getField("temp")
     exprs = {
-        "station_id": _no_container(o.getField("stationID")),
+        "station_id": text("stationID"),
         "obs_time_utc": date_prefix(o.getField("obsTimeUtc")),
-        "obs_time_local": o.getField("obsTimeLocal"),
-        "neighborhood": o.getField("neighborhood"),
-        "software_type": o.getField("softwareType"),
-        "solar_radiation": o.getField("solarRadiation"),
+        "obs_time_local": text("obsTimeLocal"),
+        "neighborhood": text("neighborhood"),
+        "software_type": text("softwareType"),
+        "solar_radiation": text("solarRadiation"),
         "lon": o.getField("lon"),
-        "realtime_frequency": o.getField("realtimeFrequency"),
+        "realtime_frequency": text("realtimeFrequency"),
         "epoch": o.getField("epoch"),
         "lat": o.getField("lat"),
-        "uv": o.getField("uv"),
+        "uv": text("uv"),
         "windir": F.coalesce(o.getField("windir"), o.getField("winddir")),
         "humidity": o.getField("humidity"),
         "qc_status": o.getField("qcStatus"),
         "temp": temp,
         "heat_index": temp if compat else imp.getField("heatIndex"),
-        "city": _no_container(F.col(f"{message}.city")),
+        "city": text("city"),
         "dewpt": temp if compat else imp.getField("dewpt"),
         "wind_chill": imp.getField("windChill"),
         "wind_speed": imp.getField("windSpeed"),
@@ -219,7 +244,7 @@ def flat_columns(message: str = MESSAGE, compat: bool = False,
         "precip_rate": imp.getField("precipRate"),
         "precip_total": imp.getField("precipTotal"),
         "elev": imp.getField("elev"),
-        "country": _no_container(o.getField("country")),
+        "country": text("country"),
     }
     return [exprs[name].alias(name) for name in names]
 
@@ -238,7 +263,7 @@ def flatten_records(records: DataFrame, compat: bool = False,
     """
     names = [c for c in WIDE_COLUMNS if columns is None or c in columns]
     schema = message_schema(names, compat, extra_fields)
-    parsed = with_message(records, keep_value="value" in keep, schema=schema)
+    parsed = with_held(with_message(records, keep_value="value" in keep, schema=schema), names)
     extras = [e.alias(n) for n, e in (extra or {}).items()]
     return parsed.select(*keep, *flat_columns(MESSAGE, compat, names), *extras)
 
@@ -313,6 +338,8 @@ def message_checks(records: DataFrame, with_flat: bool = False) -> DataFrame:
     the identity, broker time, value bytes and the key fields; with
     ``with_flat`` also the 26 wide columns, from the same parse."""
     parsed = with_message(records, keep_value=True)
+    if with_flat:
+        parsed = with_held(parsed, WIDE_COLUMNS)
     text, msg = F.col(TEXT), F.col(MESSAGE)
     obs = msg.getField("observations")
     n_obs = F.when(obs.isNotNull(), F.size(obs))

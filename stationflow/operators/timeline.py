@@ -15,12 +15,17 @@ Input rows must be unique per (key, time), as deduplicated observations are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_S = 86_400
 
 
+def _over(later: Column, earlier: Column, gap_s: int) -> Column:
+    """More than ``gap_s`` apart, also for times so far apart that their difference fits no number."""
+    return F.coalesce(F.try_subtract(later, earlier) > gap_s, F.lit(True))
+
+
 def gap_segments(rows: DataFrame, gap_s: int, key: str = "station_id", ts: str = "epoch",
                  bucket_s: int = BUCKET_S) -> DataFrame:
     """Runs of ``ts`` per ``key`` with no silence longer than ``gap_s``.
@@ -31,7 +36,7 @@ def gap_segments(rows: DataFrame, gap_s: int, key: str = "station_id", ts: str =
     pts = pts.withColumn("b", F.floor(F.col("t") / F.lit(bucket_s)))
     w = Window.partitionBy("k", "b").orderBy("t")
     prev = F.lag("t").over(w)
-    pts = pts.withColumn("cut", F.when(prev.isNull() | (F.col("t") - prev > gap_s), 1).otherwise(0))
+    pts = pts.withColumn("cut", F.when(_over(F.col("t"), prev, gap_s), 1).otherwise(0))
     pts = pts.withColumn("seg", F.sum("cut").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     local = pts.groupBy("k", "b", "seg").agg(
         F.min("t").alias("run_start"), F.max("t").alias("run_end"), F.count(F.lit(1)).alias("n_obs"))
@@ -48,7 +53,7 @@ def stitch_runs(runs: DataFrame, gap_s: int, key: str = "station_id") -> DataFra
     """
     w = Window.partitionBy(key).orderBy("run_start", F.col("run_end").desc())
     reach = F.max("run_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    runs = runs.withColumn("new", F.when(reach.isNull() | (F.col("run_start") - reach > gap_s), 1).otherwise(0))
+    runs = runs.withColumn("new", F.when(_over(F.col("run_start"), reach, gap_s), 1).otherwise(0))
     runs = runs.withColumn("run", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     merged = runs.groupBy(key, "run").agg(
         F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
@@ -67,11 +72,12 @@ def reporting_gaps(obs: DataFrame, gap_s: int = 3600) -> DataFrame:
     """Silences longer than ``gap_s`` between consecutive observations.
 
     Each silence lies between the end of one run and the start of the next,
-    so only the runs (few per station) are ordered here.
+    so only the runs (few per station) are ordered here.  ``gap_s_actual`` is
+    NULL where the difference fits no number.
     """
     runs = gap_segments(obs, gap_s)
     w = Window.partitionBy("station_id").orderBy("run_start")
     nxt = F.lead("run_start").over(w)
     gaps = runs.select("station_id", F.col("run_end").alias("gap_start"), nxt.alias("gap_end"))
     gaps = gaps.where(F.col("gap_end").isNotNull())
-    return gaps.withColumn("gap_s_actual", F.col("gap_end") - F.col("gap_start"))
+    return gaps.withColumn("gap_s_actual", F.try_subtract("gap_end", "gap_start"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.convert import date_prefix
 from stationflow.functions.json import is_json_object
 from stationflow.operators import messages as M
+from stationflow.operators import climate, timeline
 from stationflow.operators import observations as O
 from stationflow.operators.archive import split_json_values
 from stationflow.operators.responses import search_candidates
@@ -105,3 +106,35 @@ def test_deep_nesting_is_an_invalid_value():
     deep = "[" * 200_000
     assert split_json_values(deep) == [(None, None)]
     assert split_json_values('{"a": 1}{"b": ' + deep) == [(0, '{"a": 1}'), (1, None)]
+
+
+def test_containers_in_text_fields_are_null_and_text_like_them_stays(spark):
+    fields = {"stationID": "S", "epoch": 5, "neighborhood": {"a": 1}, "uv": [1], "softwareType": [1, 2], "country": '{"x": 1}',
+              "solarRadiation": "[odd]", "obsTimeLocal": {}, "realtimeFrequency": 1.5}
+    flat = M.flat_observations(records_frame(spark, [json.dumps({"observations": [fields], "city": '["C"]'}).encode(),
+                                                     json.dumps({"observations": [{**fields, "stationID": ["S"]}], "city": {"C": 1}}).encode()]))
+    first, second = flat.orderBy("offset").collect()
+    assert [first[c] for c in ("station_id", "neighborhood", "uv", "software_type", "country", "solar_radiation", "obs_time_local",
+                               "realtime_frequency", "city")] == ["S", None, None, None, '{"x": 1}', "[odd]", None, "1.5", '["C"]']
+    assert second.station_id is None and second.city is None and second.country == '{"x": 1}'
+
+
+def test_nothing_may_stand_behind_a_message(spark):
+    one = _message("S", 5)
+    values = [one + b" x }", one + b", }", one + b" 1 }", one + b" \n", one[:-1] + b', "x": "} x }"}']
+    assert [r.station_id for r in M.flat_observations(records_frame(spark, values)).orderBy("offset").collect()] == [None] * 3 + ["S"] * 2
+    assert [r.is_corrupt for r in M.parse_messages(records_frame(spark, values)).orderBy("offset").collect()] == [True] * 3 + [False] * 2
+
+
+def test_the_least_and_greatest_epoch_stop_no_report_or_stream(spark, tmp_path):
+    least, most = -(1 << 63), (1 << 63) - 1
+    good = [_message("S", START + 600 * i) for i in range(4)] + [_message("S", START + 90_000)]
+    ends = [_message("T", least), _message("T", most), _message("S", least)]
+    obs = O.dedupe_observations(records_frame(spark, good + ends[:2]))
+    assert [r.gap_s_actual for r in timeline.reporting_gaps(obs).orderBy("station_id").collect()] == [88_200, None]
+    assert climate.pressure_tendency(obs.withColumn("pressure", F.lit(30.0).cast("float"))).count() == 0
+    sessions = windows.sessions_table(str(tmp_path / "sessions"))
+    stream = _stream(spark, tmp_path, [good[:2] + ends[:1], good[2:] + ends[1:]])
+    windows.station_sessions(stream(), sessions, str(tmp_path / "c"), trigger=DRAIN).awaitTermination()
+    got = sorted((r.station_id, r.session_start, r.n_obs) for r in sessions.current(spark).collect())
+    assert got == [("S", least, 1), ("S", START, 4), ("S", START + 90_000, 1), ("T", least, 1), ("T", most, 1)]
