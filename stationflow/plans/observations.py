@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.convert import city_name, event_date
-from stationflow.operators import climate, forecast, history, periods
+from stationflow.operators import climate, forecast, history, periods, regular
 from stationflow.operators import messages as M
 from stationflow.operators import observations as O
 from stationflow.operators import subjects as S
@@ -269,3 +269,8 @@ def period_reports(spark: SparkSession, data_dir: str, periods_: list[tuple[str,
     path = path or os.path.join(new_work_dir(spark, "periods"), "daily_summaries")
     periods.save_daily_summaries(_dedupe(spark, data_dir, "country", "temp"), path)
     return periods.report(spark, path, periods_)
+
+
+def ten_minute_series(spark: SparkSession, data_dir: str, max_gap_s: int = 10_800) -> DataFrame:
+    """Temperature, humidity and pressure of each station at every full ten minutes, short gaps filled."""
+    return regular.even_series(_dedupe(spark, data_dir, "temp", "humidity", "pressure"), max_gap_s=max_gap_s)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import stations as ST
 from stationflow.operators.observations import dedupe_observations
-from stationflow.operators import coverage
+from stationflow.operators import coverage, nearest, spelling
+from stationflow.operators.names import clean_names
 from stationflow.operators.responses import exact_city_matches, search_candidates
 from stationflow.session import new_work_dir
 from stationflow.sinks.files import write_stations
@@ -131,3 +132,14 @@ def neighbor_temperature_disagreement(spark: SparkSession, data_dir: str,
     catalog = _catalog(spark, data_dir)
     obs = dedupe_observations(read_records(spark, data_dir), ("temp",))
     return coverage.neighbor_temperature_disagreement(obs, ST.station_neighbors(catalog), max_diff_f)
+
+
+def temperature_at_places(spark: SparkSession, data_dir: str, at: int = 1_709_251_200, max_age_s: int = 86_400, k: int = 5) -> DataFrame:
+    """The temperature at every catalog location at a time, from the ``k`` nearest other stations."""
+    obs = dedupe_observations(read_records(spark, data_dir), ("temp", "lat", "lon"))
+    return nearest.temperature_at_places(_catalog(spark, data_dir), obs, at, max_age_s, k)
+
+
+def correct_place_names(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """The catalog city probably meant by each listed name that matches none exactly."""
+    return spelling.suggest_cities(clean_names(read_table(spark, data_dir, "city_names")), _catalog(spark, data_dir), max_edits)
