@@ -58,8 +58,12 @@ class HttpTransport:
 _RESULT = "status int, body string, error string"
 
 
+#: Tasks that share the calls of one sweep, however few files its targets came from.
+CALL_TASKS = 64
+
+
 def _call_all(df: DataFrame, url: str | None, make_params, transport: HttpTransport,
-              partitions: int | None, keep: list[str]) -> DataFrame:
+              partitions: int, keep: list[str]) -> DataFrame:
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*keep).schema.fields)
     schema = f"{schema}, requested_at timestamp, {_RESULT}"
 
@@ -83,14 +87,11 @@ def _call_all(df: DataFrame, url: str | None, make_params, transport: HttpTransp
             frame["status"] = frame["status"].astype("Int32")
             yield frame
 
-    source = df.select(*keep)
-    if partitions:
-        source = source.repartition(partitions)
-    return source.mapInPandas(run, schema)
+    return df.select(*keep).repartition(partitions).mapInPandas(run, schema)
 
 
 def fetch_observations(stations: DataFrame, url: str | None, api_key: str | None = None,
-                       transport: HttpTransport | None = None, partitions: int | None = None) -> DataFrame:
+                       transport: HttpTransport | None = None, partitions: int = CALL_TASKS) -> DataFrame:
     """One current-observation request per catalog row (``pwsId``, ``address``)."""
     targets = stations.select(F.col("pwsId").alias("station_id"), "address")
 
@@ -105,7 +106,7 @@ def fetch_observations(stations: DataFrame, url: str | None, api_key: str | None
 
 
 def search_locations(names: DataFrame, url: str | None, api_key: str | None = None,
-                     transport: HttpTransport | None = None, partitions: int | None = None) -> DataFrame:
+                     transport: HttpTransport | None = None, partitions: int = CALL_TASKS) -> DataFrame:
     """One location search per name (``line_no``, ``name``)."""
     rows = names.select("line_no", F.col("name").alias("query"))
 

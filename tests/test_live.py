@@ -119,3 +119,19 @@ def test_load_and_backfill_jobs(spark, small_dir, tmp_path):
     records = jobs.backfill(spark, str(archive), ["temperature", "wind"])
     objects = sum(1 for f in files for _, t in split_json_values(f["content"]) if t and t.startswith("{"))
     assert records.count() == 2 * objects
+
+
+def test_calls_are_spread_whatever_the_files_of_the_targets(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from stationflow.sources.services import fetch_observations, search_locations
+    from stationflow.sources.files import read_name_list
+
+    stations = spark.read.parquet(os.path.join(small_dir, "station_catalog.parquet")).coalesce(1)
+    (tmp_path / "names.txt").write_text("Köln\n\nParis \nKöln\n", encoding="utf-8")
+    names = read_name_list(spark, str(tmp_path / "names.txt"))
+    assert sorted(map(tuple, names.collect())) == [(1, "Köln"), (2, ""), (3, "Paris "), (4, "Köln")]
+    for replies in (fetch_observations(stations, None), search_locations(clean_names(names), None)):
+        assert replies.select(F.spark_partition_id()).distinct().count() > 1
+    jobs.collect_observations(spark, stations, "http://obs.test", str(tmp_path / "a"), str(tmp_path / "w"), transport=ReplayTransport({}))
+    assert len(list((tmp_path / "w" / "poll_replies").glob("*.parquet"))) > 1

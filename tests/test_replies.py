@@ -1,3 +1,4 @@
+import datetime
 import json
 import os
 
@@ -157,3 +158,19 @@ def test_attach_address_replaces_or_appends_city(spark):
     assert out[3] == {"city": 'Addr "3", X'}
     assert out[4] == {"z": "q\\", "city": 'Addr "4", X'}
     assert out[9] == {"k": 1, "city": None}
+
+
+def test_targets_of_a_sweep_and_copies_to_topics(spark, tmp_path):
+    from stationflow.operators.stations import poll_targets
+    from stationflow.plans.replies import route_topics
+    from stationflow.schemas import BROKER_RECORD
+
+    rows = [("A", "here"), ("A", "here"), ("A", "there"), (None, None)]
+    got = poll_targets(spark.createDataFrame(rows, "pwsId string, address string"))
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, rows))
+    at = datetime.datetime(2024, 1, 1)
+    spark.createDataFrame([("temperature", 0, 7, at, None, b"one"), ("wind", 0, 8, at, None, b"two"), ("temperature", 1, 7, at, None, None)],
+                          BROKER_RECORD).write.parquet(str(tmp_path / "weather_messages.parquet"))
+    sent = route_topics(spark, str(tmp_path))
+    assert sent.count() == 6 and sorted((r.target_topic, bytes(r.value)) for r in sent.where("value is not null").collect()) == [
+        (t, b"one") for t in ("humidity", "temperature", "wind")]
