@@ -35,3 +35,26 @@ def test_whole_texts_wrapped_statements_and_unknown_licences(spark):
     assert got["b3/x.c"] == ("BSD-3-Clause", "inherited", "b3") and got["h/x.py"] == ("BSD-2-Clause", "stated", None)
     assert got["m/x.c"] == got["m/y.py"] == ("MPL-2.0", "stated", None)
     assert got["own/LICENSE"] == got["own/a/x.c"] == (None, None, None) and got["n/x.c"] == ("MIT", "inherited", "")
+
+
+def test_similar_licences_are_told_apart(spark):
+    gpl = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+           "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    headers = {
+        "GPL-2.0": gpl.format("General Public License", 2), "GPL-3.0": gpl.format("General Public License", 3),
+        "LGPL-2.1": gpl.format("Lesser General Public License", "2.1"), "LGPL-3.0": gpl.format("Lesser General Public License", 3),
+        "AGPL-3.0": gpl.format("Affero General Public License", 3), "CC-BY-4.0": cc.format(""), "CC-BY-SA-4.0": cc.format("-ShareAlike"),
+        "CC-BY-NC-4.0": cc.format("-NonCommercial"), "CC-BY-ND-4.0": cc.format("-NoDerivatives"),
+        "CC-BY-NC-SA-4.0": cc.format("-NonCommercial-ShareAlike"), "CC-BY-NC-ND-4.0": cc.format("-NonCommercial-NoDerivatives"),
+        "Apache-1.1": "The Apache Software License, Version 1.1", "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the License)",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+               "that the above copyright notice and this permission notice appear in all copies.",
+        "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License)",
+        "GPL-2.0-only": "SPDX-License-Identifier: GPL-2.0-only", "BSD-2-Clause": "/* SPDX-License-Identifier: BSD-2-Clause */",
+        "MIT OR Apache-2.0": "// SPDX-License-Identifier: MIT OR Apache-2.0\n// Licensed under the Apache License, Version 2.0",
+    }
+    rows = [(f"{i}/x.c", "# " + text + "\ncode") for i, text in enumerate(headers.values())]
+    rows += [("none/x.c", "# This work is licensed under the terms that its maker likes, version 7."), ("old/x.c", "# GNU General Public License version 1")]
+    got = {r.row.path: r.license for r in license_scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {**{f"{i}/x.c": name for i, name in enumerate(headers)}, "none/x.c": None, "old/x.c": None}
