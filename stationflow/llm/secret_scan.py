@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.llm.common import uniform
@@ -89,10 +90,12 @@ def run_features(text: str, run: list[tuple[int, int]], symbols: float) -> np.nd
         size, digits = end - start, sum(c.isdigit() for c in text[start:end])
         upper, lower = token.upper() != token, token.lower() != token
         turns = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:])) / size
+        rises = sum(a.islower() and b.isupper() for a, b in zip(token, token[1:])) / size
+        vowels = sum(c in "aeiouAEIOU" for c in token) / max(size - digits, 1)
         rows.append([1, size >= 12, size >= 16, size >= 24, size >= 40, digits == size, digits / size > 0.5, upper,
                      lower, upper and lower, turns > 0.15, turns > 0.3, "-" in token or "_" in token,
                      all(c in "0123456789abcdef" for c in token), cue, "=" in gap or ":" in gap,
-                     '"' in gap or "'" in gap, after is None, i > 0, symbols > 0.02])
+                     '"' in gap or "'" in gap, after is None, i > 0, symbols > 0.02, rises > 0.08, vowels < 0.25])
     return np.array(rows, np.float64)
 
 
@@ -165,40 +168,71 @@ class ChainCRF:
         return path[::-1]
 
 
-def labelled_runs(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Runs of a text with labels from the patterns, to learn from."""
-    spans, symbols, out = base_spans(text), _symbols(text), []
+def labelled_runs(text: str, planted: tuple[int, int] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Runs of a text with labels to learn from: those of the patterns, or of the ``planted`` span alone."""
+    spans = base_spans(text) if planted is None else [planted]
+    symbols, out = _symbols(text), []
     for run in token_runs(text):
         labels, last = [], None
         for start, end in run:
             own = next((s for s in spans if s[0] < end and start < s[1]), None)
             labels.append(_OUT if own is None else _IN if own == last else _BEGIN)
             last = own
-        out.append((run_features(text, run, symbols), np.array(labels)))
+        if planted is None or any(labels):
+            out.append((run_features(text, run, symbols), np.array(labels)))
     return out
 
 
+#: What stands before a planted secret, and the letters that one is made of.
+_LEADS = ("auth: ", "the bearer ", "Bearer ", "pwd=", "pwd: ", "key = ", 'key: "', "private key = ", "credential ", "access=", "", "", "", "with ", "(")
+_DIGITS, _LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+_ALPHABETS = (_DIGITS + "abcdef", _DIGITS + _LETTERS, _DIGITS + _LETTERS + _LETTERS.upper(), _DIGITS + _LETTERS.upper(), _LETTERS + _LETTERS.upper())
+
+
+def plant(text: str, rng: random.Random) -> tuple[str, tuple[int, int]]:
+    """A piece of the text with a made-up secret between two of its words, and where that stands.
+
+    It is random letters and digits of one of several alphabets, in one part
+    or more, often behind a short name for its kind.
+    """
+    at = text.find(" ", rng.randrange(len(text) + 1)) + 1
+    letters = rng.choice(_ALPHABETS)
+    parts = ["".join(rng.choices(letters, k=rng.randrange(16, 49)))]
+    if rng.random() < 0.3:
+        parts.insert(0, "".join(rng.choices(letters, k=rng.randrange(6, 14))))
+    if rng.random() < 0.5:
+        parts = ["".join(rng.choices(_LETTERS, k=rng.randrange(2, 5))) for _ in range(rng.randrange(1, 3))] + parts
+    before, secret = text[max(0, at - 200):at] + rng.choice(_LEADS), rng.choice("_-").join(parts)
+    return f"{before}{secret} {text[at:at + 200]}", (len(before), len(before) + len(secret))
+
+
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", rows: int = 3000, runs: int = 5000,
           seed: int = 9) -> ChainCRF | None:
-    """A field that learned from about ``rows`` documents, ``runs`` runs at most, what the patterns mark.
+    """A field that learned from about ``rows`` documents, ``runs`` runs at most of each kind.
 
-    It sees shape and surroundings, never the patterns, so it also marks
-    what only looks like a secret.  None if the sample has no runs.
+    One kind are the texts as they are, with what the patterns mark; the
+    other pieces of them with a secret planted in each.  It sees shape and
+    surroundings, never the patterns, so it marks what looks like a secret.
+    None if there is no document with a text.
     """
     share = min(1.0, rows / max(docs.count(), 1))
     sample = docs.where((uniform(seed, F.col(key)) < share) & F.col(text).isNotNull()).select(F.col(text).alias("text"))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [r for t in batch["text"] for r in labelled_runs(t)]
+            found = [(x, y, False) for t in batch["text"] for x, y in labelled_runs(t)]
+            found += [(x, y, True) for t in batch["text"] for x, y in labelled_runs(*plant(t, random.Random(t)))]
             # The type matters when a batch has no runs.
-            yield pd.DataFrame({"x": [x.ravel().tolist() for x, _ in found], "y": [y.tolist() for _, y in found]},
-                               dtype=object)
+            yield pd.DataFrame({"x": [x.ravel().tolist() for x, *_ in found], "y": [y.tolist() for _, y, _ in found],
+                                "planted": [p for *_, p in found]}, dtype=object)
 
-    got = sample.mapInPandas(find, "x array<double>, y array<long>").orderBy(F.xxhash64("x", "y")).limit(runs).collect()
+    every = sample.mapInPandas(find, "x array<double>, y array<long>, planted boolean")
+    line = Window.partitionBy("planted").orderBy(F.xxhash64("x", "y"))
+    # The sample has a bounded number of documents.
+    got = every.withColumn("place", F.row_number().over(line)).where(F.col("place") <= runs).drop("place").collect()
     if not got:
         return None
-    learned = [(np.array(r.x).reshape(len(r.y), -1), np.array(r.y)) for r in got]
+    learned = [(np.array(r.x).reshape(len(r.y), -1), np.array(r.y)) for r in sorted(got, key=lambda r: (r.planted, r.x, r.y))]
     return ChainCRF(learned[0][0].shape[1]).fit(learned)
 
 
