@@ -50,6 +50,24 @@ def _runs(parts: DataFrame, within: list[str]) -> DataFrame:
         F.min("started").alias("started"), F.sum("n_obs").alias("n_obs"), F.max("level").alias("level")).drop("run")
 
 
+_KEY = ["station_id", "rule"]
+
+
+def day_runs(readings: DataFrame) -> DataFrame:
+    """Runs of one day's ``rule_readings`` that all are a danger, or all none."""
+    points = readings.select(*_KEY, "met", "level", F.col("epoch").alias("started"), F.lit(1).cast("long").alias("n_obs"),
+                             F.floor(F.col("epoch") / _DAY_S).alias("day"))
+    return _runs(points, [*_KEY, "day"]).drop("day")
+
+
+def join_days(runs: DataFrame, rules: tuple[AlertRule, ...] = DEFAULT_RULES) -> DataFrame:
+    """Alerts from the ``day_runs`` of all days."""
+    runs = _runs(runs, _KEY)
+    ended = F.lead("started").over(Window.partitionBy(*_KEY).orderBy("started"))
+    peak = F.when(F.col("rule").isin([r.name for r in rules if r.below]), -F.col("level")).otherwise(F.col("level"))
+    return runs.withColumn("ended", ended).where("met").select(*_KEY, "started", "ended", "n_obs", peak.alias("peak"))
+
+
 def alerts(readings: DataFrame, rules: tuple[AlertRule, ...] = DEFAULT_RULES) -> DataFrame:
     """One row per longest run of ``rule_readings`` that are a danger.
 
@@ -57,10 +75,4 @@ def alerts(readings: DataFrame, rules: tuple[AlertRule, ...] = DEFAULT_RULES) ->
     is none yet, and ``peak`` the worst reading.  Runs are found day by day
     and then joined, so no task sorts all readings of a busy station.
     """
-    key = ["station_id", "rule"]
-    points = readings.select(*key, "met", "level", F.col("epoch").alias("started"), F.lit(1).cast("long").alias("n_obs"),
-                             F.floor(F.col("epoch") / _DAY_S).alias("day"))
-    runs = _runs(_runs(points, [*key, "day"]).drop("day"), key)
-    ended = F.lead("started").over(Window.partitionBy(*key).orderBy("started"))
-    peak = F.when(F.col("rule").isin([r.name for r in rules if r.below]), -F.col("level")).otherwise(F.col("level"))
-    return runs.withColumn("ended", ended).where("met").select(*key, "started", "ended", "n_obs", peak.alias("peak"))
+    return join_days(day_runs(readings), rules)

@@ -26,39 +26,44 @@ def _over(later: Column, earlier: Column, gap_s: int) -> Column:
     return F.coalesce(F.try_subtract(later, earlier) > gap_s, F.lit(True))
 
 
-def gap_segments(rows: DataFrame, gap_s: int, key: str = "station_id", ts: str = "epoch",
-                 bucket_s: int = BUCKET_S) -> DataFrame:
-    """Runs of ``ts`` per ``key`` with no silence longer than ``gap_s``.
-
-    Returns ``key, run_start, run_end, n_obs``.
-    """
+def day_runs(rows: DataFrame, gap_s: int, key: str = "station_id", ts: str = "epoch", bucket_s: int = BUCKET_S) -> DataFrame:
+    """Runs of ``ts`` per ``key`` and day with no silence longer than ``gap_s``: ``key, run_start, run_end, n_obs``."""
     pts = rows.select(F.col(key).alias("k"), F.col(ts).alias("t")).where(F.col("t").isNotNull())
     pts = pts.withColumn("b", F.floor(F.col("t") / F.lit(bucket_s)))
     w = Window.partitionBy("k", "b").orderBy("t")
-    prev = F.lag("t").over(w)
-    pts = pts.withColumn("cut", F.when(_over(F.col("t"), prev, gap_s), 1).otherwise(0))
+    pts = pts.withColumn("cut", F.when(_over(F.col("t"), F.lag("t").over(w), gap_s), 1).otherwise(0))
     pts = pts.withColumn("seg", F.sum("cut").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     local = pts.groupBy("k", "b", "seg").agg(
         F.min("t").alias("run_start"), F.max("t").alias("run_end"), F.count(F.lit(1)).alias("n_obs"))
-    runs = stitch_runs(local.select(F.col("k").alias(key), "run_start", "run_end", "n_obs"), gap_s, key)
-    return runs
+    return local.select(F.col("k").alias(key), "run_start", "run_end", F.col("n_obs"))
+
+
+def gap_segments(rows: DataFrame, gap_s: int, key: str = "station_id", ts: str = "epoch",
+                 bucket_s: int = BUCKET_S) -> DataFrame:
+    """Runs of ``ts`` per ``key`` with no silence longer than ``gap_s``.
+
+    Returns ``key, run_start, run_end, n_obs``.
+    """
+    return stitch_runs(day_runs(rows, gap_s, key, ts, bucket_s), gap_s, key)
 
 
-def stitch_runs(runs: DataFrame, gap_s: int, key: str = "station_id") -> DataFrame:
+def stitch_runs(runs: DataFrame, gap_s: int, *within: str) -> DataFrame:
     """Merge runs of one key whose silence in between is at most ``gap_s``.
 
-    Input and output are ``key, run_start, run_end, n_obs``.  Runs may
-    overlap (a run absorbing a late point); ordering by start and keeping a
-    running maximum of ends joins every run that touches the one before.
+    The key is ``within``, by default the station; input and output are the
+    key and ``run_start, run_end, n_obs``.  Runs may overlap (a run absorbing
+    a late point); ordering by start and keeping a running maximum of ends
+    joins every run that touches the one before.
     """
-    w = Window.partitionBy(key).orderBy("run_start", F.col("run_end").desc())
+    key = within or ("station_id",)
+    w = Window.partitionBy(*key).orderBy("run_start", F.col("run_end").desc())
     reach = F.max("run_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     runs = runs.withColumn("new", F.when(_over(F.col("run_start"), reach, gap_s), 1).otherwise(0))
     runs = runs.withColumn("run", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = runs.groupBy(key, "run").agg(
+    merged = runs.groupBy(*key, "run").agg(
         F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
         F.sum("n_obs").alias("n_obs"))
-    return merged.select(key, "run_start", "run_end", F.col("n_obs").cast("long"))
+    return merged.select(*key, "run_start", "run_end", F.col("n_obs").cast("long"))
 
 
 def station_sessions(obs: DataFrame, gap_s: int = 1800) -> DataFrame:

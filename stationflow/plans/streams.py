@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.session import new_work_dir
-from stationflow.sinks.changelog import ChangeLogTable
+from stationflow.sinks.sliced import SlicedTable
 from stationflow.sinks.tables import TableSink
 from stationflow.sources.broker import read_recorded_stream, stream_path
 from stationflow.sources.tables import read_table, table_path
@@ -100,7 +100,7 @@ def fan_out_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def _fill_hourly(spark: SparkSession, data_dir: str, lateness: str = windows.DEFAULT_LATENESS) -> windows.HourlyTable:
+def _fill_hourly(spark: SparkSession, data_dir: str, lateness: str = windows.DEFAULT_LATENESS) -> SlicedTable:
     work = new_work_dir(spark, "hourly")
     table = windows.hourly_table(os.path.join(work, "hourly_station_weather"))
     _run(windows.hourly_station_weather(_stream(spark, data_dir, None), table,
@@ -108,15 +108,15 @@ def _fill_hourly(spark: SparkSession, data_dir: str, lateness: str = windows.DEF
     return table
 
 
-def _fill_sessions(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> ChangeLogTable:
+def _fill_sessions(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> SlicedTable:
     work = new_work_dir(spark, "sessions")
-    table = windows.sessions_table(os.path.join(work, "station_sessions"))
+    table = windows.sessions_table(os.path.join(work, "station_sessions"), gap_s)
     _run(windows.station_sessions(_stream(spark, data_dir, None), table,
                                   os.path.join(work, "checkpoint"), gap_s, trigger=DRAIN))
     return table
 
 
-def _fill_latest(spark: SparkSession, data_dir: str) -> upsert.LatestTable:
+def _fill_latest(spark: SparkSession, data_dir: str) -> SlicedTable:
     work = new_work_dir(spark, "latest")
     table = upsert.latest_table(os.path.join(work, "latest_conditions"))
     _run(upsert.latest_conditions(_stream(spark, data_dir, None), table,
@@ -126,12 +126,12 @@ def _fill_latest(spark: SparkSession, data_dir: str) -> upsert.LatestTable:
 
 def hourly_station_weather(spark: SparkSession, data_dir: str, lateness: str = windows.DEFAULT_LATENESS) -> DataFrame:
     """Windowed hourly summaries of every station."""
-    return _fill_hourly(spark, data_dir, lateness).current(spark)
+    return windows.hourly_weather(spark, _fill_hourly(spark, data_dir, lateness))
 
 
 def station_sessions(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> DataFrame:
     """Sessions of continuous reporting per station."""
-    return _fill_sessions(spark, data_dir, gap_s).current(spark)
+    return windows.sessions(spark, _fill_sessions(spark, data_dir, gap_s), gap_s)
 
 
 def latest_conditions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,13 +140,15 @@ def latest_conditions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_stream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three keyed stream tables filled and compacted: rows and observations per table and station."""
-    filled = {"hourly_station_weather": _fill_hourly(spark, data_dir), "station_sessions": _fill_sessions(spark, data_dir),
-              "latest_conditions_upsert": _fill_latest(spark, data_dir)}
+    """Rows and observations per station in the three keyed stream tables.
+
+    Every batch leaves one row per key in the days that it touches, so the
+    tables need no compaction of their own.
+    """
+    filled = {"hourly_station_weather": hourly_station_weather(spark, data_dir), "station_sessions": station_sessions(spark, data_dir),
+              "latest_conditions_upsert": latest_conditions_upsert(spark, data_dir)}
     counts = []
-    for name, table in filled.items():
-        table.compact(spark)
-        rows = table.current(spark)
+    for name, rows in filled.items():
         n_obs = F.sum("n_obs") if "n_obs" in rows.columns else F.count(F.lit(1))
         counts.append(rows.groupBy(F.lit(name).alias("table_name"), "station_id").agg(
             F.count(F.lit(1)).alias("n_rows"), n_obs.alias("n_obs")))
@@ -158,7 +160,7 @@ def weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "alerts")
     tables = alerts.AlertTables(os.path.join(work, "weather_alerts"))
     _run(alerts.weather_alerts(_stream(spark, data_dir, None), tables, os.path.join(work, "checkpoint"), trigger=DRAIN))
-    return tables.alerts.current(spark)
+    return tables.alerts(spark)
 
 
 def station_silence_alarms(spark: SparkSession, data_dir: str, quiet_s: int = 86_400) -> DataFrame:

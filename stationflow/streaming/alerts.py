@@ -4,73 +4,60 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.operators.alerts import DEFAULT_RULES, AlertRule, alerts, rule_readings
-from stationflow.operators.messages import flatten_records
-from stationflow.sinks.changelog import BATCH, DELETED, ChangeLogTable
+from stationflow.operators.alerts import DEFAULT_RULES, AlertRule, day_runs, join_days, rule_readings
+from stationflow.operators.messages import WIDE_COLUMNS, flatten_records
+from stationflow.sinks.sliced import SlicedTable, day_slice
 
 _ARRIVAL = ("timestamp", "topic", "partition", "offset")
-ALERT_KEY = ["station_id", "rule", "started"]
 
 
 def _earliest(rows: DataFrame) -> DataFrame:
     """Each station observation once: its earliest arrival."""
-    rest = [*_ARRIVAL, *[c for c in rows.columns if c not in ("station_id", "epoch", *_ARRIVAL, BATCH, DELETED)]]
-    return rows.groupBy("station_id", "epoch").agg(F.min(F.struct(*rest)).alias("r")).select("station_id", "epoch", "r.*")
-
-
-class ReadingsTable(ChangeLogTable):
-    """A log of observations; reading it keeps the earliest arrival of each."""
-
-    def merged(self, log: DataFrame) -> DataFrame:
-        return _earliest(log)
+    rest = [*_ARRIVAL, *[c for c in rows.columns if c not in ("slice", "station_id", "epoch", *_ARRIVAL)]]
+    return rows.groupBy("slice", "station_id", "epoch").agg(F.min(F.struct(*rest)).alias("r")).select("slice", "station_id", "epoch", "r.*")
 
 
 class AlertTables:
-    """The alerts under ``path``, and the readings that late observations need to change them."""
+    """Under ``path``, the readings of each day and the runs that they form, in danger or not."""
+
+    def __init__(self, path: str, rules: tuple[AlertRule, ...] = DEFAULT_RULES) -> None:
+        self.rules, self.columns = rules, [c for c in WIDE_COLUMNS if c in {r.reading for r in rules}]
+        self.readings = SlicedTable(os.path.join(path, "readings"), ", ".join([
+            "station_id string, epoch long, timestamp timestamp, topic string, partition int, offset long", *[f"{c} float" for c in self.columns]]), _earliest)
+        self.runs = SlicedTable(os.path.join(path, "runs"), "station_id string, rule string, met boolean, started long, n_obs long, level float",
+                                lambda runs: runs)
 
-    def __init__(self, path: str) -> None:
-        self.readings = ReadingsTable(os.path.join(path, "readings"), ["station_id", "epoch"], sorted_by="epoch")
-        self.alerts = ChangeLogTable(os.path.join(path, "alerts"), ALERT_KEY,
-                                     "station_id string, rule string, started long, ended long, n_obs long, peak float")
+    def alerts(self, spark: SparkSession) -> DataFrame:
+        """The alerts so far; puts in order the few runs of each station and day."""
+        return join_days(self.runs.current(spark).drop("slice"), self.rules)
 
 
-def weather_alerts(records: DataFrame, tables: AlertTables, checkpoint: str,
-                   rules: tuple[AlertRule, ...] = DEFAULT_RULES, trigger: dict | None = None) -> StreamingQuery:
-    """Stream observations into a table of alerts.
+def weather_alerts(records: DataFrame, tables: AlertTables, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Stream observations into tables of alerts.
 
-    A batch can change a station's alerts from its first observation on, or
-    from the start of the alert that this falls into.  Those are worked out
-    again from the stored readings since then; older ones stay.  No
-    observation is too late, and repeats change nothing.
+    A batch merges its observations into their days and works out the runs
+    of those days again; other days stay.  No observation is too late, and
+    repeats change nothing.
     """
-    columns = sorted({r.reading for r in rules})
-    flat = flatten_records(records, keep=_ARRIVAL, columns=["station_id", "epoch", *columns])
-    rows = flat.where(F.col("station_id").isNotNull() & F.col("epoch").isNotNull())
+    flat = flatten_records(records, keep=_ARRIVAL, columns=["station_id", "epoch", *tables.columns])
+    rows = flat.where(F.col("station_id").isNotNull() & F.col("epoch").isNotNull()).withColumn("slice", day_slice(F.col("epoch")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tables.readings.append(_earliest(batch), batch_id)
-        new = tables.readings.batch(spark, batch_id)
-        known = tables.alerts.current(spark, before=batch_id)
-        first = new.groupBy("station_id").agg(F.min("epoch").alias("first")).select(
-            "station_id", "first", F.explode(F.array(*[F.lit(r.name) for r in rules])).alias("rule"))
-        open_ = (F.col("started") <= F.col("first")) & (F.col("ended").isNull() | (F.col("ended") >= F.col("first")))
-        since = first.join(known, ["station_id", "rule"], "left").groupBy("station_id", "rule").agg(
-            F.least(F.min("first"), F.min(F.when(open_, F.col("started")))).alias("since")).persist()
+        batch = batch.persist()
         try:
-            least = since.agg(F.min("since")).first()[0]
-            if least is None:
-                return
-            stored = tables.readings.current(spark, before=batch_id + 1, where=F.col("epoch") >= least)
-            again = rule_readings(stored, rules).join(since, ["station_id", "rule"]).where("epoch >= since")
-            gone = known.join(since, ["station_id", "rule"]).where("started >= since")
-            tables.alerts.append(alerts(again, rules), batch_id, deleted_keys=gone.select(*ALERT_KEY))
+            tables.readings.put(_earliest(batch), batch_id)
+            # Also those that an earlier attempt at this batch wrote.
+            days = {r.slice for r in batch.select("slice").distinct().collect()}
+            if days:
+                stored = tables.readings.current(batch.sparkSession, days)
+                runs = day_runs(rule_readings(stored, tables.rules)).withColumn("slice", day_slice(F.col("started")))
+                tables.runs.put(runs, batch_id, replace=True)
         finally:
-            since.unpersist()
+            batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).queryName("weather_alerts")
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.operators.messages import flatten_records
-from stationflow.sinks.changelog import ChangeLogTable
+from stationflow.sinks.sliced import SlicedTable
 
 LATEST_COLUMNS = ["station_id", "epoch", "timestamp", "country", "city", "temp", "humidity",
                   "pressure", "wind_speed", "wind_gust", "precip_total"]
@@ -27,40 +27,38 @@ def newest_per_station(rows: DataFrame) -> DataFrame:
     return best.select("station_id", "b.epoch", *[F.col(f"b.r.{c}").alias(c) for c in rest])
 
 
-class LatestTable(ChangeLogTable):
-    """A log of each batch's newest row per station, with its place in the topic.
+#: Parts of the table; a station is always in the same.
+_SLICES = 16
 
-    Reading it picks the newest row in the same way, so the order in which
-    copies of an observation were read does not matter.
-    """
 
-    def merged(self, log: DataFrame) -> DataFrame:
-        return newest_per_station(log)
+def latest_table(path: str) -> SlicedTable:
+    """The newest row per station with its place in the topic, so the order in which copies were read does not matter."""
+    return SlicedTable(path, LATEST_SCHEMA, in_slices)
 
 
-def latest_table(path: str) -> LatestTable:
-    return LatestTable(path, ["station_id"], LATEST_SCHEMA)
+def in_slices(rows: DataFrame) -> DataFrame:
+    """``newest_per_station`` with the slice of each station."""
+    return newest_per_station(rows).withColumn("slice", F.pmod(F.xxhash64("station_id"), F.lit(_SLICES)).cast("int"))
 
 
-def current_conditions(spark: SparkSession, table: LatestTable) -> DataFrame:
+def current_conditions(spark: SparkSession, table: SlicedTable) -> DataFrame:
     """The per-station table: for each station its greatest-epoch row."""
     return table.current(spark).select(*LATEST_COLUMNS)
 
 
-def latest_conditions(records: DataFrame, table: LatestTable, checkpoint: str,
+def latest_conditions(records: DataFrame, table: SlicedTable, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep one row per station, the newest observation winning.
 
-    Each micro-batch logs its newest row per station; reading the table
-    keeps, per station, the greatest epoch, so an older observation arriving
-    later never replaces a newer one, and re-running a batch rewrites the
-    same log entry.
+    Each micro-batch is merged by the greatest epoch, so an older observation
+    arriving later never replaces a newer one, and re-running a batch changes
+    nothing.
     """
     flat = flatten_records(records, keep=tuple(_ARRIVAL),
                            columns=[c for c in LATEST_COLUMNS if c != "timestamp"])
     rows = flat.where(F.col("station_id").isNotNull() & F.col("epoch").isNotNull())
     def handle(df: DataFrame, batch_id: int) -> None:
-        table.append(newest_per_station(df), batch_id)
+        table.put(in_slices(df), batch_id)
 
     writer = (rows.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint).queryName("latest_conditions"))

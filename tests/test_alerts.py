@@ -51,8 +51,7 @@ def test_late_and_repeated_observations_split_and_join_alerts(spark, tmp_path):
             when = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc) + datetime.timedelta(seconds=i)
             rows.append(("wind", 0, i, when, None, json.dumps(value).encode()))
         spark.createDataFrame(rows, BROKER_RECORD).coalesce(1).write.mode("append").parquet(str(tmp_path / "records"))
-    tables = AlertTables(str(tmp_path / "alerts"))
-    tables.alerts.compact_every = tables.readings.compact_every = 2
+    tables = AlertTables(str(tmp_path / "alerts"), RULES)
     records = read_recorded_stream(spark, str(tmp_path / "records"), max_files_per_trigger=1)
-    weather_alerts(records, tables, str(tmp_path / "c"), RULES, {"availableNow": True}).awaitTermination()
-    assert _rows(tables.alerts.current(spark)) == plain_alerts(obs)
+    weather_alerts(records, tables, str(tmp_path / "c"), {"availableNow": True}).awaitTermination()
+    assert _rows(tables.alerts(spark)) == plain_alerts(obs)

@@ -39,13 +39,11 @@ def test_a_clock_far_ahead_silences_no_station(spark, tmp_path):
     stream = _stream(spark, tmp_path, [[_message("A", far), _message("A", 1_704_067_200_000_000)], normal[:3], normal[3:] + normal[:1]])
     hourly = windows.hourly_table(str(tmp_path / "hourly"))
     windows.hourly_station_weather(stream(), hourly, str(tmp_path / "c1"), trigger=DRAIN).awaitTermination()
-    rows = hourly.current(spark).where("station_id = 'B'").collect()
+    rows = windows.hourly_weather(spark, hourly).where("station_id = 'B'").collect()
     assert [(r.n_obs, r.min_temp, r.max_temp, r.avg_temp) for r in rows] == [(6, 40.0, 45.0, 42.5)]
-    before = sorted(map(repr, hourly.current(spark).collect()))
-    assert hourly.compact(spark) and sorted(map(repr, hourly.current(spark).collect())) == before
     sessions = windows.sessions_table(str(tmp_path / "sessions"))
     windows.station_sessions(stream(), sessions, str(tmp_path / "c2"), trigger=DRAIN).awaitTermination()
-    rows = sessions.current(spark).where("station_id = 'B'").collect()
+    rows = windows.sessions(spark, sessions).where("station_id = 'B'").collect()
     assert [(r.session_start, r.session_end, r.n_obs) for r in rows] == [(START, START + 3000, 6)]
 
 
@@ -54,7 +52,7 @@ def test_earliest_copy_stays_whatever_was_read_first(spark, tmp_path):
     for batch, start in enumerate((START + 500, START + 100)):
         rows = M.flatten_records(records_frame(spark, [_message("S", START)], start_ts=start), columns=[
             c for c in upsert.LATEST_COLUMNS if c != "timestamp"])
-        table.append(upsert.newest_per_station(rows), batch)
+        table.put(upsert.in_slices(rows), batch)
     got = upsert.current_conditions(spark, table).select(F.unix_seconds("timestamp")).collect()
     assert [r[0] for r in got] == [START + 100]
 
@@ -136,5 +134,5 @@ def test_the_least_and_greatest_epoch_stop_no_report_or_stream(spark, tmp_path):
     sessions = windows.sessions_table(str(tmp_path / "sessions"))
     stream = _stream(spark, tmp_path, [good[:2] + ends[:1], good[2:] + ends[1:]])
     windows.station_sessions(stream(), sessions, str(tmp_path / "c"), trigger=DRAIN).awaitTermination()
-    got = sorted((r.station_id, r.session_start, r.n_obs) for r in sessions.current(spark).collect())
+    got = sorted((r.station_id, r.session_start, r.n_obs) for r in windows.sessions(spark, sessions).collect())
     assert got == [("S", least, 1), ("S", START, 4), ("S", START + 90_000, 1), ("T", least, 1), ("T", most, 1)]

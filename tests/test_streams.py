@@ -98,9 +98,9 @@ def test_keyed_tables_agree_with_batch_across_interleaved_batches(spark, small_d
     upsert.latest_conditions(stream(), latest, str(tmp_path / "c3"), trigger=drain).awaitTermination()
 
     obs = P.dedupe_observations(spark, small_dir)
-    assert _same_multiset(sessions.current(spark), timeline.station_sessions(obs))
+    assert _same_multiset(windows.sessions(spark, sessions), timeline.station_sessions(obs))
     counts = obs.groupBy("station_id", F.timestamp_seconds(F.col("epoch") - F.pmod("epoch", F.lit(3600))).alias("hour_start")).count()
-    got = hourly.current(spark).select("station_id", "hour_start", F.col("n_obs").alias("count"))
+    got = windows.hourly_weather(spark, hourly).select("station_id", "hour_start", F.col("n_obs").alias("count"))
     assert _same_multiset(got, counts)
     top = obs.groupBy("station_id").agg(F.max("epoch").alias("epoch"))
     assert _same_multiset(upsert.current_conditions(spark, latest).select("station_id", "epoch"), top)
