@@ -8,6 +8,7 @@ value in the document.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 5
-#: A window with fewer words that are not placeholders matches only word for word.
+#: A window with fewer words that are not placeholders matches only word for word, or next to one that has them.
 _LITERALS = 2
 _EDGE = b".,;:!?\"'()[]"
 #: Marks, signs and currency that may stand before a number or name, as bytes of UTF-8.
@@ -31,7 +32,8 @@ _NUMBER, _NAME, _UNIT = (np.uint64(xxhash.xxh64_intdigest(x, 1)) for x in ("numb
 _EXACT, _STEP = np.uint64(xxhash.xxh64_intdigest("exact", 1)), np.uint64(0x9E3779B97F4A7C15)
 #: What a word at each place of a window is multiplied by.
 _PLACES = np.array([pow(int(_STEP), WINDOW - 1 - k, 1 << 64) for k in range(WINDOW)], np.uint64)
-_SCHEMA = "array<struct<at int, window long, slots array<struct<word string, opens boolean>>>>"
+_RUN = "array<struct<kind int, word string>>"
+_SCHEMA = f"array<struct<at int, window long, slots array<struct<word string, opens boolean>>, before {_RUN}, after {_RUN}>>"
 #: Benchmark text, in characters, that one scan of the documents looks for.
 _BLOCK_CHARS = 4_000_000
 
@@ -73,7 +75,8 @@ def template(text: bytes, known: dict[bytes, int]) -> tuple[list[bytes], np.ndar
     return words, plain, ids, slots, capital & ~slots
 
 
-def _windows(text: bytes | None, known: dict[bytes, int], wanted: np.ndarray | None) -> list[dict]:
+def _windows(text: bytes | None, known: dict[bytes, int], wanted: np.ndarray | None, longest: int | None = None) -> list[dict]:
+    """The windows of a text, each with the placeholders that stand before and after it without a gap, ``longest`` at most."""
     if not text or len(text.split(None, WINDOW - 1)) < WINDOW:
         return []
     words, plain, ids, slots, opens = template(text, known)
@@ -105,42 +108,66 @@ def _windows(text: bytes | None, known: dict[bytes, int], wanted: np.ndarray | N
     if wanted is not None:
         hit = wanted[np.minimum(np.searchsorted(wanted, code), len(wanted) - 1)] == code
         at, code, named = at[hit], code[hit], named[hit]
-    return [{"at": i, "window": c, "slots": [
+    kind = np.select([ids == _NUMBER, ids == _NAME, ids == _UNIT], [1, 2, 3]) * slots
+    reach = len(words) if longest is None else longest
+
+    def run(places: range) -> list[dict]:
+        return [{"kind": int(kind[k]), "word": words[k].decode(errors="replace")}
+                for k in itertools.takewhile(kind.__getitem__, places)]
+
+    return [{"at": i, "window": c, "before": run(range(i - 1, max(i - 1 - reach, -1), -1)),
+             "after": run(range(i + WINDOW, min(i + WINDOW + reach, len(words)))), "slots": [
         {"word": words[i + k].decode(errors="replace"), "opens": not slots[i + k]}
         for k in range(WINDOW) if slots[i + k] or m >> k & 1]}
         for i, c, m in zip(at.tolist(), code.view(np.int64).tolist(), named.tolist())]
 
 
-def template_windows(text: Column, known: dict[bytes, int], wanted: np.ndarray | None = None) -> Column:
+def template_windows(text: Column, known: dict[bytes, int], wanted: np.ndarray | None = None, longest: int | None = None) -> Column:
     """The windows of a text whose words are all ``known`` or placeholders; with ``wanted``, only such hashes."""
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([_windows(t, known, wanted) for t in texts], dtype=object)
+            yield pd.Series([_windows(t, known, wanted, longest) for t in texts], dtype=object)
 
     find.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(find, _SCHEMA)(F.encode(text, "UTF-8"))
 
 
+def _extended(at: int, window: dict, values: dict[str, set[str]]) -> tuple[list[int], bool]:
+    """Places that a window's neighbouring placeholders cover, as long as they agree in kind and with ``values``; and whether any changed."""
+    places, changed = [], False
+    for side, step in (("before", -1), ("after", 1)):
+        for n, (was, is_) in enumerate(zip(window[f"item_{side}"], window[side]), 1):
+            if was["kind"] != is_["kind"] or values.get(was["word"], {is_["word"]}) != {is_["word"]}:
+                break
+            values[was["word"]] = {is_["word"]}
+            places.append(at + n * step)
+            changed |= was["word"] != is_["word"]
+    return places, changed
+
+
 def _consistent(windows: Column) -> Column:
     """Struct of the ``places`` of an occurrence's windows that count, and whether values ``changed``.
 
     None counts if a value became different ones.  A word that opens a
     sentence is no name if it became different ones, so only the windows
-    that read it as a name fall away.
+    that read it as a name fall away.  Placeholders next to a window that
+    counts do so too, so passages of little but numbers are covered.
     """
     def check(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for found in batches:
             rows = []
-            for group in found:
-                group = [(w["item_at"], [(p["was"], p["is"], p["opens"]) for p in w["pairs"]]) for w in group]
+            for windows in found:
+                group = [(w["item_at"], [(p["was"], p["is"], p["opens"]) for p in w["pairs"]], w) for w in windows]
                 sure, all_ = {}, {}
-                for was, is_, opens in (p for _, pairs in group for p in pairs):
+                for was, is_, opens in (p for _, pairs, _ in group for p in pairs):
                     all_.setdefault(was, set()).add(is_)
                     if not opens:
                         sure.setdefault(was, set()).add(is_)
                 kept = [] if any(len(v) > 1 for v in sure.values()) else [
-                    (at, pairs) for at, pairs in group if not any(o and len(all_[was]) > 1 for was, _, o in pairs)]
-                rows.append((sorted({at for at, _ in kept}), any(was != is_ for _, pairs in kept for was, is_, _ in pairs)))
+                    g for g in group if not any(o and len(all_[was]) > 1 for was, _, o in g[1])]
+                more = [_extended(at, w, sure) for at, _, w in sorted(kept, key=lambda g: g[0])]
+                rows.append((sorted({at for at, *_ in kept} | {p for places, _ in more for p in places}),
+                             any(was != is_ for _, pairs, _ in kept for was, is_, _ in pairs) or any(c for _, c in more)))
             yield pd.DataFrame(rows, columns=["places", "changed"])
 
     check.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
@@ -150,18 +177,18 @@ def _consistent(windows: Column) -> Column:
 def _block_leaks(docs: DataFrame, items: DataFrame, least: float) -> DataFrame:
     """Leaks in ``doc, digest, doc_text`` of a block of benchmark items whose size is bounded."""
     texts = [bytes(r[0]) for r in items.select(F.encode("item_text", "UTF-8")).collect()]
-    known = word_hashes(texts)
+    known, longest = word_hashes(texts), max((len(t.split()) for t in texts), default=0)
     wanted = np.unique(np.array([w["window"] for t in texts for w in _windows(t, known, None)] or [0],
                                 np.int64).view(np.uint64))
     of_items = items.select("item", F.size(F.split(F.trim(F.regexp_replace("item_text", r"\s+", " ")), " ")).alias("words"),
                             F.inline(template_windows(F.col("item_text"), known))).withColumnsRenamed(
-        {"at": "item_at", "slots": "item_slots"})
-    of_docs = docs.select("doc", "digest", F.inline(template_windows(F.col("doc_text"), known, wanted)))
+        {"at": "item_at", "slots": "item_slots", "before": "item_before", "after": "item_after"})
+    of_docs = docs.select("doc", "digest", F.inline(template_windows(F.col("doc_text"), known, wanted, longest)))
     # One occurrence: windows at the same distance in both texts.
     pairs = F.transform(F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("is")), lambda p: F.struct(
         p["was"]["word"].alias("was"), p["is"]["word"].alias("is"), (p["was"]["opens"] | p["is"]["opens"]).alias("opens")))
     found = of_docs.join(of_items, "window").groupBy("doc", "digest", "item", "words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set(F.struct("item_at", pairs.alias("pairs"))).alias("windows"))
+        F.collect_set(F.struct("item_at", pairs.alias("pairs"), "item_before", "item_after", "before", "after")).alias("windows"))
     found = found.select("doc", "digest", "item", "words", _consistent(F.col("windows")).alias("kept")).where(
         F.size("kept.places") > 0).groupBy("doc", "digest", "item", "words").agg(
         F.array_distinct(F.flatten(F.collect_set("kept.places"))).alias("places"), F.max("kept.changed").alias("changed"))

@@ -44,17 +44,19 @@ def jump_shard(key: Column, shards: int) -> Column:
 
 
 def shard_rows(rows: DataFrame, key: str, shards: int, order: list[str] | None = None,
-               slices: int = 64) -> DataFrame:
+               slices: int | None = None) -> DataFrame:
     """Each row with its ``shard``, its ``slot`` in it and its ``grown_shard``.
 
     Returns the rows as struct ``row`` so that no column can clash.  Slots
     run from 0 without gaps.  A shard is numbered in ``slices`` parts whose
     sizes are counted first, from the key alone, so no task ever holds a
-    whole shard.  ``order`` (by default the key) fixes the order in a slice;
+    whole shard; by default a part has about a million rows at most.
+    ``order`` (by default the key) fixes the order in a slice;
     rows equal in it are numbered in any order.  An empty table gives an
     empty result.
     """
     k = F.col(key)
+    slices = slices or max(64, rows.count() // (shards * 1_000_000) + 1)
     where = [jump_shard(k, shards).alias("shard"),
              F.pmod(F.xxhash64(F.lit(1), k), F.lit(slices)).cast("int").alias("slice")]
     before = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

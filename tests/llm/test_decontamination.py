@@ -71,3 +71,14 @@ def test_short_items_match_word_for_word_as_a_sentence(spark, make_docs):
     docs = make_docs([(1, PROSE + "Q: what is  gravity? A: a force."), (2, "He asked what is gravity like here."), (3, "Gravity."),
                       (4, PROSE + "Gravity. " + PROSE), (5, "a line\nName two rivers\nanother"), (6, None), (7, "")])
     assert sorted((r.doc, r.item) for r in benchmark_leaks(docs, bench).collect()) == [(1, 1), (3, 2), (5, 3)]
+
+
+def test_changed_numbers_in_items_of_little_else(spark, make_docs):
+    # Made-up exam questions.
+    items = {1: "What is the mean of 3 5 7 9 11 13 15 17?", 2: "Add 12 kg 15 kg 18 kg 21 kg and 24 kg to the total weight."}
+    bench = spark.createDataFrame([*items.items()], "item_id long, text string")
+    docs = {1: PROSE + "What is the mean of 2 4 6 8 10 12 14 16?", 2: PROSE + "The mean of the rain was 3 5 7 9 11 13 15 17 mm.",
+            3: "Add 1 kg 2 kg 3 kg 4 kg and 5 kg to the total weight. " + PROSE, 4: "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 " * 50,
+            5: "What is the mean of 2 4 rivers, 6 8 10 12 14 16 mills or of the others?", 6: PROSE + items[1]}
+    got = {(r.doc, r.item): r.changed for r in benchmark_leaks(make_docs([*docs.items()]), bench).collect()}
+    assert got == {(1, 1): True, (3, 2): True, (6, 1): False}
