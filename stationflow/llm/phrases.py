@@ -28,12 +28,12 @@ from stationflow.llm.common import settle
 _ENDS = re.compile(rb"[.,;:!?\n-\r]+")
 _END = b"."
 #: Bytes of text that a task counts at a time, and log2 of the bits of a ``word_set``.
-_SLICE, _BITS = 4 << 20, 26
+_SLICE, _BITS = 1 << 20, 26
 _COUNTS = "lang string, phrase string, n long"
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """Whole texts by language, lower-cased and cut into words and ``_END`` marks, some megabytes at a time."""
+    """Whole texts by language, lower-cased and cut into words and ``_END`` marks, about ``_SLICE`` bytes at a time."""
     for batch in batches:
         texts = defaultdict(list)
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
