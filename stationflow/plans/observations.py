@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.convert import city_name, event_date
-from stationflow.operators import climate, forecast, history, periods, regular
+from stationflow.operators import climate, forecast, history, periods, regular, revisions
 from stationflow.operators import messages as M
 from stationflow.operators import observations as O
 from stationflow.operators import subjects as S
@@ -274,3 +274,21 @@ def period_reports(spark: SparkSession, data_dir: str, periods_: list[tuple[str,
 def ten_minute_series(spark: SparkSession, data_dir: str, max_gap_s: int = 10_800) -> DataFrame:
     """Temperature, humidity and pressure of each station at every full ten minutes, short gaps filled."""
     return regular.even_series(_dedupe(spark, data_dir, "temp", "humidity", "pressure"), max_gap_s=max_gap_s)
+
+
+def restate_daily_reports(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The station days whose temperatures or precipitation later revisions changed, before and after.
+
+    The report stored at ``path`` is brought up to date; a new one starts with
+    the days as first received.  Only days with other figures are written.
+    """
+    work = new_work_dir(spark, "restated")
+    table = revisions.report_table(path or os.path.join(work, "daily_report"))
+    figures = revisions.daily_figures(_records(spark, data_dir), read_records(spark, data_dir, table="revised_messages"))
+    figures.write.parquet(os.path.join(work, "figures"))
+    figures = spark.read.schema(figures.schema).parquet(os.path.join(work, "figures"))
+    changed = revisions.restated(figures)
+    if table.current(spark).isEmpty():
+        revisions.update(table, figures, "old")
+    revisions.update(table, figures)
+    return changed.select("station_id", "local_date", *[f"{side}_{c}" for c in revisions.FIGURES for side in ("old", "new")])
