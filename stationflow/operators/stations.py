@@ -17,6 +17,7 @@ from stationflow.operators.asof import versions_at
 from stationflow.functions.convert import city_name
 from stationflow.schemas import CATALOG_COLUMNS
 from stationflow.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
+from stationflow.operators.groups import connected
 
 
 def poll_targets(catalog: DataFrame) -> DataFrame:
@@ -62,36 +63,8 @@ def _links(catalog: DataFrame) -> DataFrame:
 
 
 def station_identity_groups(spark: SparkSession, catalog: DataFrame) -> DataFrame:
-    """Connected components of ids linked by a shared address or locId.
-
-    Minimum-label propagation with pointer jumping: each round every id
-    takes the least label among itself and its neighbours, then the label
-    of its label, which halves chain lengths, so rounds grow with the log of
-    the longest chain.  It stops when a round changes no label; each label
-    is then the least id of its component.  Labels are checkpointed to the
-    shared work folder each round so lineage stays short and a lost
-    executor recomputes only the last round.
-    """
-    from stationflow.session import work_root
-
-    work_root(spark)
-    nodes = catalog.select("pwsId").distinct()
-    edges = _links(catalog).checkpoint()
-    labels = nodes.select(F.col("pwsId").alias("id"), F.col("pwsId").alias("label")).checkpoint()
-    while True:
-        offered = edges.join(labels, edges.b == labels.id).select(F.col("a").alias("id"), "label")
-        best = offered.groupBy("id").agg(F.min("label").alias("offer"))
-        step = labels.join(best, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-        hop = step.select(F.col("id").alias("hop_id"), F.col("label").alias("hop_label"))
-        nxt = step.join(hop, step.label == hop.hop_id, "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("hop_label"), F.col("label"))).alias("label"))
-        nxt = nxt.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
+    """Groups of ids linked by a shared address or locId, each named by its least id."""
+    labels = connected(catalog.select(F.col("pwsId").alias("id")).distinct(), _links(catalog))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("id").alias("pwsId"),
                                               F.col("label").alias("group_id"), "group_size")

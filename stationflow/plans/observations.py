@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.convert import city_name, event_date
-from stationflow.operators import climate, forecast, history, periods, regular, revisions
+from stationflow.operators import analogs, climate, forecast, history, periods, rain, regular, revisions
 from stationflow.operators import messages as M
 from stationflow.operators import observations as O
 from stationflow.operators import subjects as S
@@ -276,6 +276,16 @@ def ten_minute_series(spark: SparkSession, data_dir: str, max_gap_s: int = 10_80
     return regular.even_series(_dedupe(spark, data_dir, "temp", "humidity", "pressure"), max_gap_s=max_gap_s)
 
 
+def rain_events(spark: SparkSession, data_dir: str, radius_km: float = 50.0, within_s: int = 3600) -> DataFrame:
+    """Rain reports that are close in place and time, joined into events."""
+    return rain.rain_events(_dedupe(spark, data_dir, "lat", "lon", "precip_rate"), radius_km, within_s)
+
+
+def similar_past_days(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each station day, the ``k`` earlier days at any station whose temperature ran most alike."""
+    return analogs.similar_past_days(_dedupe(spark, data_dir, "temp", "obs_time_local"), k)
+
+
 def restate_daily_reports(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The station days whose temperatures or precipitation later revisions changed, before and after.
 
