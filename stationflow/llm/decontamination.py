@@ -9,6 +9,7 @@ value in the document.
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,7 +19,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.llm.common import settle
+
 WINDOW = 5
+#: A window held by more items than this is a common phrase.
+_COMMON = 4
 #: A window with fewer words that are not placeholders matches only word for word, or next to one that has them.
 _LITERALS = 2
 _EDGE = b".,;:!?\"'()[]"
@@ -132,6 +137,34 @@ def template_windows(text: Column, known: dict[bytes, int], wanted: np.ndarray |
     return F.pandas_udf(find, _SCHEMA)(F.encode(text, "UTF-8"))
 
 
+def _telling(windows: list[dict], words: int, held: dict[int, int], least: float) -> list[int]:
+    """The windows of an item of which a document with at least ``least`` of its words has one or more.
+
+    The commonest phrases, those in ``held`` by the number of items, are left
+    out as long as all left out cover less than that together, with the
+    placeholders next to them.
+    """
+    covered, told = set(), {w["window"] for w in windows}
+    for code in sorted(told & held.keys(), key=lambda c: (-held[c], c)):
+        for w in windows:
+            if w["window"] == code:
+                covered |= set(range(w["at"] - len(w["before"]), w["at"] + WINDOW + len(w["after"])))
+        if len(covered) / words >= least:
+            break
+        told.discard(code)
+    return sorted(told)
+
+
+def _telling_windows(text: Column, known: dict[bytes, int], held: dict[int, int], least: float) -> Column:
+    """``_telling`` for the texts of items."""
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([_telling(_windows(t, known, None), max(len(t.split()), 1), held, least) for t in texts], dtype=object)
+
+    find.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    return F.pandas_udf(find, "array<long>")(F.encode(text, "UTF-8"))
+
+
 def _extended(at: int, window: dict, values: dict[str, set[str]]) -> tuple[list[int], bool]:
     """Places that a window's neighbouring placeholders cover, as long as they agree in kind and with ``values``; and whether any changed."""
     places, changed = [], False
@@ -178,16 +211,27 @@ def _block_leaks(docs: DataFrame, items: DataFrame, least: float) -> DataFrame:
     """Leaks in ``doc, digest, doc_text`` of a block of benchmark items whose size is bounded."""
     texts = [bytes(r[0]) for r in items.select(F.encode("item_text", "UTF-8")).collect()]
     known, longest = word_hashes(texts), max((len(t.split()) for t in texts), default=0)
-    wanted = np.unique(np.array([w["window"] for t in texts for w in _windows(t, known, None)] or [0],
-                                np.int64).view(np.uint64))
-    of_items = items.select("item", F.size(F.split(F.trim(F.regexp_replace("item_text", r"\s+", " ")), " ")).alias("words"),
+    holders = Counter(w for t in set(texts) for w in {w["window"] for w in _windows(t, known, None)})
+    wanted = np.unique(np.array([*holders] or [0], np.int64).view(np.uint64))
+    common = {w: n for w, n in holders.items() if n > _COMMON}
+    of_items = items.select("item", _telling_windows(F.col("item_text"), known, common, least).alias("telling"), F.size(F.split(F.trim(F.regexp_replace("item_text", r"\s+", " ")), " ")).alias("words"),
                             F.inline(template_windows(F.col("item_text"), known))).withColumnsRenamed(
         {"at": "item_at", "slots": "item_slots", "before": "item_before", "after": "item_after"})
     of_docs = docs.select("doc", "digest", F.inline(template_windows(F.col("doc_text"), known, wanted, longest)))
     # One occurrence: windows at the same distance in both texts.
     pairs = F.transform(F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("is")), lambda p: F.struct(
         p["was"]["word"].alias("was"), p["is"]["word"].alias("is"), (p["was"]["opens"] | p["is"]["opens"]).alias("opens")))
-    found = of_docs.join(of_items, "window").groupBy("doc", "digest", "item", "words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    met = of_docs.join(of_items, "window")
+    if common:
+        # Pairs that share no more than common phrases never meet; the others are then looked at with all their windows.
+        of_docs = settle(of_docs, "windows")
+        some = of_docs.select("doc", "digest", "window").join(of_items.where(F.array_contains("telling", F.col("window"))).select(
+            "item", "window"), "window").select(F.col("doc").alias("of"), F.col("digest").alias("of_digest"),
+            F.col("item").alias("of_item")).distinct()
+        both = some.join(of_items, F.col("item").eqNullSafe(F.col("of_item"))).withColumnRenamed("window", "item_window")
+        met = of_docs.join(both, F.col("doc").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("of_digest")) & (
+            F.col("window") == F.col("item_window")))
+    found = met.groupBy("doc", "digest", "item", "words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set(F.struct("item_at", pairs.alias("pairs"), "item_before", "item_after", "before", "after")).alias("windows"))
     found = found.select("doc", "digest", "item", "words", _consistent(F.col("windows")).alias("kept")).where(
         F.size("kept.places") > 0).groupBy("doc", "digest", "item", "words").agg(

@@ -82,3 +82,26 @@ def test_changed_numbers_in_items_of_little_else(spark, make_docs):
             5: "What is the mean of 2 4 rivers, 6 8 10 12 14 16 mills or of the others?", 6: PROSE + items[1]}
     got = {(r.doc, r.item): r.changed for r in benchmark_leaks(make_docs([*docs.items()]), bench).collect()}
     assert got == {(1, 1): True, (3, 2): True, (6, 1): False}
+
+
+def test_a_phrase_common_to_items_and_documents_makes_no_pair_by_itself(spark, make_docs, monkeypatch):
+    from stationflow.llm import decontamination as D
+
+    # Made-up exam questions that open and end alike.
+    opening, end = "Which of the following statements about it is certainly true", "explain your answer in one or two short sentences"
+    own = lambda i: " ".join(f"{a}{chr(97 + i % 26)}{chr(97 + i // 26)}" for a in ("mill", "river", "stone", "cloud", "ember", "field", "glass"))
+    items = {i: f"{opening} {own(i)} {end}" for i in range(40)}
+    items |= {100 + i: f"{opening} {end}" + " today" * (i % 2) for i in range(8)}  # of common phrases alone
+    bench = spark.createDataFrame([*items.items(), (None, items[3])], "item_id long, text string")
+    docs = make_docs([*((i, f"{PROSE}{opening} {i} {PROSE}{end}.") for i in range(60)), *((200 + i, PROSE + items[i]) for i in range(0, 40, 3)),
+                      (300, PROSE + items[100]), (None, items[5]), (301, items[7].replace("mill", "hill"))])
+    found = lambda: sorted(map(str, benchmark_leaks(docs, bench).collect()))
+    once = found()
+    assert {(r.doc, r.item) for r in benchmark_leaks(docs, bench).collect()} >= {(200, 0), (203, None), (300, 100), (None, 5)}
+    known = D.word_hashes([t.encode() for t in items.values()])
+    windows = lambda t: D._windows(t.encode(), known, None)
+    common = {w["window"]: 40 for w in windows(f"{opening} {end}")}
+    telling = D._telling(windows(items[0]), len(items[0].split()), common, 0.8)
+    assert telling and not common.keys() & set(telling) and D._telling(windows(items[100]), len(items[100].split()), common, 0.8)
+    monkeypatch.setattr(D, "_COMMON", 1_000_000)
+    assert found() == once
