@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,17 +30,20 @@ def day_profiles(obs: DataFrame) -> DataFrame:
     return means.dropna(subset=_QUARTERS)
 
 
-def _place(turn: np.ndarray, shift: np.ndarray) -> Column:
-    """Place of a profile on a curve through all temperatures that keeps near ones together (Z-order), after a turn and a shift."""
-    bits = []
-    for i, (weights, by) in enumerate(zip(turn.tolist(), shift.tolist())):
-        turned = reduce(Column.__add__, [F.col(q) * w for q, w in zip(_QUARTERS, weights)])
-        # Tenths of a degree; beyond some 1,600 degrees all share the last place.
-        x = F.least(F.greatest(F.floor(F.least(F.greatest(turned, F.lit(-1e6)), F.lit(1e6)) * 10 + by) + 16_384, F.lit(0)), F.lit(32_767)).cast("long")
-        for by_bits, mask in _SPREAD:
-            x = x.bitwiseOR(F.shiftleft(x, by_bits)).bitwiseAND(F.lit(mask))
-        bits.append(F.shiftleft(x, i))
-    return reduce(Column.bitwiseOR, bits)
+def _places(turns: list[tuple[np.ndarray, np.ndarray]]) -> Column:
+    """Places of a profile on curves through all temperatures that keep near ones together (Z-order), one for each turn and shift."""
+    def place(*quarters: pd.Series) -> pd.Series:
+        at, out = np.clip(np.stack(quarters), -1e6, 1e6), []
+        for turn, shift in turns:
+            # Tenths of a degree; beyond some 1,600 degrees all share the last place.
+            x = np.clip(np.floor(turn @ at * 10 + shift[:, None]) + 16_384, 0, 32_767).astype(np.int64)
+            for by, mask in _SPREAD:
+                x = (x | x << by) & mask
+            out.append(x[0] | x[1] << 1 | x[2] << 2 | x[3] << 3)
+        return pd.Series(list(np.stack(out, axis=1)), dtype=object)
+
+    place.__annotations__ = {"return": pd.Series}
+    return F.pandas_udf(place, "array<long>", F.PandasUDFType.SCALAR)(*_QUARTERS)
 
 
 def _nearest(group: pd.DataFrame, k: int, window: int) -> Iterator[pd.DataFrame]:
@@ -87,7 +89,7 @@ def similar_past_days(obs: DataFrame, k: int = 5, passes: int = 4, window: int =
     levels = profiles.withColumns({"date": date, "level": F.explode(F.sequence(own, F.lit(top)))}).withColumn("sought", F.col("level") == own)
     rng = np.random.default_rng(1)
     turns = [(np.linalg.qr(rng.normal(size=(4, 4)))[0], rng.uniform(0, 4096, 4)) for _ in range(passes)]
-    placed = levels.select("id", "date", "sought", *_QUARTERS, "level", F.posexplode(F.array(*[_place(*t) for t in turns])).alias("turn", "place"))
+    placed = levels.select("id", "date", "sought", *_QUARTERS, "level", F.posexplode(_places(turns)).alias("turn", "place"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
