@@ -42,8 +42,7 @@ def _places(turns: list[tuple[np.ndarray, np.ndarray]]) -> Column:
             out.append(x[0] | x[1] << 1 | x[2] << 2 | x[3] << 3)
         return pd.Series(list(np.stack(out, axis=1)), dtype=object)
 
-    place.__annotations__ = {"return": pd.Series}
-    return F.pandas_udf(place, "array<long>", F.PandasUDFType.SCALAR)(*_QUARTERS)
+    return F.pandas_udf(place, "array<long>")(*_QUARTERS)
 
 
 def _nearest(group: pd.DataFrame, k: int, window: int) -> Iterator[pd.DataFrame]:
