@@ -54,3 +54,18 @@ def test_events_equal_comparing_all_reports(spark, mid_dir):
     assert rain_events(df.limit(0)).count() == 0
     given = [tuple(r) for r in obs_jobs._dedupe(spark, mid_dir, "lat", "lon", "precip_rate").select(*df.columns).collect()]
     assert sorted(tuple(r) for r in obs_jobs.rain_events(spark, mid_dir).collect()) == plain_events(given, 50.0, 3600)
+
+
+def test_events_go_on_across_distant_places_and_days(spark):
+    rng = random.Random(8)
+    rows = []
+    for storm in range(6):
+        lat, lon, at = rng.uniform(-60, 60), rng.uniform(-180, 180), rng.randrange(-100_000, 3_000_000)
+        north, east = rng.choice((-1, 1)), rng.choice((-1, 1))
+        for i in range(120):
+            lat, lon, at = lat + north * rng.uniform(0, 0.27), (lon + east * rng.uniform(0, 0.27) + 180) % 360 - 180, at + rng.randrange(3500)
+            rows.append((f"s{storm}-{i}", at, lat, lon, 1.0))
+    df = spark.createDataFrame(rows, ROWS)
+    want = plain_events([tuple(r) for r in df.collect()], 50.0, 3600)
+    assert max(e[3] for e in want) > 60
+    assert sorted(tuple(r) for r in rain_events(df).collect()) == want
